@@ -1,0 +1,50 @@
+-- Dock-day rides with the mean daily weather of each dock's 20 nearest
+-- regional stations within 0.2 planar degrees. Runs in DuckDB over the raw
+-- tables trips, weather_stations and weather_obs; the distance join here is
+-- brute force on purpose, as an independent check of the grid join.
+WITH roi AS (
+  SELECT station_id, latitude, longitude FROM weather_stations
+  WHERE (latitude - 40.730610e0) * (latitude - 40.730610e0) < 9
+    AND (longitude + 73.935242e0) * (longitude + 73.935242e0) < 9),
+wx AS (
+  SELECT station_id, obs_date,
+         max(CASE WHEN element = 'PRCP' THEN value / 10e0 END) AS prcp,
+         max(CASE WHEN element = 'TMIN' THEN value / 10e0 END) AS tmin,
+         max(CASE WHEN element = 'TMAX' THEN value / 10e0 END) AS tmax
+  FROM weather_obs
+  WHERE qflag IS NULL AND year(obs_date) IN (2013, 2014)
+    AND station_id IN (SELECT station_id FROM roi)
+  GROUP BY station_id, obs_date),
+lines AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(starttime, '[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+              THEN try_strptime(starttime, '%Y-%m-%d %H:%M:%S') END AS start_ts
+  FROM trips),
+docks AS (
+  SELECT start_station_id AS ride_station_id,
+         arg_min(start_station_latitude, (start_ts, start_station_latitude, start_station_longitude)) AS lat,
+         arg_min(start_station_longitude, (start_ts, start_station_latitude, start_station_longitude)) AS lon
+  FROM lines
+  WHERE start_station_id IS NOT NULL AND start_ts IS NOT NULL
+    AND start_station_latitude IS NOT NULL AND start_station_longitude IS NOT NULL
+  GROUP BY start_station_id),
+pairs AS (
+  SELECT ride_station_id, station_id AS weather_station_id,
+         (lat - latitude) * (lat - latitude) + (lon - longitude) * (lon - longitude) AS dist2
+  FROM docks CROSS JOIN roi),
+bridge AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY ride_station_id ORDER BY dist2, weather_station_id) AS rk
+    FROM pairs WHERE dist2 <= 0.04e0) p
+  WHERE rk <= 20),
+demand AS (
+  SELECT CAST(start_ts AS DATE) AS date, start_station_id AS ride_station_id,
+         CAST(count(gender) AS BIGINT) AS n_rides
+  FROM lines GROUP BY 1, 2),
+lookup AS (
+  SELECT d.date, d.ride_station_id, avg(w.prcp) AS prcp, avg(w.tmin) AS tmin, avg(w.tmax) AS tmax
+  FROM demand d JOIN bridge b ON d.ride_station_id = b.ride_station_id
+  JOIN wx w ON w.station_id = b.weather_station_id AND w.obs_date = d.date
+  GROUP BY d.date, d.ride_station_id)
+SELECT d.date, d.ride_station_id, d.n_rides, l.prcp, l.tmin, l.tmax
+FROM demand d LEFT JOIN lookup l ON d.date = l.date AND d.ride_station_id = l.ride_station_id

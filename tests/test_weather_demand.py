@@ -1,0 +1,18 @@
+from importlib.resources import files
+
+import pytest
+
+from dockweather.plans.demand import weather_demand
+from dockweather.sources import read_trips, read_weather_obs, read_weather_stations
+from tests.helpers import assert_same_rows, sql_rows
+
+SQL = files("dockweather.plans").joinpath("weather_demand.sql").read_text()
+
+
+@pytest.mark.parametrize("which", ["sf0001", "sf001", "odd"])
+def test_weather_demand_matches_reference_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    got = weather_demand(
+        read_trips(spark, folder), read_weather_stations(spark, folder), read_weather_obs(spark, folder)
+    ).collect()
+    assert_same_rows(got, sql_rows(folder, SQL))
