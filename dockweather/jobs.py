@@ -9,16 +9,328 @@ a fresh folder inside the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dockweather.params import DemandParams
-from dockweather.plans.demand import weather_demand
-from dockweather.sources import read_trips, read_weather_obs, read_weather_stations
+from dockweather.operators import enrich, model, quality, rides, spatial, studies, weather
+from dockweather.params import DemandParams, RegionParams
+from dockweather.plans.demand import demand_frames, weather_demand
+from dockweather.plans.regional import regional_weather
+from dockweather.sources import tables
+
+DEFAULT = DemandParams()
+SAMPLE_SEED = 7
 
 
 def _inputs(spark: SparkSession, folder: str):
-    return read_trips(spark, folder), read_weather_stations(spark, folder), read_weather_obs(spark, folder)
+    return (
+        tables.read_trips(spark, folder),
+        tables.read_weather_stations(spark, folder),
+        tables.read_weather_obs(spark, folder),
+    )
+
+
+def _demand(spark: SparkSession, folder: str) -> DataFrame:
+    return weather_demand(*_inputs(spark, folder), DEFAULT)
+
+
+# --- weather side -----------------------------------------------------------
+
+
+def scan_station_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole weather-station catalogue, all columns, typed coordinates."""
+    return tables.read_station_catalog(spark, folder)
+
+
+def filter_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue stations strictly inside the square region around the city."""
+    return weather.filter_region(tables.read_weather_stations(spark, folder), DEFAULT.region)
+
+
+def load_observation_years(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations of 2014 only, all columns."""
+    return tables.read_observation_years(spark, folder, [2014])
+
+
+def filter_unflagged_obs(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations without a quality flag."""
+    return weather.filter_unflagged_obs(tables.read_weather_obs(spark, folder))
+
+
+def semi_join_region_obs(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations of regional stations only."""
+    regional = weather.filter_region(tables.read_weather_stations(spark, folder), DEFAULT.region)
+    return weather.semi_join_region_obs(tables.read_weather_obs(spark, folder), regional)
+
+
+def decode_elements(spark: SparkSession, folder: str) -> DataFrame:
+    """PRCP, TMIN and TMAX readings routed to their columns in natural units."""
+    return weather.decode_elements(tables.read_weather_obs(spark, folder))
+
+
+def flag_weather_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations marked when they are weather-type codes."""
+    return weather.flag_weather_type(tables.read_weather_obs(spark, folder))
+
+
+def pivot_daily_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Unflagged observations of every station and year, one row per station-day."""
+    return weather.pivot_daily_weather(weather.filter_unflagged_obs(tables.read_weather_obs(spark, folder)))
+
+
+def regional_weather_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily precipitation and temperatures of the region's stations."""
+    _, stations, obs = _inputs(spark, folder)
+    return regional_weather(stations, obs, DEFAULT.region)
+
+
+def sort_weather_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Regional daily weather in date order, ties by station id."""
+    return weather.sort_weather_by_date(regional_weather_table(spark, folder))
+
+
+def weather_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality profile of the regional daily weather."""
+    return quality.weather_quality(regional_weather_table(spark, folder))
+
+
+def negative_prcp_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of regional station-days with negative precipitation."""
+    return quality.negative_prcp_ratio(regional_weather_table(spark, folder))
+
+
+# --- trip side --------------------------------------------------------------
+
+
+def parse_ride_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip start and stop text as epoch seconds."""
+    return rides.parse_ride_times(tables.read_trips(spark, folder))
+
+
+def derive_ride_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The calendar day each trip line started."""
+    return rides.derive_ride_date(tables.read_trips(spark, folder))
+
+
+def project_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip columns the demand work needs under canonical names."""
+    return rides.project_columns(tables.read_trips(spark, folder))
+
+
+def dedupe_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per trip id: repeated deliveries removed."""
+    return rides.dedupe_trips(tables.read_trips(spark, folder))
+
+
+def sample_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """A seeded 10% Bernoulli sample of trip lines."""
+    return rides.sample_trips(tables.read_trips(spark, folder), 0.1, SAMPLE_SEED)
+
+
+def distinct_ride_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each start dock once, with the position of its earliest valid line."""
+    return rides.distinct_ride_stations(tables.read_trips(spark, folder))
+
+
+def distinct_ride_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """The days on which any trip started."""
+    return rides.distinct_ride_dates(tables.read_trips(spark, folder))
+
+
+def station_day_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip lines and rides with known gender per start dock and day."""
+    return rides.station_day_counts(tables.read_trips(spark, folder), "gender")
+
+
+def missing_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of missing values in every trip column."""
+    return quality.missing_ratios(tables.read_trips(spark, folder))
+
+
+def invalid_month_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of trip lines whose start text names a month above 12."""
+    return quality.ride_metric(tables.read_trips(spark, folder), "invalid_month", "invalid_month")
+
+
+def invalid_day_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of trip lines whose start text names a day above 31."""
+    return quality.ride_metric(tables.read_trips(spark, folder), "invalid_days", "invalid_days")
+
+
+def unparseable_date_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of trip lines whose start text is present but not a valid time."""
+    return quality.ride_metric(tables.read_trips(spark, folder), "unparseable_date", "unparseable_date")
+
+
+def duration_mismatch_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of trip lines whose duration differs from stop minus start."""
+    return quality.ride_metric(
+        tables.read_trips(spark, folder), "Inconsistent tripduration", "inconsistent_tripduration"
+    )
+
+
+def ride_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """All trip-line quality rules in one pass."""
+    return quality.ride_quality(tables.read_trips(spark, folder))
+
+
+# --- neighbours and enrichment ------------------------------------------------
+
+
+def radius_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Every (dock, regional station) pair within 0.2 planar degrees."""
+    return demand_frames(*_inputs(spark, folder), DEFAULT).pairs
+
+
+def cap_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The dock-to-station bridge: up to 20 nearest stations per dock."""
+    return demand_frames(*_inputs(spark, folder), DEFAULT).bridge
+
+
+def cap_neighbours_catalog_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to 20 matched stations per dock in catalogue row order."""
+    trips, _, _ = _inputs(spark, folder)
+    stations = tables.read_weather_stations(spark, folder, with_position=True)
+    regional = weather.filter_region(stations, DEFAULT.region)
+    docks = rides.distinct_ride_stations(trips)
+    pairs = spatial.radius_join(docks, regional, DEFAULT.radius, station_cols=("catalog_file", "catalog_row"))
+    return spatial.cap_neighbours(pairs, DEFAULT.cap, order_by=[F.col("catalog_file"), F.col("catalog_row")])
+
+
+def unmatched_ride_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Start docks with no regional station near, with their line counts."""
+    trips = tables.read_trips(spark, folder)
+    f = demand_frames(*_inputs(spark, folder), DEFAULT)
+    return spatial.unmatched_docks(f.docks, f.pairs, trips)
+
+
+def cross_join_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every bridge pair on every ride date."""
+    trips, stations, obs = _inputs(spark, folder)
+    f = demand_frames(trips, stations, obs, DEFAULT)
+    return enrich.cross_join_dates(f.bridge, rides.distinct_ride_dates(trips))
+
+
+def attach_daily_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """The dock-station-day scaffold with each station's daily readings."""
+    trips, stations, obs = _inputs(spark, folder)
+    f = demand_frames(trips, stations, obs, DEFAULT)
+    return enrich.attach_daily_weather(enrich.cross_join_dates(f.bridge, rides.distinct_ride_dates(trips)), f.daily)
+
+
+def average_neighbour_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Neighbour-averaged readings per dock and ride date."""
+    return enrich.average_neighbour_weather(attach_daily_weather(spark, folder))
+
+
+def enrich_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Every trip line with parsed times, ride date and its dock-day weather."""
+    trips, stations, obs = _inputs(spark, folder)
+    demand = weather_demand(trips, stations, obs, DEFAULT)
+    return enrich.enrich_trips(trips, demand)
 
 
 def weather_demand_table(spark: SparkSession, folder: str) -> DataFrame:
     """Rides per dock and day with the mean weather of the nearest stations."""
-    return weather_demand(*_inputs(spark, folder), DemandParams())
+    return _demand(spark, folder)
+
+
+def weather_demand_sampled(spark: SparkSession, folder: str) -> DataFrame:
+    """The dock-day demand job over a seeded 10% sample of trip lines."""
+    trips, stations, obs = _inputs(spark, folder)
+    return weather_demand(rides.sample_trips(trips, 0.1, SAMPLE_SEED), stations, obs, DEFAULT)
+
+
+def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The first ten dock-day rows by date, then dock, NULLs first."""
+    return _demand(spark, folder).orderBy(
+        F.col("date").asc_nulls_first(), F.col("ride_station_id").asc_nulls_first()
+    ).limit(10)
+
+
+def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the inputs and of the station tables."""
+    trips, stations, obs = _inputs(spark, folder)
+    return quality.table_row_counts(
+        {
+            "trips": trips,
+            "weather_stations": stations,
+            "weather_obs": obs,
+            "regional_stations": weather.filter_region(stations, DEFAULT.region),
+            "regional_weather": regional_weather(stations, obs, DEFAULT.region),
+            "ride_stations": trips.where(F.col("start_station_id").isNotNull()).select("start_station_id").distinct(),
+        }
+    )
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality metrics of raw daily weather, trips and averaged dock-day weather."""
+    trips, stations, obs = _inputs(spark, folder)
+    f = demand_frames(trips, stations, obs, DEFAULT)
+    return quality.full_report(trips, f.daily, f.docks, f.pairs, f.bridge)
+
+
+# --- analysis -----------------------------------------------------------------
+
+
+def daily_demand_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily total rides with mean tmax and mean prcp over active docks."""
+    return studies.daily_demand_series(_demand(spark, folder))
+
+
+def daily_rides_vs_tmax(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily total rides against mean maximum temperature."""
+    return daily_demand_series(spark, folder).select("date", "n_rides", "tmax")
+
+
+def daily_rides_vs_prcp(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily total rides against mean precipitation."""
+    return daily_demand_series(spark, folder).select("date", "n_rides", "prcp")
+
+
+def flag_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Dock-days marked Monday to Friday."""
+    from dockweather.functions import is_weekday
+
+    return _demand(spark, folder).select("date", "ride_station_id", is_weekday("date").alias("is_weekday"))
+
+
+def flag_precipitation(spark: SparkSession, folder: str) -> DataFrame:
+    """Dock-days marked when precipitation is not exactly zero."""
+    from dockweather.functions import is_precipitation
+
+    return _demand(spark, folder).select("date", "ride_station_id", is_precipitation("prcp").alias("precipitation"))
+
+
+def one_hot_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each dock numbered for its indicator column, in code point order."""
+    return model.one_hot_stations(_demand(spark, folder))
+
+
+def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-zero entries of the sparse design matrix."""
+    return model.assemble_features(_demand(spark, folder))
+
+
+def poisson_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Penalised Poisson fit of dock-day rides: one row per feature."""
+    return model.fit_poisson(model.training_rows(_demand(spark, folder)))
+
+
+def poisson_fit_many_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """The same fit; the solver's cost per step grows with docks, not their square."""
+    return model.fit_poisson(model.training_rows(_demand(spark, folder)))
+
+
+def rate_ratio_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Precipitation and weekday weights with their rounded rate ratios."""
+    return model.rate_ratio_report(poisson_regression(spark, folder))
+
+
+def demand_by_temperature_bin(spark: SparkSession, folder: str) -> DataFrame:
+    """Dock-day rides by 5-degree band of maximum temperature."""
+    return studies.demand_by_temperature_bin(_demand(spark, folder), 5.0)
+
+
+def trip_duration_vs_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily line counts, mean trip duration and trip-weighted weather."""
+    return studies.trip_duration_vs_weather(enrich_trips(spark, folder))

@@ -106,3 +106,17 @@ def cap_neighbours(pairs: DataFrame, cap: int = 20, order_by: list | None = None
         .where(F.col("rank") <= int(cap))
         .select("ride_station_id", "weather_station_id", F.col("rank").cast("int").alias("rank"))
     )
+
+
+def unmatched_docks(docks: DataFrame, pairs: DataFrame, trips: DataFrame) -> DataFrame:
+    """Docks with no station within the radius, and their trip line counts.
+
+    Docks with NULL coordinates are included: they can match nothing, so
+    their trips get no weather either.
+    """
+    lines = trips.groupBy(F.col("start_station_id").alias("ride_station_id")).agg(F.count(F.lit(1)).alias("n_lines"))
+    return (
+        docks.join(pairs.select("ride_station_id"), "ride_station_id", "left_anti")
+        .join(lines, "ride_station_id", "left")
+        .select("ride_station_id", "start_latitude", "start_longitude", F.coalesce("n_lines", F.lit(0)).alias("n_lines"))
+    )

@@ -32,9 +32,22 @@ def read_trips(spark: SparkSession, folder: str) -> DataFrame:
     return conform(read_table(spark, folder, "trips"), schemas.TRIPS)
 
 
-def read_weather_stations(spark: SparkSession, folder: str) -> DataFrame:
-    """The weather-station catalogue with typed coordinates."""
-    return conform(read_table(spark, folder, "weather_stations"), schemas.WEATHER_STATIONS)
+def read_weather_stations(spark: SparkSession, folder: str, with_position: bool = False) -> DataFrame:
+    """The weather-station catalogue with typed coordinates.
+
+    With ``with_position`` the rows also carry their storage position,
+    ``catalog_file`` and ``catalog_row`` (row index within the file), read
+    from the scan's file metadata rather than from a global sort.
+    """
+    raw = read_table(spark, folder, "weather_stations")
+    out = conform(raw, schemas.WEATHER_STATIONS)
+    if with_position:
+        out = raw.select(
+            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.WEATHER_STATIONS.fields],
+            F.col("_metadata.file_path").alias("catalog_file"),
+            F.col("_metadata.row_index").alias("catalog_row"),
+        )
+    return out
 
 
 def read_station_catalog(spark: SparkSession, folder: str) -> DataFrame:
