@@ -13,8 +13,13 @@ from pyspark.sql import functions as F
 
 from dockweather.operators import enrich, model, quality, rides, spatial, studies, weather
 from dockweather.params import DemandParams, RegionParams
-from dockweather.plans.demand import demand_frames, weather_demand
-from dockweather.plans.regional import regional_weather
+from dockweather.plans import analysis, exports, reuse
+from dockweather.plans import regional as regional_plans
+from dockweather.plans.demand import demand_frames, run_weather_demand, weather_demand
+from dockweather.plans.end_to_end import end_to_end
+from dockweather.plans.regional import regional_weather, save_regional_weather
+from dockweather.session import work_dir
+from dockweather.sinks.quality_json import write_quality_json as write_quality_json_sink
 from dockweather.sources import tables
 
 DEFAULT = DemandParams()
@@ -313,11 +318,11 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def poisson_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Penalised Poisson fit of dock-day rides: one row per feature."""
-    return model.fit_poisson(model.training_rows(_demand(spark, folder)))
+    return analysis.fit_weather_effects(_demand(spark, folder), "auto")
 
 
 def poisson_fit_many_stations(spark: SparkSession, folder: str) -> DataFrame:
-    """The same fit; the solver's cost per step grows with docks, not their square."""
+    """The same fit by the distributed Newton solver, for any number of docks."""
     return model.fit_poisson(model.training_rows(_demand(spark, folder)))
 
 
@@ -334,3 +339,66 @@ def demand_by_temperature_bin(spark: SparkSession, folder: str) -> DataFrame:
 def trip_duration_vs_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Daily line counts, mean trip duration and trip-weighted weather."""
     return studies.trip_duration_vs_weather(enrich_trips(spark, folder))
+
+
+# --- jobs that save results ----------------------------------------------------
+
+
+def regional_weather_saved(spark: SparkSession, folder: str) -> DataFrame:
+    """Write regional stations and daily weather per year; return the saved weather."""
+    _, stations, obs = _inputs(spark, folder)
+    return save_regional_weather(spark, stations, obs, work_dir(spark, "regional_weather"), DEFAULT.region)
+
+
+def refresh_weather_years(spark: SparkSession, folder: str) -> DataFrame:
+    """Save daily regional weather for the years not yet saved; return them."""
+    _, stations, obs = _inputs(spark, folder)
+    return regional_plans.refresh_weather_years(spark, stations, obs, work_dir(spark, "weather_years"), DEFAULT.region)
+
+
+def weather_demand_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the demand job (bridge, station-day, enriched trips, report); return station-day."""
+    trips, stations, obs = _inputs(spark, folder)
+    return run_weather_demand(spark, trips, stations, obs, work_dir(spark, "weather_demand"), DEFAULT).station_day
+
+
+def materialize_or_reuse(spark: SparkSession, folder: str) -> DataFrame:
+    """Station-day saved once with its parameters and reused on later runs."""
+    trips, stations, obs = _inputs(spark, folder)
+    station_day, _, _ = reuse.materialize_or_reuse(spark, trips, stations, obs, work_dir(spark, "engineered"), DEFAULT)
+    return station_day
+
+
+def write_quality_json(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality report written as one nested JSON object; returned as text."""
+    report = quality_report(spark, folder)
+    out = work_dir(spark, "quality_json")
+    write_quality_json_sink(report, out)
+    return spark.read.text(out).withColumnRenamed("value", "report")
+
+
+def export_csv_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Export stations, daily weather, bridge, station-day and coefficients as CSV."""
+    trips, stations, obs = _inputs(spark, folder)
+    f = demand_frames(trips, stations, obs, DEFAULT)
+    sd = weather_demand(trips, stations, obs, DEFAULT)
+    coefficients = model.rate_ratio_report(analysis.fit_weather_effects(sd))
+    return exports.export_csv_tables(
+        spark, work_dir(spark, "exports"), f.regional_stations, f.daily, f.bridge, sd, coefficients
+    )
+
+
+def export_enriched_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A seeded 5% sample of enriched trip lines written as CSV and read back."""
+    return exports.export_enriched_sample(spark, enrich_trips(spark, folder), work_dir(spark, "enriched_sample"), 0.05, SAMPLE_SEED)
+
+
+def demand_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily series and the weekday and precipitation rate ratios, saved as CSV."""
+    return analysis.demand_analysis(spark, _demand(spark, folder), work_dir(spark, "analysis"))
+
+
+def end_to_end_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole study from raw tables to coefficients in one restartable run."""
+    trips, stations, obs = _inputs(spark, folder)
+    return end_to_end(spark, trips, stations, obs, work_dir(spark, "end_to_end"), DEFAULT, 0.05, SAMPLE_SEED)

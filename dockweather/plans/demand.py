@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from dockweather.operators.enrich import station_day
+from dockweather.operators.enrich import enrich_trips, station_day
+from dockweather.operators.quality import full_report
 from dockweather.operators.rides import distinct_ride_stations
 from dockweather.operators.spatial import cap_neighbours, radius_join
 from dockweather.operators.weather import filter_region
 from dockweather.params import DemandParams
 from dockweather.plans.regional import regional_weather
+from dockweather.sinks.quality_json import write_quality_json
+
+STATION_DAY_COLUMNS = ["date", "ride_station_id", "n_rides", "prcp", "tmin", "tmax"]
 
 
 @dataclass
@@ -25,6 +29,16 @@ class DemandFrames:
     bridge: DataFrame
 
 
+@dataclass
+class DemandOutputs:
+    """Written results of one demand run, read back from storage."""
+
+    bridge: DataFrame
+    station_day: DataFrame
+    enriched_trips: DataFrame
+    quality_report: DataFrame
+
+
 def demand_frames(trips: DataFrame, stations: DataFrame, obs: DataFrame, params: DemandParams = DemandParams()) -> DemandFrames:
     """Build the regional weather, dock positions and dock-station bridge."""
     regional = filter_region(stations, params.region)
@@ -48,3 +62,49 @@ def weather_demand(trips: DataFrame, stations: DataFrame, obs: DataFrame, params
     return station_day(trips, f.bridge, f.daily, params.count_col).select(
         "date", "ride_station_id", "n_rides", "prcp", "tmin", "tmax"
     )
+
+
+def run_weather_demand(
+    spark: SparkSession,
+    trips: DataFrame,
+    stations: DataFrame,
+    obs: DataFrame,
+    out: str,
+    params: DemandParams = DemandParams(),
+    daily: DataFrame | None = None,
+) -> DemandOutputs:
+    """The demand engineering job: write bridge, station-day, enriched trips, report.
+
+    Stages are written in dependency order and later stages read the
+    written tables back, which cuts lineage (a lost executor recomputes from
+    the last written table, not from the raw inputs) and shares each result
+    between its consumers:
+
+    - ``<out>/bridge``: dock-to-station bridge with ranks;
+    - ``<out>/station_day``: rides and averaged weather per dock-day;
+    - ``<out>/enriched_trips``: every trip line with times, date and weather;
+    - ``<out>/quality_report.json``: the three-section quality report.
+
+    ``daily`` may pass regional daily weather saved by an earlier stage;
+    otherwise it is computed from the raw observations and written to
+    ``<out>/daily_weather``.
+    """
+    f = demand_frames(trips, stations, obs, params)
+    if daily is None:
+        f.daily.write.mode("overwrite").parquet(f"{out}/daily_weather")
+        daily = spark.read.parquet(f"{out}/daily_weather")
+    f.bridge.write.mode("overwrite").parquet(f"{out}/bridge")
+    bridge = spark.read.parquet(f"{out}/bridge")
+    station_day(trips, bridge, daily, params.count_col).select(*STATION_DAY_COLUMNS).write.mode("overwrite").parquet(
+        f"{out}/station_day"
+    )
+    sd = spark.read.parquet(f"{out}/station_day")
+    enrich_trips(trips, sd).write.mode("overwrite").parquet(f"{out}/enriched_trips")
+    report = full_report(trips, daily, f.docks, f.pairs, bridge)
+    write_quality_json(report, f"{out}/quality_report.json")
+    return DemandOutputs(
+        bridge=bridge,
+        station_day=sd,
+        enriched_trips=spark.read.parquet(f"{out}/enriched_trips"),
+        quality_report=report,
+    )

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockweather.operators.weather import (
     filter_region,
@@ -11,8 +12,11 @@ from dockweather.operators.weather import (
     semi_join_region_obs,
 )
 from dockweather.params import RegionParams
+from dockweather.sinks.manifest import PENDING, input_fingerprint, read_manifest, write_manifest
 from dockweather.sources.tables import observation_years
 
+DAILY_COLUMNS = ["station_id", "obs_date", "prcp", "tmin", "tmax"]
+
 
 def regional_weather(stations: DataFrame, obs: DataFrame, region: RegionParams = RegionParams()) -> DataFrame:
     """Daily precipitation and temperatures of the region's stations.
@@ -24,3 +28,67 @@ def regional_weather(stations: DataFrame, obs: DataFrame, region: RegionParams =
     regional = filter_region(stations, region)
     kept = filter_unflagged_obs(observation_years(obs, region.years))
     return pivot_daily_weather(semi_join_region_obs(kept, regional))
+
+
+def save_regional_weather(
+    spark: SparkSession,
+    stations: DataFrame,
+    obs: DataFrame,
+    out: str,
+    region: RegionParams = RegionParams(),
+) -> DataFrame:
+    """Write the regional station list and the daily weather, one part per year.
+
+    ``<out>/stations`` holds every catalogue column of the regional
+    stations; ``<out>/daily`` is partitioned by ``year``. Returns the daily
+    weather read back from storage.
+    """
+    filter_region(stations, region).write.mode("overwrite").parquet(f"{out}/stations")
+    daily = regional_weather(stations, obs, region).withColumn("year", F.year("obs_date"))
+    daily.write.mode("overwrite").partitionBy("year").parquet(f"{out}/daily")
+    return spark.read.parquet(f"{out}/daily").select(*DAILY_COLUMNS)
+
+
+def refresh_weather_years(
+    spark: SparkSession,
+    stations: DataFrame,
+    obs: DataFrame,
+    out: str,
+    region: RegionParams = RegionParams(),
+    fresh: bool = False,
+) -> DataFrame:
+    """Build and save daily regional weather only for years not yet saved.
+
+    ``<out>/daily`` is partitioned by ``year``; ``<out>/manifests/<year>``
+    records the fingerprint of the parameters and inputs each saved year was
+    made with. A year is rebuilt when it has no matching manifest, or for
+    every listed year when ``fresh``; only those year partitions are
+    replaced (dynamic partition overwrite), other years stay untouched. The
+    manifest is reset before and written after each rebuild, so a stopped
+    run never leaves a partial year counted as saved, and a repeated run
+    writes nothing. Returns the saved rows of the listed years.
+    """
+    years = sorted(set(int(y) for y in region.years))
+    base = {"centre": [region.centre_lat, region.centre_lon], "half_width": region.half_width}
+    todo = []
+    fingerprints = {}
+    for y in years:
+        fp = input_fingerprint(spark, [stations, obs], {**base, "year": y})
+        fingerprints[y] = fp
+        if fresh or read_manifest(spark, f"{out}/manifests/{y}") != fp:
+            todo.append(y)
+    if todo:
+        for y in todo:
+            write_manifest(spark, f"{out}/manifests/{y}", PENDING)
+        part = RegionParams(region.centre_lat, region.centre_lon, region.half_width, tuple(todo))
+        daily = regional_weather(stations, obs, part).withColumn("year", F.year("obs_date"))
+        (
+            daily.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("year")
+            .parquet(f"{out}/daily")
+        )
+        for y in todo:
+            write_manifest(spark, f"{out}/manifests/{y}", fingerprints[y])
+    saved = spark.read.parquet(f"{out}/daily")
+    return saved.where(F.col("year").isin(years)).select(*DAILY_COLUMNS)
