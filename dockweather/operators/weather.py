@@ -75,3 +75,15 @@ def pivot_daily_weather(obs: DataFrame) -> DataFrame:
 def sort_weather_by_date(daily: DataFrame) -> DataFrame:
     """Daily weather in ascending date, ties by station id (code point order)."""
     return daily.orderBy(F.col("obs_date").asc_nulls_first(), F.col("station_id").asc_nulls_first())
+
+
+def parse_weather_dates(df: DataFrame, text_col: str = "date_text") -> DataFrame:
+    """Text dates next to the calendar date they name (NULL when malformed).
+
+    Only exactly four, two and two digits joined by hyphens naming a real
+    date parse; surrounding spaces, other layouts and impossible dates give
+    NULL.
+    """
+    from dockweather.functions import parse_date_text
+
+    return df.select(text_col, parse_date_text(text_col).alias("date"))

@@ -14,7 +14,13 @@ def write_csv(df: DataFrame, path: str) -> None:
     replaces an earlier export as a whole, committed by Spark's output
     committer so a failed run leaves the previous export's commit intact.
     """
-    df.write.mode("overwrite").option("header", True).csv(path)
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
