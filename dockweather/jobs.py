@@ -318,7 +318,7 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def poisson_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Penalised Poisson fit of dock-day rides: one row per feature."""
-    return analysis.fit_weather_effects(_demand(spark, folder), "auto")
+    return analysis.fit_weather_effects(_demand(spark, folder))
 
 
 def poisson_fit_many_stations(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,12 +13,13 @@ from dockweather.sinks.csv import write_csv
 MLLIB_MAX_DOCKS = 4000
 
 
-def fit_weather_effects(station_day: DataFrame, engine: str = "auto") -> DataFrame:
+def fit_weather_effects(station_day: DataFrame, engine: str = "newton") -> DataFrame:
     """Fit the model on dock-days with a date; returns (feature, coef) rows.
 
-    ``engine`` is 'newton' (distributed, any number of docks), 'mllib'
-    (GeneralizedLinearRegression, dense, few docks) or 'auto', which checks
-    the number of docks first and takes MLlib only below its bound.
+    ``engine`` is 'newton' (distributed, any number of docks; the default),
+    'mllib' (GeneralizedLinearRegression, dense normal equations, at most
+    ``MLLIB_MAX_DOCKS`` docks) or 'auto', which counts the docks first and
+    takes MLlib only below that bound.
     """
     rows = model.training_rows(station_day)
     if engine == "auto":
@@ -29,7 +30,7 @@ def fit_weather_effects(station_day: DataFrame, engine: str = "auto") -> DataFra
     return model.fit_poisson(rows)
 
 
-def demand_analysis(spark: SparkSession, station_day: DataFrame, out: str, engine: str = "auto") -> DataFrame:
+def demand_analysis(spark: SparkSession, station_day: DataFrame, out: str, engine: str = "newton") -> DataFrame:
     """Daily series and rate ratios of the weekday and precipitation flags.
 
     Writes ``<out>/daily_series`` (Parquet) and ``<out>/coefficients`` (CSV
