@@ -71,30 +71,47 @@ def sample_trips(trips: DataFrame, fraction: float, seed: int) -> DataFrame:
     return trips.sample(withReplacement=False, fraction=float(fraction), seed=int(seed))
 
 
+def dock_positions(trips: DataFrame) -> DataFrame:
+    """Per non-NULL start dock, the key of its earliest usable line.
+
+    ``k`` is the struct (t, a, o) of start epoch seconds, latitude and
+    longitude of the dock's earliest line among lines with a valid start
+    time and both coordinates (ties by smaller latitude, then longitude);
+    NULL when the dock has no usable line. The lines are first hash-
+    aggregated per (dock, latitude, longitude) keeping the earliest time:
+    a dock has only a handful of delivered positions, so this map-side
+    aggregate collapses even a hub dock's lines to a few rows before the
+    struct minimum, which Spark evaluates with a sort-based aggregate, runs
+    over that small table.
+    """
+    lat, lon = F.col("start_station_latitude"), F.col("start_station_longitude")
+    ts = epoch_seconds("starttime")
+    usable = ts.isNotNull() & lat.isNotNull() & lon.isNotNull()
+    per_position = (
+        trips.where(F.col("start_station_id").isNotNull())
+        .groupBy(
+            F.col("start_station_id").alias("ride_station_id"),
+            F.when(usable, lat).alias("a"),
+            F.when(usable, lon).alias("o"),
+        )
+        .agg(F.min(F.when(usable, ts)).alias("t"))
+    )
+    key = F.when(F.col("t").isNotNull(), F.struct("t", "a", "o"))
+    return per_position.groupBy("ride_station_id").agg(F.min(key).alias("k"))
+
+
 def distinct_ride_stations(trips: DataFrame) -> DataFrame:
     """One row per non-NULL start dock with one position from its trips.
 
     The position is taken from the dock's earliest line by start time among
     lines with a valid start time and both coordinates; ties go to the smaller
     latitude, then longitude, and both coordinates come from the same line.
-    A dock without such a line keeps NULL coordinates. ``min_by`` over a
-    struct key is a declarative aggregate, so a hub dock holding a large share
-    of all lines is reduced map-side before the shuffle.
+    A dock without such a line keeps NULL coordinates (see ``dock_positions``).
     """
-    lat, lon = F.col("start_station_latitude"), F.col("start_station_longitude")
-    ts = epoch_seconds("starttime")
-    usable = ts.isNotNull() & lat.isNotNull() & lon.isNotNull()
-    key = F.when(usable, F.struct(ts.alias("t"), lat.alias("a"), lon.alias("o")))
-    best = F.min(key)
-    return (
-        trips.where(F.col("start_station_id").isNotNull())
-        .groupBy(F.col("start_station_id").alias("ride_station_id"))
-        .agg(best.alias("k"))
-        .select(
-            "ride_station_id",
-            F.col("k.a").alias("start_latitude"),
-            F.col("k.o").alias("start_longitude"),
-        )
+    return dock_positions(trips).select(
+        "ride_station_id",
+        F.col("k.a").alias("start_latitude"),
+        F.col("k.o").alias("start_longitude"),
     )
 
 

@@ -21,9 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockweather.functions import epoch_seconds
 from dockweather.operators.enrich import neighbour_weather
-from dockweather.operators.rides import station_day_counts
+from dockweather.operators.rides import dock_positions, station_day_counts
 from dockweather.operators.spatial import cap_neighbours, radius_join
 from dockweather.params import DemandParams
 from dockweather.streaming.landed import VersionedTables, trip_stream
@@ -46,17 +45,6 @@ def _same_key(left: DataFrame, right: DataFrame, cols: list[str]):
     return cond
 
 
-def _positions(rows: DataFrame) -> DataFrame:
-    lat, lon = F.col("start_station_latitude"), F.col("start_station_longitude")
-    ts = epoch_seconds("starttime")
-    usable = ts.isNotNull() & lat.isNotNull() & lon.isNotNull()
-    return (
-        rows.where(F.col("start_station_id").isNotNull())
-        .groupBy(F.col("start_station_id").alias("ride_station_id"))
-        .agg(F.min(F.when(usable, F.struct(ts.alias("t"), lat.alias("a"), lon.alias("o")))).alias("k"))
-    )
-
-
 def merge_station_day(
     spark: SparkSession,
     batch: DataFrame,
@@ -81,7 +69,7 @@ def merge_station_day(
     )
     positions = tables.write(
         "positions",
-        old["positions"].unionByName(_positions(rows)).groupBy("ride_station_id").agg(F.min("k").alias("k")),
+        old["positions"].unionByName(dock_positions(rows)).groupBy("ride_station_id").agg(F.min("k").alias("k")),
         batch_id,
     )
     moved = positions.join(old["positions"], _same_key(positions, old["positions"], ["ride_station_id", "k"]), "left_anti")
