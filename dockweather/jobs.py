@@ -187,7 +187,7 @@ def radius_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cap_neighbours(spark: SparkSession, folder: str) -> DataFrame:
-    """The dock-to-station bridge: up to 20 nearest stations per dock."""
+    """The dock-to-station bridge: up to 20 nearest stations per dock within the radius."""
     return demand_frames(*_inputs(spark, folder), DEFAULT).bridge
 
 
@@ -205,7 +205,7 @@ def unmatched_ride_stations(spark: SparkSession, folder: str) -> DataFrame:
     """Start docks with no regional station near, with their line counts."""
     trips = tables.read_trips(spark, folder)
     f = demand_frames(*_inputs(spark, folder), DEFAULT)
-    return spatial.unmatched_docks(f.docks, f.pairs, trips)
+    return spatial.unmatched_docks(f.docks, f.bridge, trips)
 
 
 def cross_join_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,7 +271,7 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Quality metrics of raw daily weather, trips and averaged dock-day weather."""
     trips, stations, obs = _inputs(spark, folder)
     f = demand_frames(trips, stations, obs, DEFAULT)
-    return quality.full_report(trips, f.daily, f.docks, f.pairs, f.bridge)
+    return quality.full_report(trips, f.daily, f.docks, f.bridge)
 
 
 # --- analysis -----------------------------------------------------------------

@@ -186,16 +186,17 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def full_report(trips: DataFrame, daily: DataFrame, docks: DataFrame, pairs: DataFrame, bridge: DataFrame) -> DataFrame:
+def full_report(trips: DataFrame, daily: DataFrame, docks: DataFrame, bridge: DataFrame) -> DataFrame:
     """The three-section report: raw regional weather, trips, averaged weather.
 
     The trip section adds ``unmatched_ride_stations``, the number of docks
-    with no station within the radius, whose trips get no weather.
+    with no station within the radius (no bridge entry), whose trips get no
+    weather.
     """
     from dockweather.functions import ride_date
 
     unmatched = (
-        docks.join(pairs.select("ride_station_id"), "ride_station_id", "left_anti")
+        docks.join(bridge.select("ride_station_id"), "ride_station_id", "left_anti")
         .agg(F.count(F.lit(1)).cast("double").alias("value"))
         .select(F.lit("unmatched_ride_stations").alias("metric"), "value")
     )

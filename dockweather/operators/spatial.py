@@ -111,12 +111,119 @@ def cap_neighbours(pairs: DataFrame, cap: int = 20, order_by: list | None = None
 def unmatched_docks(docks: DataFrame, pairs: DataFrame, trips: DataFrame) -> DataFrame:
     """Docks with no station within the radius, and their trip line counts.
 
-    Docks with NULL coordinates are included: they can match nothing, so
-    their trips get no weather either.
+    ``pairs`` may be the radius pairs or the capped bridge: a dock has a pair
+    exactly when it has a bridge entry. Docks with NULL coordinates are
+    included: they can match nothing, so their trips get no weather either.
     """
     lines = trips.groupBy(F.col("start_station_id").alias("ride_station_id")).agg(F.count(F.lit(1)).alias("n_lines"))
     return (
-        docks.join(pairs.select("ride_station_id"), "ride_station_id", "left_anti")
+        docks.join(pairs.select("ride_station_id").distinct(), "ride_station_id", "left_anti")
         .join(lines, "ride_station_id", "left")
         .select("ride_station_id", "start_latitude", "start_longitude", F.coalesce("n_lines", F.lit(0)).alias("n_lines"))
     )
+
+
+def _clean_docks(docks: DataFrame) -> DataFrame:
+    return docks.where(
+        F.col("start_latitude").isNotNull()
+        & F.col("start_longitude").isNotNull()
+        & ~F.isnan("start_latitude")
+        & ~F.isnan("start_longitude")
+    ).select("ride_station_id", "start_latitude", "start_longitude")
+
+
+def _clean_stations(stations: DataFrame) -> DataFrame:
+    return stations.where(
+        F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & ~F.isnan("latitude") & ~F.isnan("longitude")
+    ).select(F.col("station_id").alias("weather_station_id"), "latitude", "longitude")
+
+
+def nearest_within_radius(
+    docks: DataFrame, stations: DataFrame, radius: float = 0.2, k: int = 20, levels: int = 16
+) -> DataFrame:
+    """The ``k`` nearest stations within ``radius`` of each dock, ranked 1..k.
+
+    Returns ``ride_station_id, weather_station_id, dist2, rank`` and equals
+    ``cap_neighbours(radius_join(...), k)`` (nearest first, ties by station
+    id), but never lists all pairs within the radius: where stations are
+    dense, a dock looks only at O(k) candidates.
+
+    Stations are counted on a pyramid of grids whose cell side halves from
+    slightly above ``radius`` over ``levels`` steps. For each dock the finest
+    level whose 3 x 3 block around the dock holds at least ``k`` stations
+    gives k real stations, hence an upper bound on the k-th nearest
+    distance. The exact search then scans the 3 x 3 block at the finest level
+    whose cells are at least that bound (or the radius) wide, which contains
+    every station within the bound, and keeps the k nearest within the
+    radius. Every step is an equi-join on (level, cell) or a grouped
+    aggregate; the ranking uses a ``row_number() <= k`` group limit.
+    """
+    size0 = float(radius) * CELL_MARGIN
+    limit = squared_radius(radius)
+    d = _clean_docks(docks)
+    s = _clean_stations(stations)
+
+    level_list = F.array(*[F.lit(i) for i in range(levels + 1)])
+    cells = s.select(
+        "weather_station_id", "latitude", "longitude", F.explode(level_list).alias("level")
+    ).select(
+        "weather_station_id",
+        "latitude",
+        "longitude",
+        "level",
+        F.floor(F.col("latitude") / (F.lit(size0) / F.pow(F.lit(2.0), F.col("level").cast("double")))).alias("cx"),
+        F.floor(F.col("longitude") / (F.lit(size0) / F.pow(F.lit(2.0), F.col("level").cast("double")))).alias("cy"),
+    )
+    counts = cells.groupBy("level", "cx", "cy").agg(F.count(F.lit(1)).alias("n"))
+
+    def around(frame: DataFrame, level_col: str) -> DataFrame:
+        size = F.lit(size0) / F.pow(F.lit(2.0), F.col(level_col).cast("double"))
+        offsets = F.array(*[F.struct(F.lit(i).alias("di"), F.lit(j).alias("dj")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
+        return frame.withColumn("_o", F.explode(offsets)).withColumns(
+            {
+                "cx": F.floor(F.col("start_latitude") / size) + F.col("_o.di"),
+                "cy": F.floor(F.col("start_longitude") / size) + F.col("_o.dj"),
+            }
+        ).drop("_o")
+
+    per_level = around(d.withColumn("level", F.explode(level_list)), "level")
+    block = per_level.join(counts, ["level", "cx", "cy"]).groupBy("ride_station_id", "level").agg(F.sum("n").alias("n"))
+    chosen = block.groupBy("ride_station_id").agg(F.max(F.when(F.col("n") >= k, F.col("level"))).alias("bound_level"))
+
+    dist2 = (F.col("start_latitude") - F.col("latitude")) * (F.col("start_latitude") - F.col("latitude")) + (
+        F.col("start_longitude") - F.col("longitude")
+    ) * (F.col("start_longitude") - F.col("longitude"))
+    seeded = d.join(chosen.where(F.col("bound_level").isNotNull()), "ride_station_id").withColumnRenamed("bound_level", "level")
+    near = (
+        around(seeded, "level")
+        .join(cells, ["level", "cx", "cy"])
+        .select("ride_station_id", dist2.alias("dist2"), "weather_station_id")
+    )
+    kth = Window.partitionBy("ride_station_id").orderBy("dist2", "weather_station_id")
+    bound = (
+        near.withColumn("_r", F.row_number().over(kth))
+        .where(F.col("_r") == int(k))
+        .select("ride_station_id", F.col("dist2").alias("bound2"))
+    )
+
+    reach = d.join(bound, "ride_station_id", "left").withColumn(
+        "reach2", F.least(F.coalesce(F.col("bound2"), F.lit(limit)), F.lit(limit))
+    )
+    # Finest level whose cell side still covers the search distance.
+    wanted = F.floor(F.log2(F.lit(size0) / (F.sqrt("reach2") * F.lit(CELL_MARGIN))))
+    reach = reach.withColumn(
+        "level",
+        F.when(F.col("reach2") <= 0, F.lit(levels)).otherwise(F.least(F.greatest(wanted, F.lit(0)), F.lit(levels))).cast("int"),
+    )
+    found = (
+        around(reach, "level")
+        .join(cells, ["level", "cx", "cy"])
+        .select("ride_station_id", "weather_station_id", dist2.alias("dist2"), "reach2")
+        .where(F.col("dist2") <= F.col("reach2"))
+    )
+    w = Window.partitionBy("ride_station_id").orderBy(F.col("dist2").asc(), F.col("weather_station_id").asc())
+    return (
+        found.withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= int(k))
+        .select("ride_station_id", "weather_station_id", "dist2", F.col("rank").cast("int").alias("rank"))
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockweather.operators.enrich import enrich_trips, station_day
 from dockweather.operators.quality import full_report
 from dockweather.operators.rides import distinct_ride_stations
-from dockweather.operators.spatial import cap_neighbours, radius_join
+from dockweather.operators.spatial import nearest_within_radius, radius_join
 from dockweather.operators.weather import filter_region
 from dockweather.params import DemandParams
 from dockweather.plans.regional import regional_weather
@@ -40,12 +40,19 @@ class DemandOutputs:
 
 
 def demand_frames(trips: DataFrame, stations: DataFrame, obs: DataFrame, params: DemandParams = DemandParams()) -> DemandFrames:
-    """Build the regional weather, dock positions and dock-station bridge."""
+    """Build the regional weather, dock positions and dock-station bridge.
+
+    The bridge comes from ``nearest_within_radius``, which never lists every
+    station within the radius; ``pairs`` (all pairs within the radius) stays
+    lazy and is only computed when asked for.
+    """
     regional = filter_region(stations, params.region)
     daily = regional_weather(stations, obs, params.region)
     docks = distinct_ride_stations(trips)
     pairs = radius_join(docks, regional, params.radius)
-    bridge = cap_neighbours(pairs, params.cap)
+    bridge = nearest_within_radius(docks, regional, params.radius, params.cap).select(
+        "ride_station_id", "weather_station_id", "rank"
+    )
     return DemandFrames(regional, daily, docks, pairs, bridge)
 
 
@@ -100,7 +107,7 @@ def run_weather_demand(
     )
     sd = spark.read.parquet(f"{out}/station_day")
     enrich_trips(trips, sd).write.mode("overwrite").parquet(f"{out}/enriched_trips")
-    report = full_report(trips, daily, f.docks, f.pairs, bridge)
+    report = full_report(trips, daily, f.docks, bridge)
     write_quality_json(report, f"{out}/quality_report.json")
     return DemandOutputs(
         bridge=bridge,

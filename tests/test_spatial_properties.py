@@ -56,3 +56,26 @@ def test_radius_join_plan_has_no_nested_loop(spark):
     s = spark.createDataFrame([("A", 0.0, 0.0)], "station_id string, latitude double, longitude double")
     plan = radius_join(d, s, 0.2)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+# Clustered points: many stations packed near a few centres, some duplicated.
+cluster = st.tuples(st.sampled_from([(0.0, 0.0), (0.1, -0.05), (3.0, 3.0)]), st.integers(-40, 40), st.integers(-40, 40)).map(
+    lambda t: (t[0][0] + t[1] / 512.0, t[0][1] + t[2] / 512.0)
+)
+clustered = st.lists(cluster, min_size=0, max_size=60)
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(docks=st.lists(cluster, min_size=0, max_size=8), stations=clustered, radius=st.sampled_from([0.25, 0.2, 0.05]), cap=st.integers(1, 6))
+def test_nearest_within_radius_equals_capped_join(spark, docks, stations, radius, cap):
+    from dockweather.operators.spatial import nearest_within_radius
+
+    d = spark.createDataFrame(
+        [(i, la, lo) for i, (la, lo) in enumerate(docks)], "ride_station_id long, start_latitude double, start_longitude double"
+    )
+    s = spark.createDataFrame(
+        [(f"S{i:03d}", la, lo) for i, (la, lo) in enumerate(stations)], "station_id string, latitude double, longitude double"
+    )
+    _, want = brute(docks, stations, radius, cap)
+    got = nearest_within_radius(d, s, radius, cap, levels=10)
+    assert sorted((r.ride_station_id, r.weather_station_id, r.rank) for r in got.collect()) == want
