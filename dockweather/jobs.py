@@ -336,6 +336,18 @@ def demand_by_temperature_bin(spark: SparkSession, folder: str) -> DataFrame:
     return studies.demand_by_temperature_bin(_demand(spark, folder), 5.0)
 
 
+def demand_by_precipitation_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Dock-day rides by daily precipitation band."""
+    return studies.demand_by_precipitation_band(_demand(spark, folder))
+
+
+def neighbour_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dock, how often its nearest station and the neighbour average report each measure."""
+    trips, stations, obs = _inputs(spark, folder)
+    f = demand_frames(trips, stations, obs, DEFAULT)
+    return studies.neighbour_coverage(weather_demand(trips, stations, obs, DEFAULT), f.bridge, f.daily)
+
+
 def trip_duration_vs_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Daily line counts, mean trip duration and trip-weighted weather."""
     return studies.trip_duration_vs_weather(enrich_trips(spark, folder))

@@ -49,3 +49,59 @@ def trip_duration_vs_weather(enriched: DataFrame) -> DataFrame:
             F.avg("tmax").alias("tmax"),
         )
     )
+
+
+def demand_by_precipitation_band(station_day: DataFrame) -> DataFrame:
+    """Dock-day rides summarised per daily precipitation band.
+
+    Bands: 'none' for prcp <= 0 (negative readings included), 'light' above
+    0 and below 2.5 mm, 'moderate' from 2.5 below 10 mm, 'heavy' from 10 mm;
+    a NULL prcp forms one NULL band.
+    """
+    p = F.col("prcp")
+    band = (
+        F.when(p.isNull(), F.lit(None).cast("string"))
+        .when(p <= 0, F.lit("none"))
+        .when(p < 2.5, F.lit("light"))
+        .when(p < 10.0, F.lit("moderate"))
+        .otherwise(F.lit("heavy"))
+    )
+    return (
+        station_day.groupBy(band.alias("prcp_band"))
+        .agg(F.count(F.lit(1)).alias("n_station_days"), F.sum("n_rides").cast("bigint").alias("n_rides"))
+        .withColumn("mean_rides", F.col("n_rides") / F.col("n_station_days"))
+    )
+
+
+def neighbour_coverage(station_day: DataFrame, bridge: DataFrame, daily: DataFrame) -> DataFrame:
+    """How far neighbour averaging fills a dock's weather gaps.
+
+    Per dock with a bridge, over its ride days with a date: ``n_days``, the
+    share of days on which its single nearest station reports each measure
+    (``nearest_*_share``), and the share on which the neighbour average has
+    it (``average_*_share``). The gap between the two is why several
+    stations are averaged.
+    """
+    days = station_day.where(F.col("date").isNotNull()).select("date", "ride_station_id", "prcp", "tmin", "tmax")
+    nearest = bridge.where(F.col("rank") == 1).select("ride_station_id", "weather_station_id")
+    readings = daily.select(
+        F.col("station_id").alias("weather_station_id"),
+        F.col("obs_date").alias("date"),
+        F.col("prcp").alias("np"),
+        F.col("tmin").alias("nn"),
+        F.col("tmax").alias("nx"),
+    )
+    joined = days.join(nearest, "ride_station_id").join(readings, ["weather_station_id", "date"], "left")
+
+    def share(c: str) -> F.Column:
+        return F.avg(F.col(c).isNotNull().cast("double"))
+
+    return joined.groupBy("ride_station_id").agg(
+        F.count(F.lit(1)).alias("n_days"),
+        share("np").alias("nearest_prcp_share"),
+        share("nn").alias("nearest_tmin_share"),
+        share("nx").alias("nearest_tmax_share"),
+        share("prcp").alias("average_prcp_share"),
+        share("tmin").alias("average_tmin_share"),
+        share("tmax").alias("average_tmax_share"),
+    )

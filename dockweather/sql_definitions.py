@@ -304,3 +304,23 @@ SELECT 5e0 * floor(tmax / 5e0) AS tmax_bin, CAST(count(*) AS BIGINT) AS n_statio
 FROM station_day GROUP BY 1"""
 
 TRIP_DURATION_VS_WEATHER = "SELECT date, CAST(count(*) AS BIGINT) AS n_lines, avg(tripduration) AS mean_duration, avg(prcp) AS prcp, avg(tmax) AS tmax FROM (" + ENRICH_TRIPS + ") WHERE date IS NOT NULL GROUP BY date"
+
+DEMAND_BY_PRECIPITATION_BAND = _with(*_ALL) + """
+SELECT CASE WHEN prcp IS NULL THEN NULL WHEN prcp <= 0 THEN 'none' WHEN prcp < 2.5 THEN 'light'
+            WHEN prcp < 10 THEN 'moderate' ELSE 'heavy' END AS prcp_band,
+       CAST(count(*) AS BIGINT) AS n_station_days, CAST(sum(n_rides) AS BIGINT) AS n_rides,
+       sum(n_rides) / count(*)::DOUBLE AS mean_rides
+FROM station_day GROUP BY 1"""
+
+NEIGHBOUR_COVERAGE = _with(*_ALL) + """
+SELECT s.ride_station_id, CAST(count(*) AS BIGINT) AS n_days,
+       avg(CASE WHEN w.prcp IS NOT NULL THEN 1e0 ELSE 0e0 END) AS nearest_prcp_share,
+       avg(CASE WHEN w.tmin IS NOT NULL THEN 1e0 ELSE 0e0 END) AS nearest_tmin_share,
+       avg(CASE WHEN w.tmax IS NOT NULL THEN 1e0 ELSE 0e0 END) AS nearest_tmax_share,
+       avg(CASE WHEN s.prcp IS NOT NULL THEN 1e0 ELSE 0e0 END) AS average_prcp_share,
+       avg(CASE WHEN s.tmin IS NOT NULL THEN 1e0 ELSE 0e0 END) AS average_tmin_share,
+       avg(CASE WHEN s.tmax IS NOT NULL THEN 1e0 ELSE 0e0 END) AS average_tmax_share
+FROM station_day s JOIN bridge b ON b.ride_station_id = s.ride_station_id AND b.rank = 1
+LEFT JOIN wx w ON w.station_id = b.weather_station_id AND w.obs_date = s.date
+WHERE s.date IS NOT NULL
+GROUP BY s.ride_station_id"""

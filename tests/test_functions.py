@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from dockweather.functions import (
     decode_element,
     epoch_seconds,
@@ -86,4 +84,3 @@ def test_element_decoding(spark):
     assert [r.p for r in got] == [2.5, None, None, None, None, None]
     assert [r.t for r in got] == [None, None, -3.1, None, None, None]
     assert [r.w for r in got] == [None, None, None, "True", "True", None]
-    assert F is not None

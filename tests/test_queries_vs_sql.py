@@ -52,6 +52,8 @@ CASES = {
     "assemble_features": (jobs.assemble_features, q.ASSEMBLE_FEATURES),
     "demand_by_temperature_bin": (jobs.demand_by_temperature_bin, q.DEMAND_BY_TEMPERATURE_BIN),
     "trip_duration_vs_weather": (jobs.trip_duration_vs_weather, q.TRIP_DURATION_VS_WEATHER),
+    "demand_by_precipitation_band": (jobs.demand_by_precipitation_band, q.DEMAND_BY_PRECIPITATION_BAND),
+    "neighbour_coverage": (jobs.neighbour_coverage, q.NEIGHBOUR_COVERAGE),
 }
 
 

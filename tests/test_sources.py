@@ -1,6 +1,5 @@
 """Readers over files the tests write: reordered CSV headers, ZIP archives, shards."""
 
-import io
 import os
 import zipfile
 
@@ -87,4 +86,3 @@ def test_union_binds_by_name(spark, scratch):
     b.write.parquet(f"{scratch}/b")
     got = shards.read_trip_shards(spark, [f"{scratch}/a", f"{scratch}/b"])
     assert got.exceptAll(t).count() == 0 and t.exceptAll(got).count() == 0
-    assert io is not None
