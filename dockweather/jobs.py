@@ -193,12 +193,11 @@ def cap_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 def cap_neighbours_catalog_order(spark: SparkSession, folder: str) -> DataFrame:
     """Up to 20 matched stations per dock in catalogue row order."""
-    trips, _, _ = _inputs(spark, folder)
-    stations = tables.read_weather_stations(spark, folder, with_position=True)
+    trips = tables.read_trips(spark, folder)
+    stations = spatial.with_storage_position(tables.read_weather_stations(spark, folder, with_position=True))
     regional = weather.filter_region(stations, DEFAULT.region)
     docks = rides.distinct_ride_stations(trips)
-    pairs = spatial.radius_join(docks, regional, DEFAULT.radius, station_cols=("catalog_file", "catalog_row"))
-    return spatial.cap_neighbours(pairs, DEFAULT.cap, order_by=[F.col("catalog_file"), F.col("catalog_row")])
+    return spatial.first_within_radius(docks, regional, DEFAULT.radius, DEFAULT.cap)
 
 
 def unmatched_ride_stations(spark: SparkSession, folder: str) -> DataFrame:

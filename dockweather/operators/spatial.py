@@ -15,6 +15,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockweather.session import checkpoint_dir
+
 # Widening factor of a grid cell over the radius, so floating-point rounding
 # cannot put two points within the radius two cells apart.
 CELL_MARGIN = 1.0 + 1e-9
@@ -227,3 +229,89 @@ def nearest_within_radius(
         .where(F.col("rank") <= int(k))
         .select("ride_station_id", "weather_station_id", "dist2", F.col("rank").cast("int").alias("rank"))
     )
+
+
+def with_storage_position(stations: DataFrame, file_col: str = "catalog_file", row_col: str = "catalog_row") -> DataFrame:
+    """Add ``position``: the row's 0-based place in the table as stored.
+
+    Files are taken in path order and rows in file order. Per-file row
+    counts (one row per file) give each file's offset; no global sort.
+    """
+    per_file = stations.groupBy(file_col).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_file.select(file_col, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return stations.join(F.broadcast(offsets), file_col).withColumn(
+        "position", (F.col("_off") + F.col(row_col)).cast("bigint")
+    ).drop("_off")
+
+
+def first_within_radius(
+    docks: DataFrame, stations: DataFrame, radius: float = 0.2, k: int = 20, first_batch: int | None = None, growth: int = 8
+) -> DataFrame:
+    """Per dock, the ``k`` stations within ``radius`` that come first by ``position``.
+
+    ``stations`` has ``station_id, latitude, longitude, position`` (unique
+    positions). Equals capping all pairs within the radius by position, but
+    examines stations in growing position prefixes: a round joins the
+    still-open docks to stations with ``position < T`` in their 3 x 3 grid
+    block. A dock is settled once it has ``k`` matches below ``T`` (no later
+    station can precede them) or once ``T`` passes the last position; ``T``
+    then grows by ``growth``. Work per dock stays near O(k) where stations
+    are dense. The open-dock table is checkpointed each round.
+    """
+    size = float(radius) * CELL_MARGIN
+    limit = squared_radius(radius)
+    spark = docks.sparkSession
+    checkpoint_dir(spark)
+    d = _clean_docks(docks)
+    s = stations.where(
+        F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & ~F.isnan("latitude") & ~F.isnan("longitude")
+    ).select(
+        F.col("station_id").alias("weather_station_id"),
+        "latitude",
+        "longitude",
+        "position",
+        F.floor(F.col("latitude") / F.lit(size)).alias("cx"),
+        F.floor(F.col("longitude") / F.lit(size)).alias("cy"),
+    )
+    last = s.agg(F.max("position")).first()[0]
+    offsets = F.array(*[F.struct(F.lit(i).alias("di"), F.lit(j).alias("dj")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
+    dist2 = (F.col("start_latitude") - F.col("latitude")) * (F.col("start_latitude") - F.col("latitude")) + (
+        F.col("start_longitude") - F.col("longitude")
+    ) * (F.col("start_longitude") - F.col("longitude"))
+    order = Window.partitionBy("ride_station_id").orderBy("position")
+    settled = []
+    open_docks = d.checkpoint(eager=True)
+    threshold = int(first_batch or 16 * k)
+    while last is not None:
+        final = threshold > last
+        found = (
+            open_docks.withColumn("_o", F.explode(offsets))
+            .select(
+                "ride_station_id",
+                "start_latitude",
+                "start_longitude",
+                (F.floor(F.col("start_latitude") / F.lit(size)) + F.col("_o.di")).alias("cx"),
+                (F.floor(F.col("start_longitude") / F.lit(size)) + F.col("_o.dj")).alias("cy"),
+            )
+            .join(s.where(F.col("position") < F.lit(threshold)), ["cx", "cy"])
+            .where(dist2 <= F.lit(limit))
+            .select("ride_station_id", "weather_station_id", "position", F.row_number().over(order).alias("rank"))
+            .where(F.col("rank") <= int(k))
+            .checkpoint(eager=True)
+        )
+        if final:
+            settled.append(found)
+            break
+        done = found.groupBy("ride_station_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= int(k))
+        settled.append(found.join(done.select("ride_station_id"), "ride_station_id", "left_semi"))
+        open_docks = open_docks.join(done.select("ride_station_id"), "ride_station_id", "left_anti").checkpoint(eager=True)
+        if open_docks.isEmpty():
+            break
+        threshold *= int(growth)
+    if not settled:
+        return spark.createDataFrame([], "ride_station_id bigint, weather_station_id string, rank int")
+    out = settled[0]
+    for part in settled[1:]:
+        out = out.unionByName(part)
+    return out.select("ride_station_id", "weather_station_id", F.col("rank").cast("int").alias("rank"))

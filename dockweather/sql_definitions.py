@@ -324,3 +324,21 @@ FROM station_day s JOIN bridge b ON b.ride_station_id = s.ride_station_id AND b.
 LEFT JOIN wx w ON w.station_id = b.weather_station_id AND w.obs_date = s.date
 WHERE s.date IS NOT NULL
 GROUP BY s.ride_station_id"""
+
+# Stations keep their stored row position (a scan without ORDER BY returns
+# rows in file order when insertion order is preserved, DuckDB's default).
+CAP_NEIGHBOURS_CATALOG_ORDER = _with(
+    _LINES,
+    """
+positioned AS (SELECT *, row_number() OVER () - 1 AS pos FROM weather_stations)""",
+    _ROI.replace("FROM weather_stations", "FROM positioned"),
+    _DOCKS,
+) + """,
+near AS (
+  SELECT ride_station_id, station_id AS weather_station_id, pos FROM docks CROSS JOIN roi
+  WHERE start_latitude IS NOT NULL AND start_longitude IS NOT NULL
+    AND (start_latitude - latitude) * (start_latitude - latitude)
+      + (start_longitude - longitude) * (start_longitude - longitude) <= 0.04e0)
+SELECT ride_station_id, weather_station_id, CAST(rk AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY ride_station_id ORDER BY pos) AS rk FROM near)
+WHERE rk <= 20"""

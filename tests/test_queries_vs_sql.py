@@ -34,6 +34,7 @@ CASES = {
     "ride_quality": (jobs.ride_quality, q.RIDE_QUALITY),
     "radius_join": (jobs.radius_join, q.RADIUS_JOIN),
     "cap_neighbours": (jobs.cap_neighbours, q.CAP_NEIGHBOURS),
+    "cap_neighbours_catalog_order": (jobs.cap_neighbours_catalog_order, q.CAP_NEIGHBOURS_CATALOG_ORDER),
     "unmatched_ride_stations": (jobs.unmatched_ride_stations, q.UNMATCHED_RIDE_STATIONS),
     "cross_join_dates": (jobs.cross_join_dates, q.CROSS_JOIN_DATES),
     "attach_daily_weather": (jobs.attach_daily_weather, q.ATTACH_DAILY_WEATHER),

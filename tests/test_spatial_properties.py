@@ -79,3 +79,32 @@ def test_nearest_within_radius_equals_capped_join(spark, docks, stations, radius
     _, want = brute(docks, stations, radius, cap)
     got = nearest_within_radius(d, s, radius, cap, levels=10)
     assert sorted((r.ride_station_id, r.weather_station_id, r.rank) for r in got.collect()) == want
+
+
+def brute_by_position(docks, stations, radius, cap):
+    limit = squared_radius(radius)
+    out = []
+    for d, (dl, do) in enumerate(docks):
+        mine = [
+            (pos, f"S{pos:03d}")
+            for pos, (sl, so) in enumerate(stations)
+            if (dl - sl) * (dl - sl) + (do - so) * (do - so) <= limit
+        ]
+        out += [(d, sid, i + 1) for i, (_, sid) in enumerate(sorted(mine)[:cap])]
+    return sorted(out)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(docks=st.lists(cluster, min_size=0, max_size=6), stations=clustered, radius=st.sampled_from([0.25, 0.05]), cap=st.integers(1, 5))
+def test_first_within_radius_equals_position_cap(spark, docks, stations, radius, cap):
+    from dockweather.operators.spatial import first_within_radius
+
+    d = spark.createDataFrame(
+        [(i, la, lo) for i, (la, lo) in enumerate(docks)], "ride_station_id long, start_latitude double, start_longitude double"
+    )
+    s = spark.createDataFrame(
+        [(f"S{i:03d}", la, lo, i) for i, (la, lo) in enumerate(stations)],
+        "station_id string, latitude double, longitude double, position long",
+    )
+    got = first_within_radius(d, s, radius, cap, first_batch=2, growth=4)
+    assert sorted((r.ride_station_id, r.weather_station_id, r.rank) for r in got.collect()) == brute_by_position(docks, stations, radius, cap)
