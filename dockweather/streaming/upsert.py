@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from dockweather.operators.enrich import neighbour_weather
 from dockweather.operators.rides import dock_positions, station_day_counts
-from dockweather.operators.spatial import cap_neighbours, radius_join
+from dockweather.operators.spatial import nearest_within_radius
 from dockweather.params import DemandParams
 from dockweather.streaming.landed import VersionedTables, trip_stream
 
@@ -76,7 +76,9 @@ def merge_station_day(
     docks = moved.select(
         "ride_station_id", F.col("k.a").alias("start_latitude"), F.col("k.o").alias("start_longitude")
     )
-    fresh_bridge = cap_neighbours(radius_join(docks, regional_stations, params.radius), params.cap)
+    fresh_bridge = nearest_within_radius(docks, regional_stations, params.radius, params.cap).select(
+        "ride_station_id", "weather_station_id", "rank"
+    )
     bridge = tables.write(
         "bridge",
         old["bridge"].join(moved.select("ride_station_id"), "ride_station_id", "left_anti").unionByName(fresh_bridge),
