@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 
 from dockweather.operators.rides import station_day_counts, with_ride_times
 
+# Largest dock-day lookup broadcast to every task when enriching trips
+# (about 0.5 GB at roughly 50 bytes per row).
+LOOKUP_BROADCAST_ROWS = 10_000_000
+
 # Upper bound on distinct ride dates accepted for the date scaffold: a
 # century of days. The scaffold replicates the bridge once per date, so the
 # date side must stay a small calendar table.
@@ -92,19 +96,25 @@ def station_day(trips: DataFrame, bridge: DataFrame, daily: DataFrame, count_col
     )
 
 
-def enrich_trips(trips: DataFrame, lookup: DataFrame) -> DataFrame:
+def enrich_trips(trips: DataFrame, lookup: DataFrame, broadcast_max_rows: int | None = None) -> DataFrame:
     """Every trip line with parsed times, ride date and its dock-day weather.
 
     ``lookup`` holds one row per (date, ride_station_id) with the three
     measures. The left join keeps every line exactly once; NULL dates or
-    docks never match. The lookup is keyed like the trips' dock-days, so
-    Spark broadcasts it when its measured size is small and otherwise uses a
-    sort-merge join whose skewed hub-dock partitions adaptive execution
-    splits.
+    docks never match.
+
+    The lookup has one row per dock-day, far fewer than trip lines. With
+    ``broadcast_max_rows`` set, its rows are counted and, within the bound,
+    it is broadcast so the trip lines are never shuffled; beyond the bound
+    (or without a bound) Spark picks the join from measured sizes and
+    adaptive execution splits the skewed hub-dock partitions of a
+    sort-merge join.
     """
     keyed = lookup.select(
         F.col("date").alias("_d"), F.col("ride_station_id").alias("_s"), *_MEASURES
     )
+    if broadcast_max_rows is not None and keyed.count() <= broadcast_max_rows:
+        keyed = F.broadcast(keyed)
     t = with_ride_times(trips)
     cond = (t["date"] == keyed["_d"]) & (t["start_station_id"] == keyed["_s"])
     return t.join(keyed, cond, "left").drop("_d", "_s")

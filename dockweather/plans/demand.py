@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockweather.operators.enrich import enrich_trips, station_day
+from dockweather.operators.enrich import LOOKUP_BROADCAST_ROWS, enrich_trips, station_day
 from dockweather.operators.quality import full_report
 from dockweather.operators.rides import distinct_ride_stations
 from dockweather.operators.spatial import nearest_within_radius, radius_join
@@ -106,7 +106,7 @@ def run_weather_demand(
         f"{out}/station_day"
     )
     sd = spark.read.parquet(f"{out}/station_day")
-    enrich_trips(trips, sd).write.mode("overwrite").parquet(f"{out}/enriched_trips")
+    enrich_trips(trips, sd, LOOKUP_BROADCAST_ROWS).write.mode("overwrite").parquet(f"{out}/enriched_trips")
     report = full_report(trips, daily, f.docks, bridge)
     write_quality_json(report, f"{out}/quality_report.json")
     return DemandOutputs(

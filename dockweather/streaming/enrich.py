@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockweather.operators.enrich import enrich_trips
+from dockweather.operators.enrich import LOOKUP_BROADCAST_ROWS, enrich_trips
 from dockweather.streaming.landed import trip_stream
 
 
@@ -15,11 +15,12 @@ def enrich_trips_stream(
 
     ``lookup`` is the static (date, ride_station_id) weather table of the
     demand job, written beforehand so every micro-batch joins against the
-    same stored rows. The stream-static left join keeps every line once;
+    same stored rows; within its size bound it is broadcast. The
+    stream-static left join keeps every line once;
     the Parquet file sink and the checkpoint together make each landed file
     appear exactly once in ``out``, across stops and restarts.
     """
-    enriched = enrich_trips(trip_stream(spark, landing, files_per_batch), lookup)
+    enriched = enrich_trips(trip_stream(spark, landing, files_per_batch), lookup, LOOKUP_BROADCAST_ROWS)
     query = (
         enriched.writeStream.format("parquet")
         .outputMode("append")
