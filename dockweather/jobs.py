@@ -202,23 +202,20 @@ def cap_neighbours_catalog_order(spark: SparkSession, folder: str) -> DataFrame:
 
 def unmatched_ride_stations(spark: SparkSession, folder: str) -> DataFrame:
     """Start docks with no regional station near, with their line counts."""
-    trips = tables.read_trips(spark, folder)
     f = demand_frames(*_inputs(spark, folder), DEFAULT)
-    return spatial.unmatched_docks(f.docks, f.bridge, trips)
+    return spatial.unmatched_docks(f.docks, f.bridge, counts=f.counts)
 
 
 def cross_join_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Every bridge pair on every ride date."""
-    trips, stations, obs = _inputs(spark, folder)
-    f = demand_frames(trips, stations, obs, DEFAULT)
-    return enrich.cross_join_dates(f.bridge, rides.distinct_ride_dates(trips))
+    f = demand_frames(*_inputs(spark, folder), DEFAULT)
+    return enrich.cross_join_dates(f.bridge, f.counts.select("date").distinct())
 
 
 def attach_daily_weather(spark: SparkSession, folder: str) -> DataFrame:
     """The dock-station-day scaffold with each station's daily readings."""
-    trips, stations, obs = _inputs(spark, folder)
-    f = demand_frames(trips, stations, obs, DEFAULT)
-    return enrich.attach_daily_weather(enrich.cross_join_dates(f.bridge, rides.distinct_ride_dates(trips)), f.daily)
+    f = demand_frames(*_inputs(spark, folder), DEFAULT)
+    return enrich.attach_daily_weather(enrich.cross_join_dates(f.bridge, f.counts.select("date").distinct()), f.daily)
 
 
 def average_neighbour_weather(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,8 +226,8 @@ def average_neighbour_weather(spark: SparkSession, folder: str) -> DataFrame:
 def enrich_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Every trip line with parsed times, ride date and its dock-day weather."""
     trips, stations, obs = _inputs(spark, folder)
-    demand = weather_demand(trips, stations, obs, DEFAULT)
-    return enrich.enrich_trips(trips, demand)
+    demand = weather_demand(trips, stations, obs, DEFAULT).checkpoint(eager=True)
+    return enrich.enrich_trips(trips, demand, enrich.LOOKUP_BROADCAST_ROWS)
 
 
 def weather_demand_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -270,7 +267,7 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Quality metrics of raw daily weather, trips and averaged dock-day weather."""
     trips, stations, obs = _inputs(spark, folder)
     f = demand_frames(trips, stations, obs, DEFAULT)
-    return quality.full_report(trips, f.daily, f.docks, f.bridge)
+    return quality.full_report(trips, f.daily, f.docks, f.bridge, f.counts.select("date").distinct())
 
 
 # --- analysis -----------------------------------------------------------------

@@ -87,7 +87,11 @@ def station_day(trips: DataFrame, bridge: DataFrame, daily: DataFrame, count_col
     collapses a hub dock's lines on the map side), then the dock-days alone
     are joined to their neighbours and those neighbours' daily readings.
     """
-    counts = station_day_counts(trips, count_col)
+    return station_day_from_counts(station_day_counts(trips, count_col), bridge, daily)
+
+
+def station_day_from_counts(counts: DataFrame, bridge: DataFrame, daily: DataFrame) -> DataFrame:
+    """``station_day`` from precomputed (date, ride_station_id, n_rides) counts."""
     return (
         counts.join(bridge.select("ride_station_id", "weather_station_id"), "ride_station_id", "left")
         .join(_daily_keyed(daily), ["weather_station_id", "date"], "left")

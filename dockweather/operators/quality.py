@@ -186,12 +186,15 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def full_report(trips: DataFrame, daily: DataFrame, docks: DataFrame, bridge: DataFrame) -> DataFrame:
+def full_report(
+    trips: DataFrame, daily: DataFrame, docks: DataFrame, bridge: DataFrame, dates: DataFrame | None = None
+) -> DataFrame:
     """The three-section report: raw regional weather, trips, averaged weather.
 
     The trip section adds ``unmatched_ride_stations``, the number of docks
     with no station within the radius (no bridge entry), whose trips get no
-    weather.
+    weather. ``dates`` (distinct ride dates, NULL included) may come from an
+    existing dock-day summary; otherwise they are taken from the trips.
     """
     from dockweather.functions import ride_date
 
@@ -200,7 +203,8 @@ def full_report(trips: DataFrame, daily: DataFrame, docks: DataFrame, bridge: Da
         .agg(F.count(F.lit(1)).cast("double").alias("value"))
         .select(F.lit("unmatched_ride_stations").alias("metric"), "value")
     )
-    dates = trips.select(ride_date("starttime").alias("date")).distinct()
+    if dates is None:
+        dates = trips.select(ride_date("starttime").alias("date")).distinct()
     return quality_report(
         {
             "weather_data": weather_quality(daily),

@@ -132,3 +132,45 @@ def station_day_counts(trips: DataFrame, count_col: str | None = "gender") -> Da
         ride_date("starttime").alias("date"),
         F.col("start_station_id").alias("ride_station_id"),
     ).agg(F.count(F.lit(1)).alias("n_lines"), rides.alias("n_rides"))
+
+
+def trip_summary(trips: DataFrame, count_col: str | None = "gender") -> DataFrame:
+    """Dock-day counts and per-position earliest times from one scan of the trips.
+
+    A single grouping-sets aggregate computes both groupings, (date, dock)
+    with line and ride counts, and (dock, latitude, longitude) with the
+    earliest usable start time per delivered position, so the trip table is
+    read and shuffled once, with map-side partial aggregation. The result is
+    small (dock-days plus dock positions); ``split_trip_summary`` separates
+    the two parts. Column ``_g`` is the grouping id.
+    """
+    lat, lon = F.col("start_station_latitude"), F.col("start_station_longitude")
+    ts = epoch_seconds("starttime")
+    usable = ts.isNotNull() & lat.isNotNull() & lon.isNotNull()
+    counted = F.col(count_col) if count_col else F.lit(1)
+    base = trips.select(
+        ride_date("starttime").alias("date"),
+        F.col("start_station_id").alias("ride_station_id"),
+        F.when(usable, lat).alias("a"),
+        F.when(usable, lon).alias("o"),
+        F.when(usable, ts).alias("t"),
+        counted.alias("c"),
+    )
+    keys = ["date", "ride_station_id", "a", "o"]
+    return base.groupingSets([["date", "ride_station_id"], ["ride_station_id", "a", "o"]], *keys).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count("c").alias("n_rides"),
+        F.min("t").alias("t"),
+        F.grouping_id().alias("_g"),
+    )
+
+
+def split_trip_summary(summary: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(counts, positions)`` shaped like ``station_day_counts`` and ``dock_positions``."""
+    # grouping_id bits follow the key order (date, dock, a, o): the set
+    # (date, dock) leaves a and o out (0b0011); (dock, a, o) leaves date out (0b1000).
+    counts = summary.where(F.col("_g") == 3).select("date", "ride_station_id", "n_lines", "n_rides")
+    per_position = summary.where((F.col("_g") == 8) & F.col("ride_station_id").isNotNull())
+    key = F.when(F.col("t").isNotNull(), F.struct("t", "a", "o"))
+    positions = per_position.groupBy("ride_station_id").agg(F.min(key).alias("k"))
+    return counts, positions

@@ -110,14 +110,18 @@ def cap_neighbours(pairs: DataFrame, cap: int = 20, order_by: list | None = None
     )
 
 
-def unmatched_docks(docks: DataFrame, pairs: DataFrame, trips: DataFrame) -> DataFrame:
+def unmatched_docks(docks: DataFrame, pairs: DataFrame, trips: DataFrame | None = None, counts: DataFrame | None = None) -> DataFrame:
     """Docks with no station within the radius, and their trip line counts.
 
     ``pairs`` may be the radius pairs or the capped bridge: a dock has a pair
     exactly when it has a bridge entry. Docks with NULL coordinates are
     included: they can match nothing, so their trips get no weather either.
+    Line counts come from dock-day ``counts`` when given, else from ``trips``.
     """
-    lines = trips.groupBy(F.col("start_station_id").alias("ride_station_id")).agg(F.count(F.lit(1)).alias("n_lines"))
+    if counts is not None:
+        lines = counts.groupBy("ride_station_id").agg(F.sum("n_lines").cast("bigint").alias("n_lines"))
+    else:
+        lines = trips.groupBy(F.col("start_station_id").alias("ride_station_id")).agg(F.count(F.lit(1)).alias("n_lines"))
     return (
         docks.join(pairs.select("ride_station_id").distinct(), "ride_station_id", "left_anti")
         .join(lines, "ride_station_id", "left")

@@ -5,10 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dockweather.operators.enrich import LOOKUP_BROADCAST_ROWS, enrich_trips, station_day
+from dockweather.operators.enrich import LOOKUP_BROADCAST_ROWS, enrich_trips, station_day_from_counts
 from dockweather.operators.quality import full_report
-from dockweather.operators.rides import distinct_ride_stations
+from dockweather.operators.rides import split_trip_summary, trip_summary
+from dockweather.session import checkpoint_dir
 from dockweather.operators.spatial import nearest_within_radius, radius_join
 from dockweather.operators.weather import filter_region
 from dockweather.params import DemandParams
@@ -27,6 +29,7 @@ class DemandFrames:
     docks: DataFrame
     pairs: DataFrame
     bridge: DataFrame
+    counts: DataFrame
 
 
 @dataclass
@@ -42,18 +45,28 @@ class DemandOutputs:
 def demand_frames(trips: DataFrame, stations: DataFrame, obs: DataFrame, params: DemandParams = DemandParams()) -> DemandFrames:
     """Build the regional weather, dock positions and dock-station bridge.
 
+    The trip lines are read once: one grouping-sets aggregate yields the
+    dock-day counts and the dock positions, and that small summary is
+    checkpointed (to ``spark.checkpoint.dir``) so every later use reads it
+    instead of the trips. This runs one Spark job when called.
+
     The bridge comes from ``nearest_within_radius``, which never lists every
     station within the radius; ``pairs`` (all pairs within the radius) stays
     lazy and is only computed when asked for.
     """
     regional = filter_region(stations, params.region)
     daily = regional_weather(stations, obs, params.region)
-    docks = distinct_ride_stations(trips)
+    checkpoint_dir(trips.sparkSession)
+    summary = trip_summary(trips, params.count_col).checkpoint(eager=True)
+    counts, positions = split_trip_summary(summary)
+    docks = positions.select(
+        "ride_station_id", F.col("k.a").alias("start_latitude"), F.col("k.o").alias("start_longitude")
+    )
     pairs = radius_join(docks, regional, params.radius)
     bridge = nearest_within_radius(docks, regional, params.radius, params.cap).select(
         "ride_station_id", "weather_station_id", "rank"
     )
-    return DemandFrames(regional, daily, docks, pairs, bridge)
+    return DemandFrames(regional, daily, docks, pairs, bridge, counts)
 
 
 def weather_demand(trips: DataFrame, stations: DataFrame, obs: DataFrame, params: DemandParams = DemandParams()) -> DataFrame:
@@ -66,7 +79,7 @@ def weather_demand(trips: DataFrame, stations: DataFrame, obs: DataFrame, params
     ``radius``, each skipping NULLs.
     """
     f = demand_frames(trips, stations, obs, params)
-    return station_day(trips, f.bridge, f.daily, params.count_col).select(
+    return station_day_from_counts(f.counts, f.bridge, f.daily).select(
         "date", "ride_station_id", "n_rides", "prcp", "tmin", "tmax"
     )
 
@@ -102,12 +115,12 @@ def run_weather_demand(
         daily = spark.read.parquet(f"{out}/daily_weather")
     f.bridge.write.mode("overwrite").parquet(f"{out}/bridge")
     bridge = spark.read.parquet(f"{out}/bridge")
-    station_day(trips, bridge, daily, params.count_col).select(*STATION_DAY_COLUMNS).write.mode("overwrite").parquet(
+    station_day_from_counts(f.counts, bridge, daily).select(*STATION_DAY_COLUMNS).write.mode("overwrite").parquet(
         f"{out}/station_day"
     )
     sd = spark.read.parquet(f"{out}/station_day")
     enrich_trips(trips, sd, LOOKUP_BROADCAST_ROWS).write.mode("overwrite").parquet(f"{out}/enriched_trips")
-    report = full_report(trips, daily, f.docks, bridge)
+    report = full_report(trips, daily, f.docks, bridge, f.counts.select("date").distinct())
     write_quality_json(report, f"{out}/quality_report.json")
     return DemandOutputs(
         bridge=bridge,
