@@ -89,3 +89,17 @@ def test_empty_tables_give_null_ratios(spark):
     empty = H.trips(spark).where(F.lit(False))
     assert all(r.value is None for r in quality.ride_quality(empty).collect())
     assert all(r.value is None for r in quality.missing_ratios(empty).collect())
+
+
+def test_single_scan_summary_equals_separate_aggregates(spark, odd):
+    from dockweather.operators.rides import dock_positions, split_trip_summary, station_day_counts, trip_summary
+    from dockweather.sources import tables
+    from tests.helpers import assert_same_rows
+
+    trips = tables.read_trips(spark, odd)
+    counts, positions = split_trip_summary(trip_summary(trips))
+    assert_same_rows(counts.collect(), station_day_counts(trips).collect())
+    def flat(df):
+        return [(r.ride_station_id, None if r.k is None else tuple(r.k)) for r in df.collect()]
+
+    assert sorted(flat(positions), key=str) == sorted(flat(dock_positions(trips)), key=str)
