@@ -92,7 +92,7 @@ def dock_cells(rows: DataFrame) -> DataFrame:
     return rows.groupBy("ride_station_id").agg(*aggs)
 
 
-def _step_terms(a: np.ndarray, n_rows: float) -> dict[str, Column]:
+def _step_terms(a: np.ndarray, n_rows: float, alpha: float = 1.0) -> dict[str, Column]:
     """Per-dock Newton quantities as column expressions at intercept/flags ``a``."""
     b, w_wd, w_pr = (float(x) for x in a)
     w = F.col("w")
@@ -111,10 +111,10 @@ def _step_terms(a: np.ndarray, n_rows: float) -> dict[str, Column]:
     s_y_pr = (y[(0, 1)] + y[(1, 1)]) * inv_n
     loss = sum(
         mu_n[c] * inv_n - y[c] * inv_n * (F.lit(b + w_wd * c[0] + w_pr * c[1]) + w) for c in _CELLS
-    ) + w * w / 2.0
+    ) + w * w * (alpha / 2.0)
     terms = {
-        "d": s_mu + 1.0,
-        "g_s": s_mu - s_y + w,
+        "d": s_mu + alpha,
+        "g_s": s_mu - s_y + w * alpha,
         "b0": s_mu,
         "b1": s_mu_wd,
         "b2": s_mu_pr,
@@ -129,9 +129,9 @@ def _step_terms(a: np.ndarray, n_rows: float) -> dict[str, Column]:
     return terms
 
 
-def _solve_terms(state: DataFrame, a: np.ndarray, n_rows: float):
+def _solve_terms(state: DataFrame, a: np.ndarray, n_rows: float, alpha: float = 1.0):
     """One aggregate pass: loss, gradient and the Schur-reduced 3 x 3 system."""
-    t = _step_terms(a, n_rows)
+    t = _step_terms(a, n_rows, alpha)
     d, g = t["d"], t["g_s"]
     bvec = [t["b0"], t["b1"], t["b2"]]
     aggs = [
@@ -153,32 +153,37 @@ def _solve_terms(state: DataFrame, a: np.ndarray, n_rows: float):
     return state.agg(*aggs).first()
 
 
-def _reduced_system(row, a: np.ndarray):
+def _reduced_system(row, a: np.ndarray, alpha: float = 1.0):
     b, w_wd, w_pr = (float(x) for x in a)
     A = np.array(
         [
             [row["a00"], row["a01"], row["a02"]],
-            [row["a01"], row["a01"] + 1.0, row["a12"]],
-            [row["a02"], row["a12"], row["a02"] + 1.0],
+            [row["a01"], row["a01"] + alpha, row["a12"]],
+            [row["a02"], row["a12"], row["a02"] + alpha],
         ]
     )
-    ga = np.array([row["ga0"], row["ga1"] + w_wd, row["ga2"] + w_pr])
+    ga = np.array([row["ga0"], row["ga1"] + alpha * w_wd, row["ga2"] + alpha * w_pr])
     BB = np.array([[row[f"m{min(i, j)}{max(i, j)}"] for j in range(3)] for i in range(3)])
     r = np.array([row["r0"], row["r1"], row["r2"]])
-    loss = row["loss"] + (w_wd * w_wd + w_pr * w_pr) / 2.0
+    loss = row["loss"] + alpha * (w_wd * w_wd + w_pr * w_pr) / 2.0
     grad_max = max(float(np.max(np.abs(ga))), float(row["gmax"] or 0.0))
     return A - BB, ga - r, loss, grad_max, ga
 
 
-def fit_poisson(rows: DataFrame, tol: float = 1e-10, max_iter: int = 100) -> DataFrame:
+def fit_poisson(rows: DataFrame, alpha: float = 1.0, tol: float = 1e-10, max_iter: int = 100) -> DataFrame:
     """Fit the penalised Poisson model; returns (feature, coef) rows.
 
+    The penalty is ``alpha / 2 * ||w||^2`` (``alpha`` > 0; every dock keeps
+    its indicator, which only a penalised fit can identify).
+
     ``rows`` has ``ride_station_id``, 0/1 ``is_weekday`` and
     ``precipitation`` and the label ``n_rides``. Features are 'intercept',
     'is_weekday', 'precipitation' and 'station_<id>' ('station_null' for a
     NULL dock). Each Newton step is damped by halving until the objective
     does not increase; iteration stops when the largest step is below ``tol``.
     """
+    if alpha <= 0:
+        raise ValueError("alpha must be positive: with every dock indicator kept, alpha = 0 has no unique fit")
     spark = rows.sparkSession
     checkpoint_dir(spark)
     cells = dock_cells(rows)
@@ -188,11 +193,11 @@ def fit_poisson(rows: DataFrame, tol: float = 1e-10, max_iter: int = 100) -> Dat
         raise ValueError("no training rows")
     a = np.array([math.log(max(y_sum / n_rows, 1e-12)), 0.0, 0.0])
     state = cells.withColumn("w", F.lit(0.0)).withColumn("step", F.lit(0.0)).checkpoint(eager=True)
-    row = _solve_terms(state, a, n_rows)
+    row = _solve_terms(state, a, n_rows, alpha)
     for _ in range(max_iter):
-        M, rhs, loss, _, _ = _reduced_system(row, a)
+        M, rhs, loss, _, _ = _reduced_system(row, a, alpha)
         delta_a = np.linalg.solve(M, rhs)
-        t = _step_terms(a, n_rows)
+        t = _step_terms(a, n_rows, alpha)
         delta_s = (t["g_s"] - (t["b0"] * float(delta_a[0]) + t["b1"] * float(delta_a[1]) + t["b2"] * float(delta_a[2]))) / t["d"]
         step = 1.0
         while True:
@@ -202,8 +207,8 @@ def fit_poisson(rows: DataFrame, tol: float = 1e-10, max_iter: int = 100) -> Dat
                 (F.lit(step) * delta_s).alias("step"),
             ).checkpoint(eager=True)
             cand_a = a - step * delta_a
-            cand_row = _solve_terms(cand, cand_a, n_rows)
-            _, _, cand_loss, _, _ = _reduced_system(cand_row, cand_a)
+            cand_row = _solve_terms(cand, cand_a, n_rows, alpha)
+            _, _, cand_loss, _, _ = _reduced_system(cand_row, cand_a, alpha)
             if cand_loss <= loss + 1e-12 * max(1.0, abs(loss)) or step < 1e-8:
                 break
             step /= 2.0

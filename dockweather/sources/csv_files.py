@@ -114,9 +114,14 @@ def ingest_weather_daily_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# Rows per output file when saving ingested tables, so a task that decoded a
+# large archive still writes files of a manageable size.
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
 def write_typed_table(df: DataFrame, path: str) -> None:
     """Save ingested rows as a Parquet table."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(path)
 
 
 def read_station_list(spark: SparkSession, path: str) -> DataFrame:

@@ -122,3 +122,14 @@ def test_fit_on_real_dock_days_matches_numpy(spark, sf0001):
     got = {r.feature: r.coef for r in fit_weather_effects(sd).collect()}
     want = numpy_newton(rows)
     assert max(abs(got[k] - want[k]) for k in want) < 1e-6
+
+
+def test_penalty_strength_is_a_parameter(spark, planted_rows):
+    df = spark.createDataFrame(planted_rows, "ride_station_id long, is_weekday int, precipitation int, n_rides double")
+    got = {r.feature: r.coef for r in model.fit_poisson(df, alpha=0.25).collect()}
+    want = numpy_newton(planted_rows, alpha=0.25)
+    assert max(abs(got[k] - want[k]) for k in want) < 1e-8
+    b = {r.feature: r.coef for r in model.fit_poisson_mllib(df, alpha=0.25).collect()}
+    assert max(abs(got[k] - b[k]) for k in got) < 1e-6
+    with pytest.raises(ValueError):
+        model.fit_poisson(df, alpha=0.0)
