@@ -39,14 +39,18 @@ def _daily_keyed(daily: DataFrame) -> DataFrame:
 def cross_join_dates(bridge: DataFrame, dates: DataFrame, max_dates: int = MAX_SCAFFOLD_DATES) -> DataFrame:
     """Every bridge pair on every ride date, the NULL date included.
 
-    The date side is a calendar of distinct days; its size is checked against
-    ``max_dates`` before it is broadcast, so the replicated side is bounded.
+    The dates form a small calendar: its size is checked against
+    ``max_dates``, it is gathered into one array by a scalar subquery
+    (evaluated once per query), and each bridge row expands over that array.
+    So the scaffold is built by a local expansion of each bridge row, with
+    no join.
     """
     n_dates = dates.count()
     if n_dates > max_dates:
         raise ValueError(f"{n_dates} distinct ride dates exceed the scaffold bound of {max_dates}")
-    return bridge.select("ride_station_id", "weather_station_id").crossJoin(F.broadcast(dates.select("date"))).select(
-        "date", "ride_station_id", "weather_station_id"
+    calendar = dates.select(F.collect_list(F.struct("date")).alias("days")).scalar()
+    return bridge.select("ride_station_id", "weather_station_id", F.explode(calendar).alias("_day")).select(
+        F.col("_day.date").alias("date"), "ride_station_id", "weather_station_id"
     )
 
 
