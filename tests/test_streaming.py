@@ -98,3 +98,34 @@ def test_upsert_tracks_demand_after_each_merge(spark, staged, scratch, sf0001):
     land(files, landing, 1, len(files), replay_of=2)
     final = station_day_upsert(spark, landing, out, ckpt, regional, daily)
     assert_same_rows(final.collect(), weather_demand(trips, stations, obs).collect())
+
+
+def test_replayed_upsert_batch_gives_the_same_table(spark, staged, scratch, sf0001):
+    """A batch whose work finished but whose commit was lost is replayed."""
+    from dockweather.params import DemandParams
+    from dockweather.streaming.landed import VersionedTables
+    from dockweather.streaming.upsert import merge_station_day
+
+    trips, files = staged
+    stations, obs = tables.read_weather_stations(spark, sf0001), tables.read_weather_obs(spark, sf0001)
+    regional = filter_region(stations)
+    daily = regional_weather(stations, obs)
+    out = os.path.join(scratch, "state")
+    state = VersionedTables(spark, out)
+    first, second = spark.read.parquet(files[0]), spark.read.parquet(files[1])
+    merge_station_day(spark, first, 0, state, regional, daily, DemandParams())
+    merge_station_day(spark, second, 1, state, regional, daily, DemandParams())
+    merge_station_day(spark, second, 1, state, regional, daily, DemandParams())
+    got = state.read("station_day", state.current_version(), "date date")
+    assert_same_rows(got.collect(), weather_demand(first.unionByName(second), stations, obs).collect())
+
+
+def test_replayed_merge_batch_inserts_nothing(spark, staged, scratch):
+    from dockweather.streaming.merge import merge_trip_batch
+
+    trips, files = staged
+    target = os.path.join(scratch, "target")
+    batch = spark.read.parquet(files[0])
+    merge_trip_batch(spark, batch, target)
+    merge_trip_batch(spark, batch, target)
+    assert_same_rows(spark.read.parquet(target).collect(), dedupe_trips(batch).collect())
