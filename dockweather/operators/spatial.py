@@ -1,11 +1,17 @@
-"""Distributed radius join of docks to weather stations, and the neighbour cap.
-
-The radius join is a grid equi-join: both sides get integer cells of a side
-slightly wider than the radius, one side is replicated to its 3 x 3 block of
-cells, and the exact squared distance filters the candidates. Every pair
-within the radius shares a cell key exactly once, so the result equals a
-brute-force distance join without a nested loop, and the candidate count is
-a small constant multiple of the true pairs.
+"""Matching docks to weather stations in planar degrees, distributed.
+
+Three exact operators, all built from grid equi-joins (no nested loops):
+
+- ``radius_join``: every (dock, station) pair within the radius. Both sides
+  get integer cells slightly wider than the radius, the dock side is
+  replicated to its 3 x 3 block of cells, and the squared distance filters
+  the candidates; the candidate count is a small constant multiple of the
+  true pairs. ``cap_neighbours`` then keeps the nearest k per dock.
+- ``nearest_within_radius``: the k nearest stations within the radius
+  without listing all pairs, through a pyramid of grids (O(k) candidates per
+  dock however dense the stations are). This builds the demand job's bridge.
+- ``first_within_radius``: the k stations within the radius that come first
+  in catalogue order, by searching growing prefixes of stored position.
 """
 
 from __future__ import annotations
