@@ -170,7 +170,7 @@ def _reduced_system(row, a: np.ndarray, alpha: float = 1.0):
     return A - BB, ga - r, loss, grad_max, ga
 
 
-def fit_poisson(rows: DataFrame, alpha: float = 1.0, tol: float = 1e-10, max_iter: int = 100) -> DataFrame:
+def fit_poisson(rows: DataFrame, alpha: float = 1.0, tol: float = 1e-6, max_iter: int = 100) -> DataFrame:
     """Fit the penalised Poisson model; returns (feature, coef) rows.
 
     The penalty is ``alpha / 2 * ||w||^2`` (``alpha`` > 0; every dock keeps
@@ -180,7 +180,10 @@ def fit_poisson(rows: DataFrame, alpha: float = 1.0, tol: float = 1e-10, max_ite
     ``precipitation`` and the label ``n_rides``. Features are 'intercept',
     'is_weekday', 'precipitation' and 'station_<id>' ('station_null' for a
     NULL dock). Each Newton step is damped by halving until the objective
-    does not increase; iteration stops when the largest step is below ``tol``.
+    does not increase; iteration stops once both the largest applied step
+    and the largest gradient entry are below ``tol``. Newton steps shrink
+    quadratically near the optimum, so the weights are then within about
+    ``tol ** 2`` of it.
     """
     if alpha <= 0:
         raise ValueError("alpha must be positive: with every dock indicator kept, alpha = 0 has no unique fit")
@@ -214,7 +217,8 @@ def fit_poisson(rows: DataFrame, alpha: float = 1.0, tol: float = 1e-10, max_ite
             step /= 2.0
         state, a, row = cand, cand_a, cand_row
         largest = max(float(np.max(np.abs(step * delta_a))), float(row["smax"] or 0.0))
-        if largest < tol:
+        _, _, _, grad_max, _ = _reduced_system(row, a, alpha)
+        if largest < tol and grad_max < tol:
             break
     names = ["intercept", "is_weekday", "precipitation"]
     head = spark.createDataFrame([(n, float(v)) for n, v in zip(names, a)], "feature string, coef double")
