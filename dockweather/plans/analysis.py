@@ -8,18 +8,21 @@ from pyspark.sql import functions as F
 from dockweather.operators import model, studies
 from dockweather.sinks.csv import write_csv
 
-# Dock counts up to which MLlib's dense GLR solver is used; beyond it the
-# distributed block-Newton solver runs (MLlib refuses more than 4096 features).
-MLLIB_MAX_DOCKS = 4000
+# Dock count up to which the automatic choice uses MLlib's GLR, whose
+# normal equations are a dense (docks + 2)^2 matrix per task (8 MB at 1,000
+# docks; MLlib refuses more than 4,096 features). Beyond it the distributed
+# block-Newton solver runs, whose per-step cost grows with docks, not their
+# square.
+MLLIB_MAX_DOCKS = 1000
 
 
-def fit_weather_effects(station_day: DataFrame, engine: str = "newton") -> DataFrame:
+def fit_weather_effects(station_day: DataFrame, engine: str = "auto") -> DataFrame:
     """Fit the model on dock-days with a date; returns (feature, coef) rows.
 
-    ``engine`` is 'newton' (distributed, any number of docks; the default),
-    'mllib' (GeneralizedLinearRegression, dense normal equations, at most
-    ``MLLIB_MAX_DOCKS`` docks) or 'auto', which counts the docks first and
-    takes MLlib only below that bound.
+    ``engine`` is 'newton' (distributed, any number of docks), 'mllib'
+    (GeneralizedLinearRegression, dense normal equations) or 'auto' (the
+    default), which counts the docks first and takes MLlib only within
+    ``MLLIB_MAX_DOCKS``. Both solve the same objective to well within 1e-6.
     """
     rows = model.training_rows(station_day)
     if engine == "auto":
@@ -30,7 +33,7 @@ def fit_weather_effects(station_day: DataFrame, engine: str = "newton") -> DataF
     return model.fit_poisson(rows)
 
 
-def demand_analysis(spark: SparkSession, station_day: DataFrame, out: str, engine: str = "newton") -> DataFrame:
+def demand_analysis(spark: SparkSession, station_day: DataFrame, out: str, engine: str = "auto") -> DataFrame:
     """Daily series and rate ratios of the weekday and precipitation flags.
 
     Writes ``<out>/daily_series`` (Parquet) and ``<out>/coefficients`` (CSV

@@ -114,12 +114,13 @@ def test_rate_ratios_round_half_even(spark):
     assert got == {"precipitation": (-0.23, 0.8), "is_weekday": (0.12, 1.13)}
 
 
-def test_fit_on_real_dock_days_matches_numpy(spark, sf0001):
+@pytest.mark.parametrize("engine", ["auto", "newton", "mllib"])
+def test_fit_on_real_dock_days_matches_numpy(spark, sf0001, engine):
     from dockweather import jobs
 
     sd = jobs.weather_demand_table(spark, sf0001)
     rows = [(r.ride_station_id, r.is_weekday, r.precipitation, r.n_rides) for r in model.training_rows(sd).collect()]
-    got = {r.feature: r.coef for r in fit_weather_effects(sd).collect()}
+    got = {r.feature: r.coef for r in fit_weather_effects(sd, engine).collect()}
     want = numpy_newton(rows)
     assert max(abs(got[k] - want[k]) for k in want) < 1e-6
 
