@@ -35,3 +35,33 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` under the checkpoint folder."""
     return f"{checkpoint_dir(spark)}/dockweather/{name}-{uuid.uuid4().hex[:12]}"
+
+
+# Target bytes per shuffle partition and per file split on a large cluster.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def suggested_shuffle_partitions(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES, minimum: int = 200) -> int:
+    """Initial shuffle partition count for jobs reading ``input_bytes``.
+
+    The largest shuffles here (trip enrichment without a broadcast, and the
+    dedupe) move about as many bytes as the trip columns they read, so one
+    partition per ``target_bytes`` of input keeps each reducer's share in
+    memory; adaptive execution then coalesces the many small shuffles of the
+    dock-day and station tables.
+    """
+    return max(minimum, -(-int(input_bytes) // int(target_bytes)))
+
+
+def cluster_conf(input_bytes: int) -> dict[str, str]:
+    """Session settings for a run over ``input_bytes`` of input tables."""
+    conf = dict(RECOMMENDED_CONF)
+    conf.update(
+        {
+            "spark.sql.shuffle.partitions": str(suggested_shuffle_partitions(input_bytes)),
+            "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES),
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * TARGET_PARTITION_BYTES),
+        }
+    )
+    return conf

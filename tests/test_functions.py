@@ -84,3 +84,13 @@ def test_element_decoding(spark):
     assert [r.p for r in got] == [2.5, None, None, None, None, None]
     assert [r.t for r in got] == [None, None, -3.1, None, None, None]
     assert [r.w for r in got] == [None, None, None, "True", "True", None]
+
+
+def test_cluster_sizing():
+    from dockweather.session import cluster_conf, suggested_shuffle_partitions
+
+    assert suggested_shuffle_partitions(10) == 200
+    assert suggested_shuffle_partitions(100 * 1024**4) == 409600
+    conf = cluster_conf(100 * 1024**4)
+    assert conf["spark.sql.adaptive.enabled"] == "true"
+    assert conf["spark.sql.shuffle.partitions"] == "409600"
