@@ -37,7 +37,10 @@ def file_headers(spark: SparkSession, folder: str, glob: str, expected: list[str
     """Map each matching file to the column names of its header line."""
     names = F.array(*[F.lit(n) for n in expected])
     tokens = F.split(F.col("value"), ",")
-    is_header = F.forall(tokens, lambda t: t.rlike(_HEADER_TOKEN)) & F.exists(
+    # A header's first field is an identifier; this anchored test rejects
+    # data lines at their first characters, before the per-token checks.
+    starts_like_header = F.col("value").rlike(r'^"?[A-Za-z_][A-Za-z0-9_ ]*"?(,|$)')
+    is_header = starts_like_header & F.forall(tokens, lambda t: t.rlike(_HEADER_TOKEN)) & F.exists(
         tokens, lambda t: F.array_contains(names, F.regexp_replace(t, '"', ""))
     )
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path")
