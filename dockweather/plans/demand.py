@@ -14,6 +14,7 @@ from dockweather.session import checkpoint_dir
 from dockweather.operators.spatial import nearest_within_radius, radius_join
 from dockweather.operators.weather import filter_region
 from dockweather.params import DemandParams
+from dockweather.plans.concurrent import run_together
 from dockweather.plans.regional import regional_weather
 from dockweather.sinks.quality_json import write_quality_json
 
@@ -98,7 +99,8 @@ def run_weather_demand(
     Stages are written in dependency order and later stages read the
     written tables back, which cuts lineage (a lost executor recomputes from
     the last written table, not from the raw inputs) and shares each result
-    between its consumers:
+    between its consumers; independent writes of a stage run as concurrent
+    jobs:
 
     - ``<out>/bridge``: dock-to-station bridge with ranks;
     - ``<out>/station_day``: rides and averaged weather per dock-day;
@@ -110,18 +112,22 @@ def run_weather_demand(
     ``<out>/daily_weather``.
     """
     f = demand_frames(trips, stations, obs, params)
+    steps = [lambda: f.bridge.write.mode("overwrite").parquet(f"{out}/bridge")]
+    if daily is None:
+        steps.append(lambda: f.daily.write.mode("overwrite").parquet(f"{out}/daily_weather"))
+    run_together(*steps)
     if daily is None:
-        f.daily.write.mode("overwrite").parquet(f"{out}/daily_weather")
         daily = spark.read.parquet(f"{out}/daily_weather")
-    f.bridge.write.mode("overwrite").parquet(f"{out}/bridge")
     bridge = spark.read.parquet(f"{out}/bridge")
     station_day_from_counts(f.counts, bridge, daily).select(*STATION_DAY_COLUMNS).write.mode("overwrite").parquet(
         f"{out}/station_day"
     )
     sd = spark.read.parquet(f"{out}/station_day")
-    enrich_trips(trips, sd, LOOKUP_BROADCAST_ROWS).write.mode("overwrite").parquet(f"{out}/enriched_trips")
     report = full_report(trips, daily, f.docks, bridge, f.counts.select("date").distinct())
-    write_quality_json(report, f"{out}/quality_report.json")
+    run_together(
+        lambda: enrich_trips(trips, sd, LOOKUP_BROADCAST_ROWS).write.mode("overwrite").parquet(f"{out}/enriched_trips"),
+        lambda: write_quality_json(report, f"{out}/quality_report.json"),
+    )
     return DemandOutputs(
         bridge=bridge,
         station_day=sd,

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockweather.operators.weather import filter_region
 from dockweather.params import DemandParams
 from dockweather.plans.analysis import demand_analysis, read_coefficients
+from dockweather.plans.concurrent import run_together
 from dockweather.plans.exports import export_enriched_sample
 from dockweather.plans.regional import refresh_weather_years
 from dockweather.plans.reuse import materialize_or_reuse
@@ -42,26 +43,36 @@ def end_to_end(
     the same coefficient rows. ``fresh`` recomputes everything.
     """
     stations_out = f"{out}/weather/stations"
-    fp_stations = input_fingerprint(spark, [stations], asdict(params.region))
-    if fresh or read_manifest(spark, f"{stations_out}_manifest") != fp_stations:
-        write_manifest(spark, f"{stations_out}_manifest", PENDING)
-        filter_region(stations, params.region).write.mode("overwrite").parquet(stations_out)
-        write_manifest(spark, f"{stations_out}_manifest", fp_stations)
-    daily = refresh_weather_years(spark, stations, obs, f"{out}/weather", params.region, fresh)
+
+    def station_list() -> None:
+        fp_stations = input_fingerprint(spark, [stations], asdict(params.region))
+        if fresh or read_manifest(spark, f"{stations_out}_manifest") != fp_stations:
+            write_manifest(spark, f"{stations_out}_manifest", PENDING)
+            filter_region(stations, params.region).write.mode("overwrite").parquet(stations_out)
+            write_manifest(spark, f"{stations_out}_manifest", fp_stations)
+
+    _, daily = run_together(
+        station_list, lambda: refresh_weather_years(spark, stations, obs, f"{out}/weather", params.region, fresh)
+    )
 
     _, enriched, reused = materialize_or_reuse(spark, trips, stations, obs, f"{out}/engineered", params, fresh, daily)
 
     fp_all = input_fingerprint(
         spark, [trips, stations, obs], {**asdict(params), "fraction": sample_fraction, "seed": sample_seed}
     )
-    if fresh or not reused or read_manifest(spark, f"{out}/sample_manifest") != fp_all:
-        write_manifest(spark, f"{out}/sample_manifest", PENDING)
-        export_enriched_sample(spark, enriched, f"{out}/enriched_sample", sample_fraction, sample_seed)
-        write_manifest(spark, f"{out}/sample_manifest", fp_all)
-
-    if fresh or not reused or read_manifest(spark, f"{out}/analysis_manifest") != fp_all:
-        write_manifest(spark, f"{out}/analysis_manifest", PENDING)
-        station_day = spark.read.parquet(f"{out}/engineered/station_day")
-        demand_analysis(spark, station_day, f"{out}/analysis")
-        write_manifest(spark, f"{out}/analysis_manifest", fp_all)
+
+    def sample() -> None:
+        if fresh or not reused or read_manifest(spark, f"{out}/sample_manifest") != fp_all:
+            write_manifest(spark, f"{out}/sample_manifest", PENDING)
+            export_enriched_sample(spark, enriched, f"{out}/enriched_sample", sample_fraction, sample_seed)
+            write_manifest(spark, f"{out}/sample_manifest", fp_all)
+
+    def analyse() -> None:
+        if fresh or not reused or read_manifest(spark, f"{out}/analysis_manifest") != fp_all:
+            write_manifest(spark, f"{out}/analysis_manifest", PENDING)
+            station_day = spark.read.parquet(f"{out}/engineered/station_day")
+            demand_analysis(spark, station_day, f"{out}/analysis")
+            write_manifest(spark, f"{out}/analysis_manifest", fp_all)
+
+    run_together(sample, analyse)
     return read_coefficients(spark, f"{out}/analysis")

@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 
 from dockweather import schemas
 from dockweather.operators.rides import sample_trips
+from dockweather.plans.concurrent import run_together
 from dockweather.sinks.csv import read_csv_export, write_csv
 
 ENRICHED = T.StructType(
@@ -45,14 +46,17 @@ def export_csv_tables(
 ) -> DataFrame:
     """Write the five study tables as header-first CSV folders under ``out``.
 
-    Each export replaces any earlier one in full. Returns the station-day
-    export read back with its declared types.
+    Each export replaces any earlier one in full; the five writes run as
+    concurrent jobs. Returns the station-day export read back with its
+    declared types.
     """
-    write_csv(regional_stations, f"{out}/stations_roi")
-    write_csv(daily, f"{out}/weather_daily")
-    write_csv(bridge, f"{out}/bridge")
-    write_csv(station_day, f"{out}/station_day")
-    write_csv(coefficients, f"{out}/coefficients")
+    run_together(
+        lambda: write_csv(regional_stations, f"{out}/stations_roi"),
+        lambda: write_csv(daily, f"{out}/weather_daily"),
+        lambda: write_csv(bridge, f"{out}/bridge"),
+        lambda: write_csv(station_day, f"{out}/station_day"),
+        lambda: write_csv(coefficients, f"{out}/coefficients"),
+    )
     return read_csv_export(spark, f"{out}/station_day", schemas.STATION_DAY)
 
 

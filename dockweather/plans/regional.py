@@ -12,7 +12,7 @@ from dockweather.operators.weather import (
     semi_join_region_obs,
 )
 from dockweather.params import RegionParams
-from dockweather.sinks.manifest import PENDING, input_fingerprint, read_manifest, write_manifest
+from dockweather.sinks.manifest import PENDING, file_facts, fingerprint, read_manifest, write_manifest
 from dockweather.sources.tables import observation_years
 
 DAILY_COLUMNS = ["station_id", "obs_date", "prcp", "tmin", "tmax"]
@@ -72,8 +72,9 @@ def refresh_weather_years(
     base = {"centre": [region.centre_lat, region.centre_lon], "half_width": region.half_width}
     todo = []
     fingerprints = {}
+    facts = file_facts(spark, [stations, obs])
     for y in years:
-        fp = input_fingerprint(spark, [stations, obs], {**base, "year": y})
+        fp = fingerprint(facts, {**base, "year": y})
         fingerprints[y] = fp
         if fresh or read_manifest(spark, f"{out}/manifests/{y}") != fp:
             todo.append(y)

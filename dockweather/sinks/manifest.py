@@ -33,22 +33,31 @@ def read_manifest(spark: SparkSession, path: str) -> str | None:
     return None if row is None else row["value"]
 
 
-def input_fingerprint(spark: SparkSession, frames: list[DataFrame], params: dict) -> str:
-    """Hash of the parameters and of every input file's path, size and time.
+def file_facts(spark: SparkSession, frames: list[DataFrame]) -> list[tuple]:
+    """Path, size and modification time of every input file of ``frames``.
 
-    File facts come from a ``binaryFile`` listing that never reads content,
+    The facts come from a ``binaryFile`` listing that never reads content,
     so the check costs one listing, not a scan.
     """
     files = sorted({p for df in frames for p in df.inputFiles()})
-    facts = []
-    if files:
-        listing = (
-            spark.read.format("binaryFile")
-            .load(files)
-            .select("path", "length", F.col("modificationTime").cast("string").alias("mtime"))
-            .orderBy("path")
-            .collect()
-        )
-        facts = [(r["path"], r["length"], r["mtime"]) for r in listing]
+    if not files:
+        return []
+    listing = (
+        spark.read.format("binaryFile")
+        .load(files)
+        .select("path", "length", F.col("modificationTime").cast("string").alias("mtime"))
+        .orderBy("path")
+        .collect()
+    )
+    return [(r["path"], r["length"], r["mtime"]) for r in listing]
+
+
+def fingerprint(facts: list[tuple], params: dict) -> str:
+    """Hash of input file facts and parameters."""
     text = json.dumps({"params": params, "files": facts}, sort_keys=True, default=str)
     return hashlib.sha256(text.encode()).hexdigest()
+
+
+def input_fingerprint(spark: SparkSession, frames: list[DataFrame], params: dict) -> str:
+    """Hash of the parameters and of every input file's path, size and time."""
+    return fingerprint(file_facts(spark, frames), params)
