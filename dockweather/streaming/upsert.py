@@ -7,7 +7,7 @@ State kept between files (each a versioned table, see ``VersionedTables``):
 - ``positions``: each dock's position key (earliest valid line), merged by
   taking the smaller key, so a late trip with an earlier start moves a dock;
 - ``bridge``: each dock's nearest stations, recomputed only for docks whose
-  position changed;
+  position changed (``moved``), and carried over when none did;
 - ``station_day``: the published table. Only dock-days the new file touches
   and every day of a moved dock are recomputed; all other rows are carried
   over unchanged.
@@ -25,6 +25,7 @@ from dockweather.operators.enrich import neighbour_weather
 from dockweather.operators.rides import dock_positions, station_day_counts
 from dockweather.operators.spatial import nearest_within_radius
 from dockweather.params import DemandParams
+from dockweather.plans.concurrent import run_together
 from dockweather.streaming.landed import VersionedTables, trip_stream
 
 _KEY = ["date", "ride_station_id"]
@@ -62,28 +63,37 @@ def merge_station_day(
     ledger = old["ledger"].unionByName(rows.select("source_file").distinct()).distinct()
 
     delta = station_day_counts(rows, params.count_col).select(*_KEY, "n_rides")
-    counts = tables.write(
-        "counts",
-        old["counts"].unionByName(delta).groupBy(*_KEY).agg(F.sum("n_rides").cast("bigint").alias("n_rides")),
-        batch_id,
-    )
-    positions = tables.write(
-        "positions",
-        old["positions"].unionByName(dock_positions(rows)).groupBy("ride_station_id").agg(F.min("k").alias("k")),
-        batch_id,
-    )
-    moved = positions.join(old["positions"], _same_key(positions, old["positions"], ["ride_station_id", "k"]), "left_anti")
-    docks = moved.select(
-        "ride_station_id", F.col("k.a").alias("start_latitude"), F.col("k.o").alias("start_longitude")
-    )
-    fresh_bridge = nearest_within_radius(docks, regional_stations, params.radius, params.cap).select(
-        "ride_station_id", "weather_station_id", "rank"
-    )
-    bridge = tables.write(
-        "bridge",
-        old["bridge"].join(moved.select("ride_station_id"), "ride_station_id", "left_anti").unionByName(fresh_bridge),
-        batch_id,
+    counts, positions, _ = run_together(
+        lambda: tables.write(
+            "counts",
+            old["counts"].unionByName(delta).groupBy(*_KEY).agg(F.sum("n_rides").cast("bigint").alias("n_rides")),
+            batch_id,
+        ),
+        lambda: tables.write(
+            "positions",
+            old["positions"].unionByName(dock_positions(rows)).groupBy("ride_station_id").agg(F.min("k").alias("k")),
+            batch_id,
+        ),
+        lambda: tables.write("ledger", ledger, batch_id),
     )
+    # Neighbours depend on coordinates only: an earlier line at the same
+    # position changes the key's time but moves nothing.
+    now = positions.select("ride_station_id", F.col("k.a").alias("a"), F.col("k.o").alias("o"))
+    before = old["positions"].select("ride_station_id", F.col("k.a").alias("a"), F.col("k.o").alias("o"))
+    moved = now.join(before, _same_key(now, before, ["ride_station_id", "a", "o"]), "left_anti")
+    moved = tables.write("moved", moved, batch_id)
+    if moved.isEmpty():
+        bridge = tables.write("bridge", old["bridge"], batch_id)
+    else:
+        docks = moved.select("ride_station_id", F.col("a").alias("start_latitude"), F.col("o").alias("start_longitude"))
+        fresh_bridge = nearest_within_radius(docks, regional_stations, params.radius, params.cap).select(
+            "ride_station_id", "weather_station_id", "rank"
+        )
+        bridge = tables.write(
+            "bridge",
+            old["bridge"].join(moved.select("ride_station_id"), "ride_station_id", "left_anti").unionByName(fresh_bridge),
+            batch_id,
+        )
     touched = delta.select(*_KEY).unionByName(
         counts.join(moved.select("ride_station_id"), "ride_station_id", "left_semi").select(*_KEY)
     ).distinct()
@@ -96,7 +106,6 @@ def merge_station_day(
     )
     kept = old["station_day"].join(touched, _same_key(old["station_day"], touched, _KEY), "left_anti")
     tables.write("station_day", kept.unionByName(redone.select(*old["station_day"].columns)), batch_id)
-    tables.write("ledger", ledger, batch_id)
     tables.commit(batch_id, base)
     batch.unpersist()
 
