@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import json
+import uuid
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,28 +66,28 @@ def refresh_weather_years(
 
     ``<out>/daily`` is partitioned by ``year``; ``<out>/manifests/<year>``
     records the fingerprint of the parameters and inputs each saved year was
-    made with. A year is rebuilt when it has no matching manifest, or for
-    every listed year when ``fresh``; only those year partitions are
-    replaced (dynamic partition overwrite), other years stay untouched. The
-    manifest is reset before and written after each rebuild, so a stopped
-    run never leaves a partial year counted as saved, and a repeated run
-    writes nothing. Returns the saved rows of the listed years.
+    made with, and the generation tag its rows carry. A year is rebuilt when
+    it has no matching manifest, or for every listed year when ``fresh``;
+    only those year partitions are replaced (dynamic partition overwrite),
+    other years stay untouched. The manifest is reset before and written
+    after each rebuild, so a stopped run never leaves a partial year counted
+    as saved, and a repeated run writes nothing. Reads keep only rows whose
+    generation matches their year's manifest, so a rebuilt year that came
+    out empty shows no stale rows. Returns the saved rows of the listed years.
     """
     years = sorted(set(int(y) for y in region.years))
     base = {"centre": [region.centre_lat, region.centre_lon], "half_width": region.half_width}
-    todo = []
-    fingerprints = {}
     facts = file_facts(spark, [stations, obs])
-    for y in years:
-        fp = fingerprint(facts, {**base, "year": y})
-        fingerprints[y] = fp
-        if fresh or read_manifest(spark, f"{out}/manifests/{y}") != fp:
-            todo.append(y)
+    saved = {y: _read_year_manifest(spark, f"{out}/manifests/{y}") for y in years}
+    todo = [y for y in years if fresh or saved[y]["fingerprint"] != fingerprint(facts, {**base, "year": y})]
     if todo:
+        generation = uuid.uuid4().hex
         for y in todo:
             write_manifest(spark, f"{out}/manifests/{y}", PENDING)
         part = RegionParams(region.centre_lat, region.centre_lon, region.half_width, tuple(todo))
-        daily = regional_weather(stations, obs, part).withColumn("year", F.year("obs_date"))
+        daily = regional_weather(stations, obs, part).withColumns(
+            {"year": F.year("obs_date"), "generation": F.lit(generation)}
+        )
         (
             daily.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -90,6 +95,26 @@ def refresh_weather_years(
             .parquet(f"{out}/daily")
         )
         for y in todo:
-            write_manifest(spark, f"{out}/manifests/{y}", fingerprints[y])
-    saved = spark.read.parquet(f"{out}/daily")
-    return saved.where(F.col("year").isin(years)).select(*DAILY_COLUMNS)
+            entry = {"fingerprint": fingerprint(facts, {**base, "year": y}), "generation": generation}
+            write_manifest(spark, f"{out}/manifests/{y}", json.dumps(entry))
+            saved[y] = entry
+    current = reduce(
+        lambda a, b: a | b,
+        [(F.col("year") == y) & (F.col("generation") == saved[y]["generation"]) for y in years],
+        F.lit(False),
+    )
+    try:
+        rows = spark.read.parquet(f"{out}/daily")
+    except AnalysisException:
+        return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in _DAILY_TYPES))
+    return rows.where(F.col("year").isin(years) & current).select(*DAILY_COLUMNS)
+
+
+_DAILY_TYPES = [("station_id", "string"), ("obs_date", "date"), ("prcp", "double"), ("tmin", "double"), ("tmax", "double")]
+
+
+def _read_year_manifest(spark: SparkSession, path: str) -> dict:
+    text = read_manifest(spark, path)
+    if not text or text == PENDING:
+        return {"fingerprint": None, "generation": None}
+    return json.loads(text)

@@ -169,3 +169,13 @@ def test_demand_analysis_writes_coefficients(spark, sf0001, scratch):
     assert sorted(r.feature for r in got) == ["is_weekday", "precipitation"]
     with open([os.path.join(f"{scratch}/coefficients", p) for p in os.listdir(f"{scratch}/coefficients") if p.endswith(".csv")][0]) as fh:
         assert fh.readline().strip() == "feature,coef,exp"
+
+
+def test_refresh_drops_rows_of_a_year_rebuilt_empty(spark, sf0001, scratch):
+    from pyspark.sql import functions as F
+
+    _, stations, obs = _inputs(spark, sf0001)
+    regional.refresh_weather_years(spark, stations, obs, scratch).collect()
+    only_2013 = obs.where(F.year("obs_date") == 2013)
+    got = regional.refresh_weather_years(spark, stations, only_2013, scratch, fresh=True).collect()
+    assert got and all(r.obs_date.year == 2013 for r in got)
