@@ -9,6 +9,7 @@ from dockweather.functions.flags import (
     is_precipitation,
     is_weather_type,
     is_weekday,
+    mean_of_tenths,
 )
 from dockweather.functions.times import (
     epoch_seconds,
@@ -25,6 +26,7 @@ __all__ = [
     "is_precipitation",
     "is_weather_type",
     "is_weekday",
+    "mean_of_tenths",
     "parse_date_text",
     "ride_date",
     "text_day_above_31",

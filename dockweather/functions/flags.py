@@ -40,3 +40,18 @@ def decode_element(element: str | Column, value: str | Column, code: str) -> Col
     e = F.col(element) if isinstance(element, str) else element
     v = F.col(value) if isinstance(value, str) else value
     return F.when(e == F.lit(code), v.cast("double") / F.lit(10.0))
+
+
+def mean_of_tenths(c: str | Column) -> Column:
+    """Mean of readings that are whole tenths (mm or degrees C), computed exactly.
+
+    Observation values are integers of tenths, so each reading times ten is
+    an integer. Summing those integers is exact and independent of the
+    order Spark adds partial sums in, and one final division gives the
+    correctly rounded mean: a mean of 0.3, -0.1 and -0.2 is exactly 0.0,
+    and a mean that lands on a band edge lands on it every run. NULLs are
+    skipped; no readings give NULL.
+    """
+    x = F.col(c) if isinstance(c, str) else c
+    tenths = F.sum(F.round(x * F.lit(10.0)).cast("bigint"))
+    return F.try_divide(tenths.cast("double"), F.count(x).cast("double") * F.lit(10.0))

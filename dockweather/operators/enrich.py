@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockweather.functions import mean_of_tenths
 from dockweather.operators.rides import station_day_counts, with_ride_times
 
 # Largest dock-day lookup broadcast to every task when enriching trips
@@ -64,9 +65,10 @@ def attach_daily_weather(scaffold: DataFrame, daily: DataFrame) -> DataFrame:
 def average_neighbour_weather(attached: DataFrame) -> DataFrame:
     """Unweighted mean of each measure over a dock's neighbours per day.
 
-    Each measure skips its own NULLs; all NULL gives NULL.
+    Each measure skips its own NULLs; all NULL gives NULL. Means are exact
+    (see ``mean_of_tenths``).
     """
-    return attached.groupBy("date", "ride_station_id").agg(*[F.avg(m).alias(m) for m in _MEASURES])
+    return attached.groupBy("date", "ride_station_id").agg(*[mean_of_tenths(m).alias(m) for m in _MEASURES])
 
 
 def neighbour_weather(keys: DataFrame, bridge: DataFrame, daily: DataFrame) -> DataFrame:
@@ -80,7 +82,7 @@ def neighbour_weather(keys: DataFrame, bridge: DataFrame, daily: DataFrame) -> D
         .join(bridge.select("ride_station_id", "weather_station_id"), "ride_station_id", "left")
         .join(_daily_keyed(daily), ["weather_station_id", "date"], "left")
         .groupBy("date", "ride_station_id")
-        .agg(*[F.avg(m).alias(m) for m in _MEASURES])
+        .agg(*[mean_of_tenths(m).alias(m) for m in _MEASURES])
     )
 
 
@@ -100,7 +102,7 @@ def station_day_from_counts(counts: DataFrame, bridge: DataFrame, daily: DataFra
         counts.join(bridge.select("ride_station_id", "weather_station_id"), "ride_station_id", "left")
         .join(_daily_keyed(daily), ["weather_station_id", "date"], "left")
         .groupBy("date", "ride_station_id")
-        .agg(F.max("n_rides").alias("n_rides"), *[F.avg(m).alias(m) for m in _MEASURES])
+        .agg(F.max("n_rides").alias("n_rides"), *[mean_of_tenths(m).alias(m) for m in _MEASURES])
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from dockweather.functions import (
     epoch_seconds,
+    mean_of_tenths,
     text_day_above_31,
     text_month_above_12,
     unparseable_timestamp,
@@ -135,7 +136,7 @@ def averaged_weather_quality(bridge: DataFrame, dates: DataFrame, daily: DataFra
         )
         .join(dates.where(F.col("date").isNotNull()), "date", "left_semi")
         .groupBy("date", "ride_station_id")
-        .agg(F.avg("prcp").alias("prcp"), F.avg("tmin").alias("tmin"), F.avg("tmax").alias("tmax"))
+        .agg(*[mean_of_tenths(m).alias(m) for m in ("prcp", "tmin", "tmax")])
     )
     kind = F.col("kind")
     parts = (

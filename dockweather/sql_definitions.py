@@ -6,7 +6,8 @@ returns; the test suite runs them in DuckDB and compares row multisets. The
 distance join is written as brute force on purpose, as a check of the grid
 join. Parameters are the study defaults: centre (40.730610, -73.935242),
 half-width 3 degrees, years 2013 and 2014, radius 0.2 degrees (squared
-0.04), 20 neighbours.
+0.04), 20 neighbours. Neighbour means sum readings as integers of tenths,
+which makes them exact.
 """
 
 # Trip lines with the strictly parsed start and stop times.
@@ -71,7 +72,10 @@ demand AS (
          CAST(count(gender) AS BIGINT) AS n_rides
   FROM lines GROUP BY 1, 2),
 lookup AS (
-  SELECT d.date, d.ride_station_id, avg(w.prcp) AS prcp, avg(w.tmin) AS tmin, avg(w.tmax) AS tmax
+  SELECT d.date, d.ride_station_id,
+         sum(CAST(round(w.prcp * 10) AS BIGINT)) / (10e0 * count(w.prcp)) AS prcp,
+         sum(CAST(round(w.tmin * 10) AS BIGINT)) / (10e0 * count(w.tmin)) AS tmin,
+         sum(CAST(round(w.tmax * 10) AS BIGINT)) / (10e0 * count(w.tmax)) AS tmax
   FROM demand d JOIN bridge b ON d.ride_station_id = b.ride_station_id
   JOIN wx w ON w.station_id = b.weather_station_id AND w.obs_date = d.date
   GROUP BY d.date, d.ride_station_id),
@@ -86,7 +90,10 @@ attached AS (
   SELECT s.date, s.ride_station_id, s.weather_station_id, w.prcp, w.tmin, w.tmax
   FROM scaffold s LEFT JOIN wx w ON w.station_id = s.weather_station_id AND w.obs_date = s.date),
 averaged AS (
-  SELECT date, ride_station_id, avg(prcp) AS prcp, avg(tmin) AS tmin, avg(tmax) AS tmax
+  SELECT date, ride_station_id,
+         sum(CAST(round(prcp * 10) AS BIGINT)) / (10e0 * count(prcp)) AS prcp,
+         sum(CAST(round(tmin * 10) AS BIGINT)) / (10e0 * count(tmin)) AS tmin,
+         sum(CAST(round(tmax * 10) AS BIGINT)) / (10e0 * count(tmax)) AS tmax
   FROM attached GROUP BY date, ride_station_id)"""
 
 

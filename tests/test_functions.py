@@ -94,3 +94,15 @@ def test_cluster_sizing():
     conf = cluster_conf(100 * 1024**4)
     assert conf["spark.sql.adaptive.enabled"] == "true"
     assert conf["spark.sql.shuffle.partitions"] == "409600"
+
+
+def test_mean_of_tenths_is_exact_in_any_order(spark):
+    from dockweather.functions import mean_of_tenths
+
+    values = [0.3, -0.1, -0.2, None]
+    for parts in (1, 3, 4):
+        df = spark.createDataFrame([(v,) for v in values], "p double").repartition(parts)
+        assert df.agg(mean_of_tenths("p")).first()[0] == 0.0
+    df = spark.createDataFrame([(9.5,), (10.5,)], "t double")
+    assert df.agg(mean_of_tenths("t")).first()[0] == 10.0
+    assert spark.createDataFrame([(None,)], "p double").agg(mean_of_tenths("p")).first()[0] is None

@@ -66,3 +66,21 @@ def test_station_list_csv(spark, scratch):
     rows = sorted(map(tuple, read_station_list(spark, f"{scratch}/stations_roi.csv").collect()))
     assert rows[0][:4] == ("W1", 40.5, -74.25, -999.9)
     assert rows[1][1] is None and rows[1][5] == "PLACE TWO"
+
+
+def test_band_studies_do_not_depend_on_partitioning(spark, sf001):
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("1", "7", "29"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append(
+                (
+                    sorted(map(tuple, jobs.demand_by_temperature_bin(spark, sf001).collect()), key=str),
+                    sorted(map(tuple, jobs.demand_by_precipitation_band(spark, sf001).collect()), key=str),
+                    sorted(map(tuple, jobs.flag_precipitation(spark, sf001).collect()), key=str),
+                )
+            )
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert results[0] == results[1] == results[2]
