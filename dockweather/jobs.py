@@ -344,6 +344,11 @@ def neighbour_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return studies.neighbour_coverage(weather_demand(trips, stations, obs, DEFAULT), f.bridge, f.daily)
 
 
+def dock_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Docks delivered at more than one position, with each position's dates."""
+    return studies.dock_moves(tables.read_trips(spark, folder))
+
+
 def trip_duration_vs_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Daily line counts, mean trip duration and trip-weighted weather."""
     return studies.trip_duration_vs_weather(enrich_trips(spark, folder))

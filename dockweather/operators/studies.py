@@ -105,3 +105,34 @@ def neighbour_coverage(station_day: DataFrame, bridge: DataFrame, daily: DataFra
         share("tmin").alias("average_tmin_share"),
         share("tmax").alias("average_tmax_share"),
     )
+
+
+def dock_moves(trips: DataFrame) -> DataFrame:
+    """Docks delivered at more than one position, one row per position.
+
+    Over lines with a valid start time and both coordinates: per (dock,
+    latitude, longitude) the first and last ride date at that position and
+    the number of lines, kept only for docks with two or more distinct
+    positions. A moved dock matches neighbours from the position of its
+    earliest line, so this lists what that choice leaves aside.
+    """
+    from dockweather.functions import epoch_seconds, ride_date
+    from pyspark.sql import Window
+
+    lat, lon = F.col("start_station_latitude"), F.col("start_station_longitude")
+    usable = epoch_seconds("starttime").isNotNull() & lat.isNotNull() & lon.isNotNull()
+    per_position = (
+        trips.where(usable & F.col("start_station_id").isNotNull())
+        .groupBy(
+            F.col("start_station_id").alias("ride_station_id"),
+            lat.alias("start_latitude"),
+            lon.alias("start_longitude"),
+        )
+        .agg(
+            F.min(ride_date("starttime")).alias("first_date"),
+            F.max(ride_date("starttime")).alias("last_date"),
+            F.count(F.lit(1)).alias("n_lines"),
+        )
+    )
+    positions = F.count(F.lit(1)).over(Window.partitionBy("ride_station_id"))
+    return per_position.withColumn("_n", positions).where(F.col("_n") > 1).drop("_n")

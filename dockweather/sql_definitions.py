@@ -349,3 +349,16 @@ near AS (
 SELECT ride_station_id, weather_station_id, CAST(rk AS INTEGER) AS rank FROM (
   SELECT *, row_number() OVER (PARTITION BY ride_station_id ORDER BY pos) AS rk FROM near)
 WHERE rk <= 20"""
+
+DOCK_MOVES = _with(_LINES) + """,
+per_position AS (
+  SELECT start_station_id AS ride_station_id, start_station_latitude AS start_latitude,
+         start_station_longitude AS start_longitude,
+         min(CAST(start_ts AS DATE)) AS first_date, max(CAST(start_ts AS DATE)) AS last_date,
+         CAST(count(*) AS BIGINT) AS n_lines
+  FROM lines
+  WHERE start_ts IS NOT NULL AND start_station_id IS NOT NULL
+    AND start_station_latitude IS NOT NULL AND start_station_longitude IS NOT NULL
+  GROUP BY 1, 2, 3)
+SELECT * FROM per_position
+WHERE ride_station_id IN (SELECT ride_station_id FROM per_position GROUP BY 1 HAVING count(*) > 1)"""

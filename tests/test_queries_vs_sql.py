@@ -55,6 +55,7 @@ CASES = {
     "trip_duration_vs_weather": (jobs.trip_duration_vs_weather, q.TRIP_DURATION_VS_WEATHER),
     "demand_by_precipitation_band": (jobs.demand_by_precipitation_band, q.DEMAND_BY_PRECIPITATION_BAND),
     "neighbour_coverage": (jobs.neighbour_coverage, q.NEIGHBOUR_COVERAGE),
+    "dock_moves": (jobs.dock_moves, q.DOCK_MOVES),
 }
 
 
