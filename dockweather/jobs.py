@@ -15,7 +15,7 @@ from dockweather.operators import enrich, model, quality, rides, spatial, studie
 from dockweather.params import DemandParams, RegionParams
 from dockweather.plans import analysis, exports, reuse
 from dockweather.plans import regional as regional_plans
-from dockweather.plans.demand import demand_frames, run_weather_demand, weather_demand
+from dockweather.plans.demand import demand_frames, run_weather_demand, weather_demand, weather_demand_from
 from dockweather.plans.end_to_end import end_to_end
 from dockweather.plans.regional import regional_weather, save_regional_weather
 from dockweather.session import work_dir
@@ -339,9 +339,8 @@ def demand_by_precipitation_band(spark: SparkSession, folder: str) -> DataFrame:
 
 def neighbour_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per dock, how often its nearest station and the neighbour average report each measure."""
-    trips, stations, obs = _inputs(spark, folder)
-    f = demand_frames(trips, stations, obs, DEFAULT)
-    return studies.neighbour_coverage(weather_demand(trips, stations, obs, DEFAULT), f.bridge, f.daily)
+    f = demand_frames(*_inputs(spark, folder), DEFAULT)
+    return studies.neighbour_coverage(weather_demand_from(f), f.bridge, f.daily)
 
 
 def dock_moves(spark: SparkSession, folder: str) -> DataFrame:
@@ -392,9 +391,8 @@ def write_quality_json(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_csv_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Export stations, daily weather, bridge, station-day and coefficients as CSV."""
-    trips, stations, obs = _inputs(spark, folder)
-    f = demand_frames(trips, stations, obs, DEFAULT)
-    sd = weather_demand(trips, stations, obs, DEFAULT)
+    f = demand_frames(*_inputs(spark, folder), DEFAULT)
+    sd = weather_demand_from(f).checkpoint(eager=True)
     coefficients = model.rate_ratio_report(analysis.fit_weather_effects(sd))
     return exports.export_csv_tables(
         spark, work_dir(spark, "exports"), f.regional_stations, f.daily, f.bridge, sd, coefficients

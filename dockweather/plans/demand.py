@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,18 +22,6 @@ from dockweather.sinks.quality_json import write_quality_json
 STATION_DAY_COLUMNS = ["date", "ride_station_id", "n_rides", "prcp", "tmin", "tmax"]
 
 
-@dataclass
-class DemandFrames:
-    """Lazy intermediate tables of one demand run."""
-
-    regional_stations: DataFrame
-    daily: DataFrame
-    docks: DataFrame
-    pairs: DataFrame
-    bridge: DataFrame
-    counts: DataFrame
-
-
 @dataclass
 class DemandOutputs:
     """Written results of one demand run, read back from storage."""
@@ -43,31 +32,52 @@ class DemandOutputs:
     quality_report: DataFrame
 
 
+class DemandFrames:
+    """Intermediate tables of one demand run.
+
+    The trip summary (dock-day counts and dock positions) is checkpointed on
+    construction: the trips are read once. ``daily`` and ``bridge`` are
+    checkpointed on first use, so every later consumer reads the stored
+    table instead of scanning observations or re-running the neighbour
+    search; ``daily_plan`` and ``bridge_plan`` are the same tables as
+    unmaterialised plans, for callers that write them anyway. ``pairs``
+    (all pairs within the radius) is only computed when asked for.
+    """
+
+    def __init__(self, trips: DataFrame, stations: DataFrame, obs: DataFrame, params: DemandParams = DemandParams()):
+        checkpoint_dir(trips.sparkSession)
+        self.regional_stations = filter_region(stations, params.region)
+        self.daily_plan = regional_weather(stations, obs, params.region)
+        summary = trip_summary(trips, params.count_col).checkpoint(eager=True)
+        self.counts, positions = split_trip_summary(summary)
+        self.docks = positions.select(
+            "ride_station_id", F.col("k.a").alias("start_latitude"), F.col("k.o").alias("start_longitude")
+        )
+        self.pairs = radius_join(self.docks, self.regional_stations, params.radius)
+        self.bridge_plan = nearest_within_radius(self.docks, self.regional_stations, params.radius, params.cap).select(
+            "ride_station_id", "weather_station_id", "rank"
+        )
+
+    @cached_property
+    def daily(self) -> DataFrame:
+        return self.daily_plan.checkpoint(eager=True)
+
+    @cached_property
+    def bridge(self) -> DataFrame:
+        return self.bridge_plan.checkpoint(eager=True)
+
+
 def demand_frames(trips: DataFrame, stations: DataFrame, obs: DataFrame, params: DemandParams = DemandParams()) -> DemandFrames:
     """Build the regional weather, dock positions and dock-station bridge.
 
-    The trip lines are read once: one grouping-sets aggregate yields the
-    dock-day counts and the dock positions, and that small summary is
-    checkpointed (to ``spark.checkpoint.dir``) so every later use reads it
-    instead of the trips. This runs one Spark job when called.
-
     The bridge comes from ``nearest_within_radius``, which never lists every
-    station within the radius; ``pairs`` (all pairs within the radius) stays
-    lazy and is only computed when asked for.
+    station within the radius. The trip lines are read once: one
+    grouping-sets aggregate yields the dock-day counts and the dock
+    positions, and that small summary is checkpointed (to
+    ``spark.checkpoint.dir``) so every later use reads it instead of the
+    trips. This runs one Spark job when called; see ``DemandFrames``.
     """
-    regional = filter_region(stations, params.region)
-    daily = regional_weather(stations, obs, params.region)
-    checkpoint_dir(trips.sparkSession)
-    summary = trip_summary(trips, params.count_col).checkpoint(eager=True)
-    counts, positions = split_trip_summary(summary)
-    docks = positions.select(
-        "ride_station_id", F.col("k.a").alias("start_latitude"), F.col("k.o").alias("start_longitude")
-    )
-    pairs = radius_join(docks, regional, params.radius)
-    bridge = nearest_within_radius(docks, regional, params.radius, params.cap).select(
-        "ride_station_id", "weather_station_id", "rank"
-    )
-    return DemandFrames(regional, daily, docks, pairs, bridge, counts)
+    return DemandFrames(trips, stations, obs, params)
 
 
 def weather_demand(trips: DataFrame, stations: DataFrame, obs: DataFrame, params: DemandParams = DemandParams()) -> DataFrame:
@@ -79,10 +89,16 @@ def weather_demand(trips: DataFrame, stations: DataFrame, obs: DataFrame, params
     daily readings of the dock's ``cap`` nearest regional stations within
     ``radius``, each skipping NULLs.
     """
-    f = demand_frames(trips, stations, obs, params)
-    return station_day_from_counts(f.counts, f.bridge, f.daily).select(
-        "date", "ride_station_id", "n_rides", "prcp", "tmin", "tmax"
-    )
+    return weather_demand_from(demand_frames(trips, stations, obs, params))
+
+
+def weather_demand_from(f: DemandFrames) -> DataFrame:
+    """The dock-day demand table of already built ``DemandFrames``.
+
+    Uses the bridge and daily weather as plans: each appears once here, so
+    materialising them would only add a job.
+    """
+    return station_day_from_counts(f.counts, f.bridge_plan, f.daily_plan).select(*STATION_DAY_COLUMNS)
 
 
 def run_weather_demand(
@@ -112,9 +128,9 @@ def run_weather_demand(
     ``<out>/daily_weather``.
     """
     f = demand_frames(trips, stations, obs, params)
-    steps = [lambda: f.bridge.write.mode("overwrite").parquet(f"{out}/bridge")]
+    steps = [lambda: f.bridge_plan.write.mode("overwrite").parquet(f"{out}/bridge")]
     if daily is None:
-        steps.append(lambda: f.daily.write.mode("overwrite").parquet(f"{out}/daily_weather"))
+        steps.append(lambda: f.daily_plan.write.mode("overwrite").parquet(f"{out}/daily_weather"))
     run_together(*steps)
     if daily is None:
         daily = spark.read.parquet(f"{out}/daily_weather")
