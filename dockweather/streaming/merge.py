@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockweather import schemas
 from dockweather.sources.tables import conform
@@ -21,13 +22,19 @@ def merge_trip_batch(spark: SparkSession, batch: DataFrame, target: str) -> None
     """Append the batch's trip lines whose trip_id the target lacks.
 
     Lines sharing a trip_id are copies, so one per id is kept. The anti
-    join against the target reads only its ``trip_id`` column, and makes
-    the append idempotent: replaying a batch or a file inserts nothing.
+    join against the target reads only its ``trip_id`` column, and only ids
+    within the batch's own id range (a filter pushed to the Parquet scan, so
+    row groups outside it are skipped); it makes the append idempotent:
+    replaying a batch or a file inserts nothing.
     """
-    new = conform(batch, schemas.TRIPS).dropDuplicates(["trip_id"])
-    new.join(_existing_ids(spark, target), "trip_id", "left_anti").select(*schemas.TRIP_COLUMNS).write.mode(
-        "append"
-    ).parquet(target)
+    new = conform(batch, schemas.TRIPS).dropDuplicates(["trip_id"]).persist()
+    lo, hi = new.agg(F.min("trip_id"), F.max("trip_id")).first()
+    if lo is None:
+        new.unpersist()
+        return
+    existing = _existing_ids(spark, target).where(F.col("trip_id").between(lo, hi))
+    new.join(existing, "trip_id", "left_anti").select(*schemas.TRIP_COLUMNS).write.mode("append").parquet(target)
+    new.unpersist()
 
 
 def trips_incremental_merge(
