@@ -84,3 +84,25 @@ def test_band_studies_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert results[0] == results[1] == results[2]
+
+
+def test_neighbour_searches_use_equi_joins_only(spark, sf001):
+    from dockweather.operators.spatial import first_within_radius, nearest_within_radius, with_storage_position
+    from dockweather.operators.rides import distinct_ride_stations
+    from dockweather.operators.weather import filter_region
+
+    docks = distinct_ride_stations(tables.read_trips(spark, sf001))
+    stations = filter_region(tables.read_weather_stations(spark, sf001, with_position=True))
+    for df in (
+        nearest_within_radius(docks, stations),
+        first_within_radius(docks, with_storage_position(stations)),
+    ):
+        plan = _plan(df)
+        assert "NestedLoop" not in plan and "CartesianProduct" not in plan
+
+
+def test_enrichment_broadcasts_the_bounded_lookup(spark, sf001):
+    df = jobs.enrich_trips(spark, sf001)
+    df.collect()
+    plan = _plan(df)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
