@@ -106,3 +106,29 @@ def test_mean_of_tenths_is_exact_in_any_order(spark):
     df = spark.createDataFrame([(9.5,), (10.5,)], "t double")
     assert df.agg(mean_of_tenths("t")).first()[0] == 10.0
     assert spark.createDataFrame([(None,)], "p double").agg(mean_of_tenths("p")).first()[0] is None
+
+
+def test_trip_time_parsing_matches_python_datetime(spark):
+    import random
+
+    from dockweather.functions import epoch_seconds, ride_date
+
+    rng = random.Random(5)
+    texts = []
+    for _ in range(400):
+        y, mo, d = rng.randint(1900, 2100), rng.randint(0, 13), rng.randint(0, 32)
+        h, mi, s = rng.randint(0, 24), rng.randint(0, 60), rng.randint(0, 60)
+        texts.append(f"{y:04d}-{mo:02d}-{d:02d} {h:02d}:{mi:02d}:{s:02d}")
+    epoch = dt.datetime(1970, 1, 1)
+
+    def expected(text):
+        try:
+            value = dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+        except ValueError:
+            return None, None
+        return int((value - epoch).total_seconds()), value.date()
+
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [(r.e, r.d) for r in df.select(epoch_seconds("s").alias("e"), ride_date("s").alias("d")).collect()]
+    assert got == [expected(t) for t in texts]
+    assert sum(e is None for e, _ in got) > 50 and sum(e is not None for e, _ in got) > 50
