@@ -267,7 +267,7 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Quality metrics of raw daily weather, trips and averaged dock-day weather."""
     trips, stations, obs = _inputs(spark, folder)
     f = demand_frames(trips, stations, obs, DEFAULT)
-    return quality.full_report(trips, f.daily, f.docks, f.bridge, f.counts.select("date").distinct())
+    return quality.full_report(trips, f.daily, f.docks, f.bridge, f.counts.select("date").distinct(), f.ride_profile)
 
 
 # --- analysis -----------------------------------------------------------------

@@ -82,6 +82,16 @@ def ride_quality(trips: DataFrame, tolerance: int = 0) -> DataFrame:
     return _unpivot(row, list(rules))
 
 
+def ride_quality_from_counts(rule_counts: DataFrame, tolerance: int = 0) -> DataFrame:
+    """``ride_quality`` from precomputed counts (see ``summary_rule_counts``)."""
+    names = list(ride_rules(tolerance))
+    n = F.col("n_lines").cast("double")
+    row = rule_counts.select(
+        *[F.try_divide(F.col(f"_rule{i}").cast("double"), n).alias(name) for i, name in enumerate(names)]
+    )
+    return _unpivot(row, names)
+
+
 def ride_metric(trips: DataFrame, rule: str, alias: str, tolerance: int = 0) -> DataFrame:
     """A single trip-line rule as a one-row, one-column frame."""
     return trips.agg(_share(ride_rules(tolerance)[rule], F.count(F.lit(1))).alias(alias))
@@ -188,7 +198,12 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def full_report(
-    trips: DataFrame, daily: DataFrame, docks: DataFrame, bridge: DataFrame, dates: DataFrame | None = None
+    trips: DataFrame,
+    daily: DataFrame,
+    docks: DataFrame,
+    bridge: DataFrame,
+    dates: DataFrame | None = None,
+    ride_profile: DataFrame | None = None,
 ) -> DataFrame:
     """The three-section report: raw regional weather, trips, averaged weather.
 
@@ -196,6 +211,8 @@ def full_report(
     with no station within the radius (no bridge entry), whose trips get no
     weather. ``dates`` (distinct ride dates, NULL included) may come from an
     existing dock-day summary; otherwise they are taken from the trips.
+    ``ride_profile`` may likewise carry the trip rules' (metric, value) rows
+    already computed in a summary pass.
     """
     from dockweather.functions import ride_date
 
@@ -209,7 +226,7 @@ def full_report(
     return quality_report(
         {
             "weather_data": weather_quality(daily),
-            "ride_data": ride_quality(trips).unionByName(unmatched),
+            "ride_data": (ride_profile if ride_profile is not None else ride_quality(trips)).unionByName(unmatched),
             "weather_per_station_and_day": averaged_weather_quality(bridge, dates, daily),
         }
     )

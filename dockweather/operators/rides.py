@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockweather.functions import epoch_seconds, ride_date
@@ -134,20 +134,26 @@ def station_day_counts(trips: DataFrame, count_col: str | None = "gender") -> Da
     ).agg(F.count(F.lit(1)).alias("n_lines"), rides.alias("n_rides"))
 
 
-def trip_summary(trips: DataFrame, count_col: str | None = "gender") -> DataFrame:
+def trip_summary(
+    trips: DataFrame, count_col: str | None = "gender", rules: dict[str, Column] | None = None
+) -> DataFrame:
     """Dock-day counts and per-position earliest times from one scan of the trips.
 
     A single grouping-sets aggregate computes both groupings, (date, dock)
     with line and ride counts, and (dock, latitude, longitude) with the
     earliest usable start time per delivered position, so the trip table is
-    read and shuffled once, with map-side partial aggregation. The result is
-    small (dock-days plus dock positions); ``split_trip_summary`` separates
-    the two parts. Column ``_g`` is the grouping id.
+    read and shuffled once, with map-side partial aggregation. With
+    ``rules`` (named boolean conditions over trip lines) an empty grouping
+    set adds one row counting the lines that meet each rule, in the same
+    pass. The result is small (dock-days plus dock positions);
+    ``split_trip_summary`` separates the parts. Column ``_g`` is the
+    grouping id.
     """
     lat, lon = F.col("start_station_latitude"), F.col("start_station_longitude")
     ts = epoch_seconds("starttime")
     usable = ts.isNotNull() & lat.isNotNull() & lon.isNotNull()
     counted = F.col(count_col) if count_col else F.lit(1)
+    rules = rules or {}
     base = trips.select(
         ride_date("starttime").alias("date"),
         F.col("start_station_id").alias("ride_station_id"),
@@ -155,12 +161,15 @@ def trip_summary(trips: DataFrame, count_col: str | None = "gender") -> DataFram
         F.when(usable, lon).alias("o"),
         F.when(usable, ts).alias("t"),
         counted.alias("c"),
+        *[cond.alias(f"_rule{i}") for i, cond in enumerate(rules.values())],
     )
     keys = ["date", "ride_station_id", "a", "o"]
-    return base.groupingSets([["date", "ride_station_id"], ["ride_station_id", "a", "o"]], *keys).agg(
+    sets = [["date", "ride_station_id"], ["ride_station_id", "a", "o"]] + ([[]] if rules else [])
+    return base.groupingSets(sets, *keys).agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count("c").alias("n_rides"),
         F.min("t").alias("t"),
+        *[F.count_if(F.col(f"_rule{i}")).alias(f"_rule{i}") for i in range(len(rules))],
         F.grouping_id().alias("_g"),
     )
 
@@ -174,3 +183,15 @@ def split_trip_summary(summary: DataFrame) -> tuple[DataFrame, DataFrame]:
     key = F.when(F.col("t").isNotNull(), F.struct("t", "a", "o"))
     positions = per_position.groupBy("ride_station_id").agg(F.min(key).alias("k"))
     return counts, positions
+
+
+def summary_rule_counts(summary: DataFrame, n_rules: int) -> DataFrame:
+    """One row: the line count and per-rule counts of a summary built with rules.
+
+    A global aggregate over the summary's empty-grouping-set row, so an
+    empty trip table still yields one row (with NULL counts).
+    """
+    total = summary.where(F.col("_g") == 15)
+    return total.agg(
+        F.sum("n_lines").alias("n_lines"), *[F.sum(f"_rule{i}").alias(f"_rule{i}") for i in range(n_rules)]
+    )

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from dockweather.operators.enrich import LOOKUP_BROADCAST_ROWS, enrich_trips, station_day_from_counts
 from dockweather.operators.quality import full_report
-from dockweather.operators.rides import split_trip_summary, trip_summary
+from dockweather.operators.quality import ride_quality_from_counts, ride_rules
+from dockweather.operators.rides import split_trip_summary, summary_rule_counts, trip_summary
 from dockweather.session import checkpoint_dir
 from dockweather.operators.spatial import nearest_within_radius, radius_join
 from dockweather.operators.weather import filter_region
@@ -35,8 +36,9 @@ class DemandOutputs:
 class DemandFrames:
     """Intermediate tables of one demand run.
 
-    The trip summary (dock-day counts and dock positions) is checkpointed on
-    construction: the trips are read once. ``daily`` and ``bridge`` are
+    The trip summary (dock-day counts, dock positions and the trip-rule
+    counts of the ride profile) is checkpointed on construction: the trips
+    are read once for all three. ``daily`` and ``bridge`` are
     checkpointed on first use, so every later consumer reads the stored
     table instead of scanning observations or re-running the neighbour
     search; ``daily_plan`` and ``bridge_plan`` are the same tables as
@@ -48,8 +50,10 @@ class DemandFrames:
         checkpoint_dir(trips.sparkSession)
         self.regional_stations = filter_region(stations, params.region)
         self.daily_plan = regional_weather(stations, obs, params.region)
-        summary = trip_summary(trips, params.count_col).checkpoint(eager=True)
+        rules = ride_rules()
+        summary = trip_summary(trips, params.count_col, rules).checkpoint(eager=True)
         self.counts, positions = split_trip_summary(summary)
+        self.ride_profile = ride_quality_from_counts(summary_rule_counts(summary, len(rules)))
         self.docks = positions.select(
             "ride_station_id", F.col("k.a").alias("start_latitude"), F.col("k.o").alias("start_longitude")
         )
@@ -139,7 +143,7 @@ def run_weather_demand(
         f"{out}/station_day"
     )
     sd = spark.read.parquet(f"{out}/station_day")
-    report = full_report(trips, daily, f.docks, bridge, f.counts.select("date").distinct())
+    report = full_report(trips, daily, f.docks, bridge, f.counts.select("date").distinct(), f.ride_profile)
     run_together(
         lambda: enrich_trips(trips, sd, LOOKUP_BROADCAST_ROWS).write.mode("overwrite").parquet(f"{out}/enriched_trips"),
         lambda: write_quality_json(report, f"{out}/quality_report.json"),

@@ -103,3 +103,16 @@ def test_single_scan_summary_equals_separate_aggregates(spark, odd):
         return [(r.ride_station_id, None if r.k is None else tuple(r.k)) for r in df.collect()]
 
     assert sorted(flat(positions), key=str) == sorted(flat(dock_positions(trips)), key=str)
+
+
+def test_ride_profile_from_summary_equals_direct_profile(spark, odd):
+    from dockweather.operators import quality
+    from dockweather.operators.rides import summary_rule_counts, trip_summary
+    from dockweather.sources import tables
+
+    rules = quality.ride_rules()
+    for trips in (tables.read_trips(spark, odd), H.trips(spark), H.trips(spark).where(F.lit(False))):
+        summary = trip_summary(trips, "gender", rules)
+        got = {r.metric: r.value for r in quality.ride_quality_from_counts(summary_rule_counts(summary, len(rules))).collect()}
+        want = {r.metric: r.value for r in quality.ride_quality(trips).collect()}
+        assert got == want
