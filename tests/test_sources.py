@@ -86,3 +86,10 @@ def test_union_binds_by_name(spark, scratch):
     b.write.parquet(f"{scratch}/b")
     got = shards.read_trip_shards(spark, [f"{scratch}/a", f"{scratch}/b"])
     assert got.exceptAll(t).count() == 0 and t.exceptAll(got).count() == 0
+
+
+def test_zip_member_missing_a_column_is_named(spark, scratch):
+    with zipfile.ZipFile(os.path.join(scratch, "drop.zip"), "w") as zf:
+        zf.writestr("bad_member.csv", _lines(spark, [c for c in HEADER if c != "gender"]))
+    with pytest.raises(Exception, match="bad_member.csv"):
+        archives.scan_zipped_trips(spark, scratch).collect()
