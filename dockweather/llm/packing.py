@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -51,30 +52,53 @@ class Example:
         return max(0, self.start + length - max(self.start, self.prompt))
 
 
+# Plain words: ASCII and the accented letters of Latin-1, of which the
+# tokenizer's normalizer changes only the case.
+PLAIN = re.compile(r"[\x21-\x7e\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]*")
+# How the tokenizer splits plain lower-case words: contractions, runs of letters, single digits, runs of marks.
+PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z\u00df-\u00f6\u00f8-\u00ff]+|[0-9]|[^\sa-z0-9\u00df-\u00f6\u00f8-\u00ff]+")
+
+
 class WordTokenizer:
-    """Encodes texts with a tokenizer that never joins tokens across spaces.
+    """Encodes texts with a tokenizer that drops case and white space and never joins tokens across words.
 
-    Each distinct space-delimited word is encoded once and remembered, which
-    gives the ids of encoding the whole text at a fraction of the time.
+    Each distinct word is encoded once and remembered, which gives the ids of
+    encoding the whole text at a fraction of the time. Plain words go to the
+    tokenizer's model part by part; others take its full way.
     """
 
-    def __init__(self, path: str, limit: int = 500_000):
-        from tokenizers import Tokenizer
+    def __init__(self, path: str, limit: int = 600_000):
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
+        to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._letters = {letter: to_bytes.pre_tokenize_str(chr(letter))[0][0] for letter in range(0x21, 0x100) if PLAIN.fullmatch(chr(letter))}
         self._limit = limit
-        self._known: dict[str, bytes] = {"": b""}
+        self._words: dict[str, bytes] = {"": b""}
+        self._parts: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The uint32 ids of each text."""
-        if len(self._known) > self._limit:
-            self._known = {"": b""}
+        if len(self._words) > self._limit:
+            self._words, self._parts = {"": b""}, {}
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*split) - self._known.keys())
-        for word, coded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._known[word] = np.array(coded.ids, "<u4").tobytes()
-        return [np.frombuffer(b"".join(map(self._known.__getitem__, words)), "<u4") for words in split]
+        other = []
+        for word in set().union(*split) - self._words.keys():
+            if PLAIN.fullmatch(word) and "<|" not in word:
+                self._words[word] = b"".join(map(self._part, PARTS.findall(word.lower())))
+            else:
+                other.append(word)
+        for word, coded in zip(other, self._tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+            self._words[word] = np.array(coded.ids, "<u4").tobytes()
+        return [np.frombuffer(b"".join(map(self._words.__getitem__, words)), "<u4") for words in split]
+
+    def _part(self, part: str) -> bytes:
+        if part not in self._parts:
+            ids = [token.id for token in self._model.tokenize(part.translate(self._letters))]
+            self._parts[part] = np.array(ids, "<u4").tobytes()
+        return self._parts[part]
 
 
 class Packer:

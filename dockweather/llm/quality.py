@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockweather.llm.samples import fitted, labelled_sample
-from dockweather.llm.textops import WordTable, mixed, text_pieces
+from dockweather.llm.textops import WordTable, text_pieces
 
 BUCKETS = 1 << 16
+BUCKET_SHIFT = np.uint64(48)  # the upper 16 bits of a hash
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
 DIMENSIONS = 10
-GRAM_SIZES = (1, 2, 3, 4)
-WORD_BYTES = 30  # longer words are read in parts of this length
+GRAM_SIZES = (1, 2, 3)
+WORD_BYTES = 22  # longer words are read in parts of this length
 REPEAT = b"<repeat>"
 END = b"</s>"
 
@@ -42,7 +44,7 @@ def subword_features(words: list[bytes]) -> np.ndarray:
             grams = np.full((len(words), width - size + 1), size, np.uint64)
             for place in range(size):
                 grams = grams * np.uint64(0x100000001B3) + letters[:, place : place + grams.shape[1]]
-            hashed = (mixed(grams) % np.uint64(BUCKETS)).astype(np.int32)
+            hashed = ((grams * SPREAD) >> BUCKET_SHIFT).astype(np.int32)
             whole = size == width
             hashed[np.arange(grams.shape[1])[None, :] + (1 if whole else size) > lengths[:, None]] = -1
             columns.append(hashed)
@@ -95,8 +97,12 @@ def quality_score(text: Column, model: dict[str, np.ndarray]) -> Column:
     shares, bias = model["features"], float(model["bias"][0])
 
     def describe(words: list[bytes]) -> np.ndarray:
-        found = subword_features(words)
-        return np.stack([np.where(found >= 0, shares[found], 0).sum(axis=1), (found >= 0).sum(axis=1)], axis=1)
+        sums = np.zeros((len(words), 2))
+        for start in range(0, len(words), 2000):
+            found = subword_features(words[start : start + 2000])
+            sums[start : start + 2000, 0] = np.where(found >= 0, shares[found], 0).sum(axis=1)
+            sums[start : start + 2000, 1] = (found >= 0).sum(axis=1)
+        return sums
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

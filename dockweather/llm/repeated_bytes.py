@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockweather.llm.storage import checkpointed, stored
+from dockweather.llm.storage import stored
 from dockweather.llm.textops import mixed, signed, small_batches, text_pieces, window_minima
 
 WINDOW_STARTS = 1_000_000  # bytes handled at once
@@ -57,9 +57,7 @@ def remove_repeats(documents: DataFrame, length: int = 400, id_column: str = "do
     surroundings = stored(surroundings, "repeat-contexts")
     cores = surroundings.groupBy("core").agg(F.count("*").alias("contexts")).filter("contexts > 1")
     varied = surroundings.join(cores, "core").groupBy("id").agg(F.collect_list(F.struct("place", "core", "context", "contexts")).alias("at"))
-    flanks = stored(
-        rows.join(varied, "id").mapInArrow(lambda batches: _flanks(batches, length, core), FLANKS), "repeat-flanks"
-    )
+    flanks = rows.join(varied, "id").mapInArrow(lambda batches: _flanks(batches, length, core), FLANKS)
     partly = (
         flanks.filter(F.col("contexts") <= group_limit)
         .repartition("core")
@@ -70,11 +68,12 @@ def remove_repeats(documents: DataFrame, length: int = 400, id_column: str = "do
         "core", "context", F.lit(length - core).cast("long").alias("before"), F.lit(length).cast("long").alias("after")
     )
     cover = whole.union(partly)
-    crowded = flanks.filter(F.col("contexts") > group_limit)
-    if not crowded.isEmpty():
-        cover = cover.union(_counted(crowded, length, core))
+    if not cores.filter(F.col("contexts") > group_limit).isEmpty():
+        cover = cover.union(_counted(flanks.filter(F.col("contexts") > group_limit), length, core))
+    # Around a core all that is covered is one stretch.
+    cover = cover.groupBy("core", "context").agg(F.max("before").alias("before"), F.max("after").alias("after"))
     spans = (
-        anchors.join(checkpointed(cover), ["core", "context"])
+        anchors.join(cover, ["core", "context"])
         .select("id", F.struct((F.col("place") - F.col("before")).alias("start"), (F.col("place") + F.col("after")).alias("end")).alias("span"))
         .groupBy("id")
         .agg(F.collect_set("span").alias("spans"))
@@ -107,17 +106,17 @@ def find_anchors(data: np.ndarray, starts: np.ndarray, length: int, core: int) -
     sums, inverse = _prefix_hashes(data)
     reach = length - core
     with np.errstate(over="ignore"):
-        hashes = mixed((sums[core:] - sums[:-core]) * inverse[: len(sums) - core])
+        hashes = (sums[core:] - sums[:-core]) * inverse[: len(sums) - core]
         least = window_minima(hashes, reach + 1, PLACE_BITS)
-        first = np.arange(len(least))
-        inside = first + length <= starts[np.searchsorted(starts, first, side="right")]
-        places = np.unique(least[inside])
+        ends = np.repeat(starts[1:], np.diff(starts))[: len(least)]
+        least = least[np.arange(length, len(least) + length) <= ends]
+        places = least[np.diff(least, prepend=-1) > 0]  # they never fall from one start to the next
         text = np.searchsorted(starts, places, side="right")
         first = np.maximum(places - reach, starts[text - 1])
         last = np.minimum(places + length, starts[text])
         context = (sums[last] - sums[first]) * inverse[first]
         context = mixed(context + mixed((places - first).astype(np.uint64) << np.uint64(32) | (last - places).astype(np.uint64)))
-    return places, hashes[places], context
+    return places, mixed(hashes[places]), context
 
 
 def _anchors(batches: Iterator[pa.RecordBatch], length: int, core: int) -> Iterator[pa.RecordBatch]:

@@ -196,8 +196,8 @@ def _logistic(scores: np.ndarray, labels: np.ndarray, steps: int = 2000) -> tupl
 def string_scores(strings: list[str], weights: np.ndarray, intercept: float) -> np.ndarray:
     """The machine's score of each string, that of its best part."""
     results = np.full(len(strings), NOTHING, np.float32)
-    for start in range(0, len(strings), 20_000):
-        owners, codes, shares = subsequences(strings[start : start + 20_000])
+    for start in range(0, len(strings), 1000):
+        owners, codes, shares = subsequences(strings[start : start + 1000])
         np.maximum.at(results, start + owners, np.einsum("ij,ij->i", weights[codes], shares) + np.float32(intercept))
     return results
 
