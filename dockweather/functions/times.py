@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 # Layout of a trip time: four-digit year, two-digit month and day, a single
 # space, then hours 00-23, minutes and seconds 00-59.
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 # Layout of a calendar date: four, two and two digits joined by hyphens.
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Prefix used by the month and day checks: yyyy-MM- and yyyy-MM-dd.
 MONTH_PREFIX = r"^[0-9]{4}-([0-9]{2})-"
 DAY_PREFIX = r"^[0-9]{4}-[0-9]{2}-([0-9]{2})"

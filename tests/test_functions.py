@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from dockweather.functions import (
     decode_element,
     epoch_seconds,
@@ -132,3 +134,8 @@ def test_trip_time_parsing_matches_python_datetime(spark):
     got = [(r.e, r.d) for r in df.select(epoch_seconds("s").alias("e"), ride_date("s").alias("d")).collect()]
     assert got == [expected(t) for t in texts]
     assert sum(e is None for e, _ in got) > 50 and sum(e is not None for e, _ in got) > 50
+
+
+def test_time_text_with_a_line_break_is_not_a_time(spark):
+    row = spark.range(1).select(epoch_seconds(F.lit("2013-07-01 10:00:00\n")), parse_date_text(F.lit("2013-07-01\n"))).first()
+    assert tuple(row) == (None, None)
