@@ -2,7 +2,9 @@
 
 State kept between files (each a versioned table, see ``VersionedTables``):
 
-- ``ledger``: source files already merged, so a replayed file is a no-op;
+- ``ledger``: row count and summed row hashes of each landed file already
+  merged, so a replayed file is a no-op under any name, while a month may
+  land in several files;
 - ``counts``: rides per (date, dock), merged by adding the new file's counts;
 - ``positions``: each dock's position key (earliest valid line), merged by
   taking the smaller key, so a late trip with an earlier start moves a dock;
@@ -30,7 +32,7 @@ from dockweather.streaming.landed import VersionedTables, trip_stream
 
 _KEY = ["date", "ride_station_id"]
 _SCHEMAS = {
-    "ledger": "source_file string",
+    "ledger": "n_rows bigint, digest decimal(38,0)",
     "counts": "date date, ride_station_id bigint, n_rides bigint",
     "positions": "ride_station_id bigint, k struct<t: bigint, a: double, o: double>",
     "bridge": "ride_station_id bigint, weather_station_id string, rank int",
@@ -55,12 +57,19 @@ def merge_station_day(
     daily: DataFrame,
     params: DemandParams,
 ) -> None:
-    """Merge one landed batch of trip lines into the versioned state."""
+    """Merge one landed batch of trip lines into the versioned state.
+
+    ``landed_file`` names the file that each line landed in.
+    """
     batch = batch.persist()
     base = tables.base_version(batch_id)
     old = {name: tables.read(name, base, schema) for name, schema in _SCHEMAS.items()}
-    rows = batch.join(old["ledger"], "source_file", "left_anti")
-    ledger = old["ledger"].unionByName(rows.select("source_file").distinct()).distinct()
+    line = F.xxhash64(*[c for c in batch.columns if c != "landed_file"]).cast("decimal(38,0)")
+    landed = batch.groupBy("landed_file").agg(F.count("*").alias("n_rows"), F.sum(line).cast("decimal(38,0)").alias("digest"))
+    fresh = landed.groupBy("n_rows", "digest").agg(F.min("landed_file").alias("landed_file"))
+    fresh = fresh.join(old["ledger"], ["n_rows", "digest"], "left_anti")
+    rows = batch.join(fresh, "landed_file", "left_semi").drop("landed_file")
+    ledger = old["ledger"].unionByName(fresh.drop("landed_file"))
 
     delta = station_day_counts(rows, params.count_col).select(*_KEY, "n_rides")
     counts, positions, _ = run_together(
@@ -129,6 +138,7 @@ def station_day_upsert(
     tables = VersionedTables(spark, out)
     query = (
         trip_stream(spark, landing, files_per_batch)
+        .withColumn("landed_file", F.input_file_name())
         .writeStream.foreachBatch(
             lambda batch, batch_id: merge_station_day(spark, batch, batch_id, tables, regional_stations, daily, params)
         )

@@ -112,12 +112,12 @@ def test_replayed_upsert_batch_gives_the_same_table(spark, staged, scratch, sf00
     daily = regional_weather(stations, obs)
     out = os.path.join(scratch, "state")
     state = VersionedTables(spark, out)
-    first, second = spark.read.parquet(files[0]), spark.read.parquet(files[1])
+    first, second = (spark.read.parquet(f).withColumn("landed_file", F.input_file_name()) for f in files[:2])
     merge_station_day(spark, first, 0, state, regional, daily, DemandParams())
     merge_station_day(spark, second, 1, state, regional, daily, DemandParams())
     merge_station_day(spark, second, 1, state, regional, daily, DemandParams())
     got = state.read("station_day", state.current_version(), "date date")
-    assert_same_rows(got.collect(), weather_demand(first.unionByName(second), stations, obs).collect())
+    assert_same_rows(got.collect(), weather_demand(first.unionByName(second).drop("landed_file"), stations, obs).collect())
 
 
 def test_replayed_merge_batch_inserts_nothing(spark, staged, scratch):
@@ -129,3 +129,20 @@ def test_replayed_merge_batch_inserts_nothing(spark, staged, scratch):
     merge_trip_batch(spark, batch, target)
     merge_trip_batch(spark, batch, target)
     assert_same_rows(spark.read.parquet(target).collect(), dedupe_trips(batch).collect())
+
+
+def test_upsert_takes_a_month_in_two_files_and_a_renamed_replay_once(spark, staged, scratch, sf0001):
+    from dockweather.params import DemandParams
+    from dockweather.streaming.landed import VersionedTables
+    from dockweather.streaming.upsert import merge_station_day
+
+    _, files = staged
+    stations, obs = tables.read_weather_stations(spark, sf0001), tables.read_weather_obs(spark, sf0001)
+    regional, daily = filter_region(stations), regional_weather(stations, obs)
+    state = VersionedTables(spark, os.path.join(scratch, "split"))
+    month = spark.read.parquet(files[0])
+    halves = [month.where(F.pmod("trip_id", F.lit(2)) == part) for part in (0, 1)]
+    for batch, (rows, name) in enumerate([(halves[0], "a"), (halves[1], "b"), (halves[0], "renamed")]):
+        merge_station_day(spark, rows.withColumn("landed_file", F.lit(name)), batch, state, regional, daily, DemandParams())
+    got = state.read("station_day", state.current_version(), "date date")
+    assert_same_rows(got.collect(), weather_demand(month, stations, obs).collect())
