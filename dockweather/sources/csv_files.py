@@ -1,8 +1,8 @@
 """Header-bound CSV ingestion of delivered files.
 
 Delivered files may list their columns in different orders. Each file's
-header line is found in one distributed text pass (a header is a line made
-only of column-like words, at least one of them an expected name). Files are
+header is its first line, found in one distributed text pass; names are
+compared in lower case with underscores for spaces. Files are
 then grouped by header layout, each layout is read with Spark's CSV reader
 and a schema in that layout's order, columns are selected by name and cast
 with ``try_cast`` (a field that does not parse becomes NULL), and the layouts
@@ -12,6 +12,7 @@ of distinct layouts, not with the number of files.
 
 from __future__ import annotations
 
+import csv
 from collections import defaultdict
 from functools import reduce
 
@@ -22,42 +23,38 @@ from pyspark.sql import types as T
 from dockweather import schemas
 from dockweather.functions import parse_date_text
 
-# A header field: an optionally quoted identifier.
-_HEADER_TOKEN = r'^"?[A-Za-z_][A-Za-z0-9_ ]*"?$'
-
-# CSV options that keep text exactly as delivered (no trimming).
-CSV_TEXT_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# CSV options that keep text exactly as delivered: no trimming, and quotes
+# inside a quoted field are doubled.
+CSV_TEXT_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
 
 
 class HeaderError(ValueError):
     """A delivered file has no header or lacks an expected column."""
 
 
-def file_headers(spark: SparkSession, folder: str, glob: str, expected: list[str]) -> dict[str, list[str]]:
-    """Map each matching file to the column names of its header line."""
-    names = F.array(*[F.lit(n) for n in expected])
-    tokens = F.split(F.col("value"), ",")
-    # A header's first field is an identifier; this anchored test rejects
-    # data lines at their first characters, before the per-token checks.
-    starts_like_header = F.col("value").rlike(r'^"?[A-Za-z_][A-Za-z0-9_ ]*"?(,|$)')
-    is_header = starts_like_header & F.forall(tokens, lambda t: t.rlike(_HEADER_TOKEN)) & F.exists(
-        tokens, lambda t: F.array_contains(names, F.regexp_replace(t, '"', ""))
-    )
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path")
+def column_name(field: str) -> str:
+    """A delivered column name in this library's spelling: ``Start Station ID`` is start_station_id."""
+    return field.strip().lower().replace(" ", "_")
+
+
+def file_headers(spark: SparkSession, folder: str, glob: str) -> dict[str, list[str]]:
+    """Map each matching file to the column names of its first line."""
+    located = F.col("_metadata.file_path").alias("located")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path", located)
+    # Row numbers rise within a file, as a file's splits are read in order.
     lines = (
         spark.read.option("pathGlobFilter", glob)
         .text(folder)
-        .select(F.col("_metadata.file_path").alias("path"), "value")
-        .where(is_header)
-        .groupBy("path")
-        .agg(F.min("value").alias("header"))
+        .select(located, F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"), "value")
+        .where("block = 0")
+        .groupBy("located")
+        .agg(F.min_by("value", "row").alias("header"))
     )
-    found = {r["path"]: r["header"] for r in files.join(lines, "path", "left").collect()}
     out = {}
-    for path, header in sorted(found.items()):
-        if header is None:
-            raise HeaderError(f"{path}: no header line")
-        out[path] = [t.strip().strip('"') for t in header.split(",")]
+    for row in files.join(lines, "located", "left").orderBy("path").collect():
+        if not row["header"]:
+            raise HeaderError(f"{row['path']}: no header line")
+        out[row["path"]] = [column_name(field) for field in next(csv.reader([row["header"].lstrip("\ufeff")]))]
     return out
 
 
@@ -76,7 +73,7 @@ def read_delivered_csv(
     expected column.
     """
     expected = [f.name for f in schema.fields]
-    headers = file_headers(spark, folder, glob, expected)
+    headers = file_headers(spark, folder, glob)
     if not headers:
         raise HeaderError(f"{folder}: no files match {glob}")
     layouts: dict[tuple[str, ...], list[str]] = defaultdict(list)

@@ -93,3 +93,13 @@ def test_zip_member_missing_a_column_is_named(spark, scratch):
         zf.writestr("bad_member.csv", _lines(spark, [c for c in HEADER if c != "gender"]))
     with pytest.raises(Exception, match="bad_member.csv"):
         archives.scan_zipped_trips(spark, scratch).collect()
+
+
+def test_delivered_csv_with_quotes_spaces_and_other_names(spark, scratch):
+    names = [f.name for f in schemas.TRIPS.fields]
+    row = {name: "" for name in names} | {"trip_id": "7", "start_station_id": "5", "start_station_name": '"W 5 ""A"", St"', "gender": "1"}
+    header = [name.replace("_", " ") for name in names] + ["fare ($)"]
+    with open(os.path.join(scratch, "2013-07 - trip data.csv"), "w") as fh:
+        fh.write(",".join(header) + "\n" + ",".join([*row.values(), "3.5"]) + "\n")
+    (got,) = csv_files.ingest_trip_files(spark, scratch).collect()
+    assert (got.trip_id, got.start_station_id, got.start_station_name, got.gender) == (7, 5, 'W 5 "A", St', 1)
