@@ -183,7 +183,8 @@ def fit_poisson(rows: DataFrame, alpha: float = 1.0, tol: float = 1e-6, max_iter
     does not increase; iteration stops once both the largest applied step
     and the largest gradient entry are below ``tol``. Newton steps shrink
     quadratically near the optimum, so the weights are then within about
-    ``tol ** 2`` of it.
+    ``tol ** 2`` of it. A fit that doesn't get there in ``max_iter`` steps
+    raises an error.
     """
     if alpha <= 0:
         raise ValueError("alpha must be positive: with every dock indicator kept, alpha = 0 has no unique fit")
@@ -220,6 +221,8 @@ def fit_poisson(rows: DataFrame, alpha: float = 1.0, tol: float = 1e-6, max_iter
         _, _, _, grad_max, _ = _reduced_system(row, a, alpha)
         if largest < tol and grad_max < tol:
             break
+    else:
+        raise RuntimeError(f"the fit did not converge within {max_iter} steps")
     names = ["intercept", "is_weekday", "precipitation"]
     head = spark.createDataFrame([(n, float(v)) for n, v in zip(names, a)], "feature string, coef double")
     docks = state.select(

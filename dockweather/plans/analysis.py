@@ -6,41 +6,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockweather.operators import model, studies
+from dockweather.operators.rides import station_day_counts
 from dockweather.sinks.csv import write_csv
 
-# Dock count up to which the automatic choice uses MLlib's GLR, whose
-# normal equations are a dense (docks + 2)^2 matrix per task (8 MB at 1,000
-# docks; MLlib refuses more than 4,096 features). Beyond it the distributed
-# block-Newton solver runs, whose per-step cost grows with docks, not their
-# square.
-MLLIB_MAX_DOCKS = 1000
 
+def fit_weather_effects(station_day: DataFrame) -> DataFrame:
+    """Fit the model on dock-days with a date; returns (feature, coef) rows."""
+    return model.fit_poisson(model.training_rows(station_day))
 
-def fit_weather_effects(station_day: DataFrame, engine: str = "auto") -> DataFrame:
-    """Fit the model on dock-days with a date; returns (feature, coef) rows.
-
-    ``engine`` is 'newton' (distributed, any number of docks), 'mllib'
-    (GeneralizedLinearRegression, dense normal equations) or 'auto' (the
-    default), which counts the docks first and takes MLlib only within
-    ``MLLIB_MAX_DOCKS``. Both solve the same objective to well within 1e-6.
-    """
-    rows = model.training_rows(station_day)
-    if engine == "auto":
-        n_docks = rows.select("ride_station_id").distinct().count()
-        engine = "mllib" if n_docks <= MLLIB_MAX_DOCKS else "newton"
-    if engine == "mllib":
-        return model.fit_poisson_mllib(rows)
-    return model.fit_poisson(rows)
 
+def weather_effects_by_usertype(trips: DataFrame, station_day: DataFrame, usertypes: list[str]) -> DataFrame:
+    """Fit the model to each user type's rides alone; returns (usertype, feature, rate_ratio).
 
-def demand_analysis(spark: SparkSession, station_day: DataFrame, out: str, engine: str = "auto") -> DataFrame:
+    A dock-day's weather is that of ``station_day``, whoever rode. A user type
+    without dock-days gives no rows, one without rides NULL ratios.
+    """
+    weather = station_day.select(F.col("date").alias("_d"), F.col("ride_station_id").alias("_s"), "prcp", "tmin", "tmax")
+    results = trips.sparkSession.createDataFrame([], "usertype string, feature string, rate_ratio double")
+    for usertype in usertypes:
+        counts = station_day_counts(trips.where(F.col("usertype") == usertype)).where("date IS NOT NULL")
+        same = (F.col("date") == F.col("_d")) & F.col("ride_station_id").eqNullSafe(F.col("_s"))
+        own = counts.join(weather, same, "left").drop("_d", "_s").checkpoint()
+        rides = own.agg(F.count("*"), F.sum("n_rides")).first()
+        if rides[1]:
+            fitted = fit_weather_effects(own).where(F.col("feature").isin("is_weekday", "precipitation"))
+            rows = fitted.select(F.lit(usertype).alias("usertype"), "feature", F.exp("coef").alias("rate_ratio"))
+        else:
+            features = F.explode(F.array(F.lit("is_weekday"), F.lit("precipitation"))).alias("feature")
+            rows = own.limit(1).select(F.lit(usertype).alias("usertype"), features, F.lit(None).cast("double").alias("rate_ratio"))
+        results = results.union(rows)
+    return results
+
+
+def demand_analysis(spark: SparkSession, station_day: DataFrame, out: str) -> DataFrame:
     """Daily series and rate ratios of the weekday and precipitation flags.
 
     Writes ``<out>/daily_series`` (Parquet) and ``<out>/coefficients`` (CSV
     with a header) and returns the two coefficient rows read back.
     """
     studies.daily_demand_series(station_day).write.mode("overwrite").parquet(f"{out}/daily_series")
-    ratios = model.rate_ratio_report(fit_weather_effects(station_day, engine))
+    ratios = model.rate_ratio_report(fit_weather_effects(station_day))
     write_csv(ratios.coalesce(1), f"{out}/coefficients")
     return read_coefficients(spark, out)
 

@@ -114,13 +114,12 @@ def test_rate_ratios_round_half_even(spark):
     assert got == {"precipitation": (-0.23, 0.8), "is_weekday": (0.12, 1.13)}
 
 
-@pytest.mark.parametrize("engine", ["auto", "newton", "mllib"])
-def test_fit_on_real_dock_days_matches_numpy(spark, sf0001, engine):
+def test_fit_on_real_dock_days_matches_numpy(spark, sf0001):
     from dockweather import jobs
 
     sd = jobs.weather_demand_table(spark, sf0001)
     rows = [(r.ride_station_id, r.is_weekday, r.precipitation, r.n_rides) for r in model.training_rows(sd).collect()]
-    got = {r.feature: r.coef for r in fit_weather_effects(sd, engine).collect()}
+    got = {r.feature: r.coef for r in fit_weather_effects(sd).collect()}
     want = numpy_newton(rows)
     assert max(abs(got[k] - want[k]) for k in want) < 1e-6
 
@@ -134,3 +133,5 @@ def test_penalty_strength_is_a_parameter(spark, planted_rows):
     assert max(abs(got[k] - b[k]) for k in got) < 1e-6
     with pytest.raises(ValueError):
         model.fit_poisson(df, alpha=0.0)
+    with pytest.raises(RuntimeError, match="converge"):
+        model.fit_poisson(df, max_iter=1)
