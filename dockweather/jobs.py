@@ -18,7 +18,7 @@ from dockweather.plans import regional as regional_plans
 from dockweather.plans.demand import demand_frames, run_weather_demand, weather_demand, weather_demand_from
 from dockweather.plans.end_to_end import end_to_end
 from dockweather.plans.regional import regional_weather, save_regional_weather
-from dockweather.session import work_dir
+from dockweather.session import saved_dir, work_dir
 from dockweather.sinks.quality_json import write_quality_json as write_quality_json_sink
 from dockweather.sources import tables
 
@@ -103,6 +103,11 @@ def negative_prcp_ratio(spark: SparkSession, folder: str) -> DataFrame:
     return quality.negative_prcp_ratio(regional_weather_table(spark, folder))
 
 
+def inverted_temp_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of regional station-days whose minimum temperature lies above their maximum."""
+    return quality.inverted_temp_ratio(regional_weather_table(spark, folder))
+
+
 # --- trip side --------------------------------------------------------------
 
 
@@ -227,7 +232,7 @@ def enrich_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Every trip line with parsed times, ride date and its dock-day weather."""
     trips, stations, obs = _inputs(spark, folder)
     demand = weather_demand(trips, stations, obs, DEFAULT).checkpoint(eager=True)
-    return enrich.enrich_trips(trips, demand, enrich.LOOKUP_BROADCAST_ROWS)
+    return enrich.enrich_trips(trips, demand)
 
 
 def weather_demand_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -322,6 +327,17 @@ def poisson_fit_many_stations(spark: SparkSession, folder: str) -> DataFrame:
     return model.fit_poisson(model.training_rows(_demand(spark, folder)))
 
 
+def weather_effects_by_usertype(spark: SparkSession, folder: str) -> DataFrame:
+    """Rate ratios of the weekday and rain flags, fitted for subscribers and for customers."""
+    trips = tables.read_trips(spark, folder)
+    return analysis.weather_effects_by_usertype(trips, _demand(spark, folder).checkpoint(), ["Subscriber", "Customer"])
+
+
+def hourly_demand_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip lines by start hour, weekday or weekend, and user type."""
+    return studies.hourly_demand_profile(tables.read_trips(spark, folder))
+
+
 def rate_ratio_report(spark: SparkSession, folder: str) -> DataFrame:
     """Precipitation and weekday weights with their rounded rate ratios."""
     return model.rate_ratio_report(poisson_regression(spark, folder))
@@ -365,7 +381,7 @@ def regional_weather_saved(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_weather_years(spark: SparkSession, folder: str) -> DataFrame:
     """Save daily regional weather for the years not yet saved; return them."""
     _, stations, obs = _inputs(spark, folder)
-    return regional_plans.refresh_weather_years(spark, stations, obs, work_dir(spark, "weather_years"), DEFAULT.region)
+    return regional_plans.refresh_weather_years(spark, stations, obs, saved_dir(spark, "weather_years", folder), DEFAULT.region)
 
 
 def weather_demand_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -377,7 +393,7 @@ def weather_demand_job(spark: SparkSession, folder: str) -> DataFrame:
 def materialize_or_reuse(spark: SparkSession, folder: str) -> DataFrame:
     """Station-day saved once with its parameters and reused on later runs."""
     trips, stations, obs = _inputs(spark, folder)
-    station_day, _, _ = reuse.materialize_or_reuse(spark, trips, stations, obs, work_dir(spark, "engineered"), DEFAULT)
+    station_day, _, _ = reuse.materialize_or_reuse(spark, trips, stations, obs, saved_dir(spark, "engineered", folder), DEFAULT)
     return station_day
 
 
@@ -401,7 +417,10 @@ def export_csv_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_enriched_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A seeded 5% sample of enriched trip lines written as CSV and read back."""
-    return exports.export_enriched_sample(spark, enrich_trips(spark, folder), work_dir(spark, "enriched_sample"), 0.05, SAMPLE_SEED)
+    lookup = _demand(spark, folder).drop("n_rides")
+    return exports.export_enriched_sample(
+        spark, tables.read_trips(spark, folder), lookup, work_dir(spark, "enriched_sample"), 0.05, SAMPLE_SEED
+    )
 
 
 def demand_analysis(spark: SparkSession, folder: str) -> DataFrame:
@@ -412,4 +431,4 @@ def demand_analysis(spark: SparkSession, folder: str) -> DataFrame:
 def end_to_end_run(spark: SparkSession, folder: str) -> DataFrame:
     """The whole study from raw tables to coefficients in one restartable run."""
     trips, stations, obs = _inputs(spark, folder)
-    return end_to_end(spark, trips, stations, obs, work_dir(spark, "end_to_end"), DEFAULT, 0.05, SAMPLE_SEED)
+    return end_to_end(spark, trips, stations, obs, saved_dir(spark, "end_to_end", folder), DEFAULT, 0.05, SAMPLE_SEED)

@@ -17,15 +17,6 @@ from pyspark.sql import functions as F
 from dockweather.functions import mean_of_tenths
 from dockweather.operators.rides import station_day_counts, with_ride_times
 
-# Largest dock-day lookup broadcast to every task when enriching trips
-# (about 0.5 GB at roughly 50 bytes per row).
-LOOKUP_BROADCAST_ROWS = 10_000_000
-
-# Upper bound on distinct ride dates accepted for the date scaffold: a
-# century of days. The scaffold replicates the bridge once per date, so the
-# date side must stay a small calendar table.
-MAX_SCAFFOLD_DATES = 36600
-
 _MEASURES = ["prcp", "tmin", "tmax"]
 
 
@@ -37,18 +28,15 @@ def _daily_keyed(daily: DataFrame) -> DataFrame:
     )
 
 
-def cross_join_dates(bridge: DataFrame, dates: DataFrame, max_dates: int = MAX_SCAFFOLD_DATES) -> DataFrame:
+def cross_join_dates(bridge: DataFrame, dates: DataFrame) -> DataFrame:
     """Every bridge pair on every ride date, the NULL date included.
 
-    The dates form a small calendar: its size is checked against
-    ``max_dates``, it is gathered into one array by a scalar subquery
-    (evaluated once per query), and each bridge row expands over that array.
+    Ride dates have four-digit years, so there are at most a few million.
+    They are gathered into one array by a scalar subquery (evaluated once per
+    query), and each bridge row expands over that array.
     So the scaffold is built by a local expansion of each bridge row, with
     no join.
     """
-    n_dates = dates.count()
-    if n_dates > max_dates:
-        raise ValueError(f"{n_dates} distinct ride dates exceed the scaffold bound of {max_dates}")
     calendar = dates.select(F.collect_list(F.struct("date")).alias("days")).scalar()
     return bridge.select("ride_station_id", "weather_station_id", F.explode(calendar).alias("_day")).select(
         F.col("_day.date").alias("date"), "ride_station_id", "weather_station_id"
@@ -106,25 +94,21 @@ def station_day_from_counts(counts: DataFrame, bridge: DataFrame, daily: DataFra
     )
 
 
-def enrich_trips(trips: DataFrame, lookup: DataFrame, broadcast_max_rows: int | None = None) -> DataFrame:
+def enrich_trips(trips: DataFrame, lookup: DataFrame) -> DataFrame:
     """Every trip line with parsed times, ride date and its dock-day weather.
 
     ``lookup`` holds one row per (date, ride_station_id) with the three
     measures. The left join keeps every line exactly once; NULL dates or
     docks never match.
 
-    The lookup has one row per dock-day, far fewer than trip lines. With
-    ``broadcast_max_rows`` set, its rows are counted and, within the bound,
-    it is broadcast so the trip lines are never shuffled; beyond the bound
-    (or without a bound) Spark picks the join from measured sizes and
-    adaptive execution splits the skewed hub-dock partitions of a
-    sort-merge join.
+    The lookup has one row per dock-day, far fewer than trip lines. Spark
+    picks the join from measured sizes: it broadcasts a lookup that is small,
+    and otherwise adaptive execution splits the skewed hub-dock partitions of
+    a sort-merge join.
     """
     keyed = lookup.select(
         F.col("date").alias("_d"), F.col("ride_station_id").alias("_s"), *_MEASURES
     )
-    if broadcast_max_rows is not None and keyed.count() <= broadcast_max_rows:
-        keyed = F.broadcast(keyed)
     t = with_ride_times(trips)
     cond = (t["date"] == keyed["_d"]) & (t["start_station_id"] == keyed["_s"])
     return t.join(keyed, cond, "left").drop("_d", "_s")

@@ -127,6 +127,11 @@ def negative_prcp_ratio(daily: DataFrame) -> DataFrame:
     return daily.agg(_share(F.coalesce(F.col("prcp") < 0, F.lit(False)), F.count(F.lit(1))).alias("neg_prec"))
 
 
+def inverted_temp_ratio(daily: DataFrame) -> DataFrame:
+    """Share of rows whose ``tmin`` lies above ``tmax``, as ``tmax_below_tmin``."""
+    return daily.agg(_share(F.coalesce(F.col("tmin") > F.col("tmax"), F.lit(False)), F.count(F.lit(1))).alias("tmax_below_tmin"))
+
+
 def averaged_weather_quality(bridge: DataFrame, dates: DataFrame, daily: DataFrame) -> DataFrame:
     """The weather profile of the dock x ride-date averaged table, without building it.
 

@@ -54,21 +54,23 @@ def project_columns(trips: DataFrame) -> DataFrame:
 def dedupe_trips(trips: DataFrame) -> DataFrame:
     """One row per trip line delivered more than once.
 
-    Lines that share a ``trip_id`` are exact copies, so deduplicating on the
-    id alone equals a whole-row distinct while hashing one column. The
-    aggregate is partial on the map side: a re-sent block collapses before the
-    shuffle.
+    Lines that share a ``trip_id`` are exact copies, so whole rows are
+    compared. That is a hash aggregate without values, partial on the map
+    side: a re-sent block collapses before the shuffle.
     """
-    return trips.dropDuplicates(["trip_id"])
+    return trips.distinct()
 
 
 def sample_trips(trips: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Bernoulli sample: each line kept independently with ``fraction``.
 
-    Repeated lines are drawn independently of each other. With the same
-    input files and seed the same rows come back.
+    ``trips`` must come straight from files. A line is drawn by the hash of its
+    file's name, its place there and the seed, so the same input and seed give
+    the same rows however the files are split, and repeated lines are drawn
+    independently of each other.
     """
-    return trips.sample(withReplacement=False, fraction=float(fraction), seed=int(seed))
+    drawn = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(int(seed))), F.lit(1_000_000))
+    return trips.where(drawn < round(fraction * 1_000_000))
 
 
 def dock_positions(trips: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockweather.functions import ride_date
+
 
 def daily_demand_series(station_day: DataFrame) -> DataFrame:
     """Per date: total rides, unweighted mean tmax and mean prcp over active docks.
@@ -136,3 +138,18 @@ def dock_moves(trips: DataFrame) -> DataFrame:
     )
     positions = F.count(F.lit(1)).over(Window.partitionBy("ride_station_id"))
     return per_position.withColumn("_n", positions).where(F.col("_n") > 1).drop("_n")
+
+
+def hourly_demand_profile(trips: DataFrame) -> DataFrame:
+    """Lines per user type, weekday flag and start hour, in total and per day.
+
+    ``mean_per_day`` divides by the number of ride dates with that flag among
+    all lines with a valid start time. Holidays count as ordinary days.
+    """
+    started = trips.select("usertype", ride_date("starttime").alias("date"), F.substring("starttime", 12, 2).cast("int").alias("start_hour"))
+    started = started.where("date IS NOT NULL").withColumn("is_weekday", F.weekday("date") < 5)
+    days = started.groupBy("is_weekday").agg(F.count_distinct("date").alias("days"))
+    lines = started.groupBy("usertype", "is_weekday", "start_hour").agg(F.count("*").alias("n_lines"))
+    return lines.join(days, "is_weekday").select(
+        "usertype", "is_weekday", "start_hour", "n_lines", (F.col("n_lines") / F.col("days")).alias("mean_per_day")
+    )

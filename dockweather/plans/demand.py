@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockweather.operators.enrich import LOOKUP_BROADCAST_ROWS, enrich_trips, station_day_from_counts
+from dockweather.operators.enrich import enrich_trips, station_day_from_counts
 from dockweather.operators.quality import full_report
 from dockweather.operators.quality import ride_quality_from_counts, ride_rules
 from dockweather.operators.rides import split_trip_summary, summary_rule_counts, trip_summary
@@ -145,7 +145,7 @@ def run_weather_demand(
     sd = spark.read.parquet(f"{out}/station_day")
     report = full_report(trips, daily, f.docks, bridge, f.counts.select("date").distinct(), f.ride_profile)
     run_together(
-        lambda: enrich_trips(trips, sd, LOOKUP_BROADCAST_ROWS).write.mode("overwrite").parquet(f"{out}/enriched_trips"),
+        lambda: enrich_trips(trips, sd).write.mode("overwrite").parquet(f"{out}/enriched_trips"),
         lambda: write_quality_json(report, f"{out}/quality_report.json"),
     )
     return DemandOutputs(

@@ -55,7 +55,7 @@ def end_to_end(
         station_list, lambda: refresh_weather_years(spark, stations, obs, f"{out}/weather", params.region, fresh)
     )
 
-    _, enriched, reused = materialize_or_reuse(spark, trips, stations, obs, f"{out}/engineered", params, fresh, daily)
+    _, _, reused = materialize_or_reuse(spark, trips, stations, obs, f"{out}/engineered", params, fresh, daily)
 
     fp_all = input_fingerprint(
         spark, [trips, stations, obs], {**asdict(params), "fraction": sample_fraction, "seed": sample_seed}
@@ -64,7 +64,7 @@ def end_to_end(
     def sample() -> None:
         if fresh or not reused or read_manifest(spark, f"{out}/sample_manifest") != fp_all:
             write_manifest(spark, f"{out}/sample_manifest", PENDING)
-            export_enriched_sample(spark, enriched, f"{out}/enriched_sample", sample_fraction, sample_seed)
+            export_enriched_sample(spark, trips, spark.read.parquet(f"{out}/engineered/station_day").drop("n_rides"), f"{out}/enriched_sample", sample_fraction, sample_seed)
             write_manifest(spark, f"{out}/sample_manifest", fp_all)
 
     def analyse() -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from dockweather import schemas
+from dockweather.operators.enrich import enrich_trips
 from dockweather.operators.rides import sample_trips
 from dockweather.plans.concurrent import run_together
 from dockweather.sinks.csv import read_csv_export, write_csv
@@ -60,11 +61,12 @@ def export_csv_tables(
     return read_csv_export(spark, f"{out}/station_day", schemas.STATION_DAY)
 
 
-def export_enriched_sample(spark: SparkSession, enriched: DataFrame, out: str, fraction: float = 0.05, seed: int = 7) -> DataFrame:
+def export_enriched_sample(spark: SparkSession, trips: DataFrame, lookup: DataFrame, out: str, fraction: float = 0.05, seed: int = 7) -> DataFrame:
     """Write a seeded Bernoulli sample of enriched trip lines as CSV.
 
-    Each line is kept independently with ``fraction``; the sample is read
-    back from the CSV export with the enriched-trip types.
+    Each line of ``trips`` is kept independently with ``fraction`` and then
+    enriched from ``lookup``; the sample is read back from the CSV export with
+    the enriched-trip types.
     """
-    write_csv(sample_trips(enriched, fraction, seed), out)
+    write_csv(enrich_trips(sample_trips(trips, fraction, seed), lookup), out)
     return read_csv_export(spark, out, ENRICHED)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,6 +38,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/dockweather/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def saved_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder under the checkpoint folder where job ``name`` keeps what it saved for the tables in ``source``."""
+    return f"{checkpoint_dir(spark)}/dockweather/saved/{name}-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 # Target bytes per shuffle partition and per file split on a large cluster.
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 

@@ -153,6 +153,17 @@ SELECT metric, value FROM (
 NEGATIVE_PRCP_RATIO = _with(_ROI, _WX) + """
 SELECT count(*) FILTER (WHERE prcp < 0) / count(*)::DOUBLE AS neg_prec FROM wx"""
 
+INVERTED_TEMP_RATIO = _with(_ROI, _WX) + """
+SELECT count(*) FILTER (WHERE tmin > tmax) / nullif(count(*), 0)::DOUBLE AS tmax_below_tmin FROM wx"""
+
+HOURLY_DEMAND_PROFILE = _with(_LINES) + """,
+started AS (
+  SELECT usertype, CAST(start_ts AS DATE) AS date, isodow(start_ts) < 6 AS is_weekday, CAST(hour(start_ts) AS INTEGER) AS start_hour
+  FROM lines WHERE start_ts IS NOT NULL),
+days AS (SELECT is_weekday, count(DISTINCT date) AS days FROM started GROUP BY ALL)
+SELECT usertype, is_weekday, start_hour, count(*) AS n_lines, count(*) / any_value(days)::DOUBLE AS mean_per_day
+FROM started JOIN days USING (is_weekday) GROUP BY usertype, is_weekday, start_hour"""
+
 PARSE_RIDE_TIMES = _with(_LINES) + """
 SELECT trip_id, CAST(epoch(start_ts) AS BIGINT) AS starttime_ts, CAST(epoch(stop_ts) AS BIGINT) AS stoptime_ts
 FROM lines"""

@@ -7,10 +7,12 @@ import pytest
 
 from dockweather import jobs
 from dockweather import sql_definitions as q
+from dockweather.operators import enrich
 from dockweather.params import RegionParams
 from dockweather.plans import analysis, end_to_end, exports, regional, reuse
 from dockweather.plans.demand import run_weather_demand, weather_demand
-from dockweather.sinks.csv import read_csv_export
+from dockweather.session import saved_dir
+from dockweather.sinks.csv import read_csv_export, write_csv
 from dockweather.sinks.manifest import PENDING, read_manifest, write_manifest
 from dockweather.sinks.quality_json import write_quality_json
 from dockweather.sources import tables
@@ -126,11 +128,13 @@ def test_csv_exports_round_trip(spark, sf0001, scratch):
 def test_enriched_sample(spark, sf001, scratch):
     enriched = jobs.enrich_trips(spark, sf001)
     n = enriched.count()
-    got = exports.export_enriched_sample(spark, enriched, scratch, 0.05, 11)
+    trips = tables.read_trips(spark, sf001)
+    lookup = jobs.weather_demand_table(spark, sf001).drop("n_rides").checkpoint()
+    got = exports.export_enriched_sample(spark, trips, lookup, scratch, 0.05, 11)
     k = got.count()
     assert abs(k - 0.05 * n) <= 4 * (n * 0.05 * 0.95) ** 0.5
     assert got.exceptAll(enriched).count() == 0
-    again = exports.export_enriched_sample(spark, enriched, scratch + "_again", 0.05, 11)
+    again = exports.export_enriched_sample(spark, trips, lookup, scratch + "_again", 0.05, 11)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, got.collect()))
 
 
@@ -179,3 +183,34 @@ def test_refresh_drops_rows_of_a_year_rebuilt_empty(spark, sf0001, scratch):
     only_2013 = obs.where(F.year("obs_date") == 2013)
     got = regional.refresh_weather_years(spark, stations, only_2013, scratch, fresh=True).collect()
     assert got and all(r.obs_date.year == 2013 for r in got)
+
+
+def test_sample_does_not_depend_on_file_splits(spark, sf001):
+    before = sorted(map(tuple, jobs.sample_trips(spark, sf001).collect()))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        assert sorted(map(tuple, jobs.sample_trips(spark, sf001).collect())) == before
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_csv_export_returns_text_unchanged(spark, scratch):
+    texts = ["a,b", 'W 5 "A"', "back\\slash", "two\nlines", "", None, " outer ", '"']
+    df = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
+    write_csv(df, scratch + "/text")
+    got = read_csv_export(spark, scratch + "/text", df.schema)
+    assert {r.n: r.text for r in got.collect()} == dict(enumerate(texts))
+
+
+def test_scaffold_takes_any_number_of_dates(spark):
+    bridge = spark.createDataFrame([(1, "a")], "ride_station_id long, weather_station_id string")
+    dates = spark.range(36_601).selectExpr("date_add(date'1900-01-01', cast(id as int)) as date")
+    assert enrich.cross_join_dates(bridge, dates).count() == 36_601
+
+
+def test_saved_results_are_reused(spark, sf0001):
+    jobs.refresh_weather_years(spark, sf0001).count()
+    folder = saved_dir(spark, "weather_years", sf0001).removeprefix("file:")
+    files = {os.path.join(d, f): os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(folder) for f in names}
+    jobs.refresh_weather_years(spark, sf0001).count()
+    assert files and all(os.path.getmtime(f) == t for f, t in files.items())

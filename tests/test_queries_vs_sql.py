@@ -23,6 +23,8 @@ CASES = {
     "derive_ride_date": (jobs.derive_ride_date, q.DERIVE_RIDE_DATE),
     "project_columns": (jobs.project_columns, q.PROJECT_COLUMNS),
     "dedupe_trips": (jobs.dedupe_trips, q.DEDUPE_TRIPS),
+    "inverted_temp_ratio": (jobs.inverted_temp_ratio, q.INVERTED_TEMP_RATIO),
+    "hourly_demand_profile": (jobs.hourly_demand_profile, q.HOURLY_DEMAND_PROFILE),
     "distinct_ride_stations": (jobs.distinct_ride_stations, q.DISTINCT_RIDE_STATIONS),
     "distinct_ride_dates": (jobs.distinct_ride_dates, q.DISTINCT_RIDE_DATES),
     "station_day_demand": (jobs.station_day_demand, q.STATION_DAY_DEMAND),
