@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from dockweather.llm.textops import WordTable, text_pieces
 
 K1, B = 1.2, 0.75  # the usual BM25 constants
-BLOCK_ITEMS = 64  # postings that share one maximum
+BLOCK_ITEMS = 8  # items for which a term has one maximum
 INDEX_BYTES = 16 << 20  # benchmark text per index
 MARKS = re.compile(r"[\W_]+")
 LAST_SENTENCE = re.compile(r"(?<=[.!?\n])\s+(?=\S[^.!?\n]*[.!?]?\s*$)")
@@ -67,47 +68,63 @@ class BenchmarkIndex:
                 postings[term].append((place, weight / whole))
         self.terms = {term: number for number, term in enumerate(postings)}
         self.postings = [([place for place, _ in found], [weight for _, weight in found]) for found in postings.values()]
-        self.block_maxima = [
-            [max(weights[at : at + BLOCK_ITEMS]) for at in range(0, len(weights), BLOCK_ITEMS)] for _, weights in self.postings
-        ]
-        self.maxima = np.array([max(blocks) for blocks in self.block_maxima] + [0.0])
+        self.maxima = np.array([max(weights) for _, weights in self.postings] + [0.0])
+        self.block_maxima: list[dict[int, float]] = []
+        for places, weights in self.postings:
+            blocks: dict[int, float] = {}
+            for place, weight in zip(places, weights):
+                blocks[place // BLOCK_ITEMS] = max(weight, blocks.get(place // BLOCK_ITEMS, 0.0))
+            self.block_maxima.append(blocks)
+        self._blocks = [(np.array(list(blocks)), np.array(list(blocks.values()))) for blocks in self.block_maxima]
         self.longest = max((text.total() for text in texts), default=0)
 
     def search(self, terms: list[int], threshold: float) -> list[tuple[int, float]]:
-        """Places of all items that score at least ``threshold`` for the distinct ``terms``.
+        """Places of all items that score at least ``threshold`` for the distinct ``terms``, with their scores.
 
-        The lists are read side by side in the order of items. Items before the
-        first one whose lists' maxima could reach the threshold are skipped, as
-        are those whose blocks' maxima can't.
+        Only blocks of items whose maxima add up to the threshold are read.
         """
-        found, end = [], len(self.items)
-        cursors = [[self.postings[term][0][0], 0, term] for term in terms]  # item, place in the list, term
+        if not terms:
+            return []
+        blocks, maxima = (np.concatenate(part) for part in zip(*(self._blocks[term] for term in terms)))
+        bounds = np.bincount(blocks, maxima)
+        return [hit for block in np.flatnonzero(bounds >= threshold).tolist() for hit in self._search_block(terms, block, threshold)]
+
+    def _search_block(self, terms: list[int], block: int, threshold: float) -> Iterator[tuple[int, float]]:
+        """Read the terms' lists side by side in the order of items.
+
+        Items before the first one at which the maxima of the lists that have
+        come so far reach the threshold are skipped.
+        """
+        end = (block + 1) * BLOCK_ITEMS
+        cursors = []  # item, place in the list, term
+        for term in terms:
+            if block in self.block_maxima[term]:
+                at = bisect_left(self.postings[term][0], block * BLOCK_ITEMS)
+                cursors.append([self.postings[term][0][at], at, term])
         while True:
             cursors = sorted(cursor for cursor in cursors if cursor[0] < end)
             bound, pivot = 0.0, None
-            for cursor in cursors:
-                bound += self.maxima[cursor[2]]
+            for item, _, term in cursors:
+                bound += self.block_maxima[term][block]
                 if bound >= threshold:
-                    pivot = cursor[0]
+                    pivot = item
                     break
             if pivot is None:
-                return found
+                return
             for cursor in cursors:
                 if cursor[0] < pivot:
                     self._advance(cursor, pivot)
             here = [cursor for cursor in cursors if cursor[0] == pivot]
-            if sum(self.block_maxima[term][at // BLOCK_ITEMS] for _, at, term in here) >= threshold:
-                score = sum(self.postings[term][1][at] for _, at, term in here)
-                if score >= threshold:
-                    found.append((pivot, score))
+            score = sum(self.postings[term][1][at] for _, at, term in here)
+            if score >= threshold:
+                yield pivot, score
             for cursor in here:
                 self._advance(cursor, pivot + 1)
 
     def _advance(self, cursor: list[int], item: int) -> None:
-        items, at = self.postings[cursor[2]][0], cursor[1]
-        while at < len(items) and items[at] < item:
-            at += 1
-        cursor[0], cursor[1] = (items[at] if at < len(items) else len(self.items)), at
+        items = self.postings[cursor[2]][0]
+        cursor[1] = bisect_left(items, item, cursor[1])
+        cursor[0] = items[cursor[1]] if cursor[1] < len(items) else len(self.items) + BLOCK_ITEMS
 
 
 def overlap(wanted: list[str], terms: list[str], size: int) -> float:
@@ -148,49 +165,61 @@ def leaks(text: Column, index: BenchmarkIndex, threshold: float = 0.6, least_ove
     ``run_words`` words. Missing and empty texts hold no items.
     """
     step = max(1, index.longest)
+    tables: list[WordTable] = []  # filled in the task
 
     def describe(words: list[str]) -> np.ndarray:
         plain = (MARKS.sub("", word).lower() for word in words)
         return np.array([(-1 if not term else index.terms.get(term, len(index.terms))) for term in plain], np.int64)
 
-    def search(words: list[str], numbers: np.ndarray) -> list[dict]:
+    def passages(numbers: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, slice, np.ndarray, np.ndarray]]:
+        """The text, range, terms and words' places of each passage whose terms' maxima reach the threshold."""
+        terms = len(index.terms)
+        owners = np.repeat(np.arange(len(lengths)), lengths)
         places = np.flatnonzero(numbers >= 0)  # mere marks are no terms
-        numbers = numbers[places]
-        sums = np.concatenate([[0.0], np.cumsum(index.maxima[numbers])])
-        starts = np.arange(0, max(1, len(numbers) - step), step)
-        stops = np.minimum(starts + 2 * step, len(numbers))
-        best: dict[int, dict] = {}
-        for start, stop in zip(starts.tolist(), stops.tolist()):
-            if sums[stop] - sums[start] < threshold:
-                continue
-            known = np.unique(numbers[start:stop])
+        numbers, owners = numbers[places], owners[places]
+        firsts = np.searchsorted(owners, np.arange(len(lengths) + 1))
+        # Texts are numbered on in blocks of one step, with a free block after each; two blocks make a passage.
+        offsets = np.cumsum(np.concatenate([[0], np.diff(firsts) // step + 2]))
+        blocks = offsets[owners] + (np.arange(len(numbers)) - firsts[owners]) // step
+        known = numbers < terms
+        held = np.unique(blocks[known] * terms + numbers[known])
+        sums = np.bincount(held // terms, index.maxima[held % terms], offsets[-1] + 1)
+        for block in np.flatnonzero(sums[:-1] + sums[1:] >= threshold).tolist():
+            owner = int(np.searchsorted(offsets, block, side="right")) - 1
+            start = firsts[owner] + (block - offsets[owner]) * step
+            if start < firsts[owner + 1]:
+                yield owner, slice(start, min(start + 2 * step, firsts[owner + 1])), numbers, places
+
+    def search(split: list[list[str]]) -> list[list[dict]]:
+        words = [word for text in split for word in text]
+        lengths = np.array([len(text) for text in split])
+        best: list[dict[int, dict]] = [{} for _ in split]
+        for owner, passage, numbers, places in passages(tables[0].values(words), lengths):
+            known = np.unique(numbers[passage])
             known = known[known < len(index.terms)]
             if index.maxima[known].sum() < threshold:
                 continue
             for place, score in index.search(known.tolist(), threshold):
                 item = index.items[place]
-                terms = terms_of(" ".join(words[at] for at in places[start:stop].tolist()))
+                terms = terms_of(" ".join(words[at] for at in places[passage].tolist()))
                 question, answer = overlap(item.question, terms, run_words), overlap(item.answer, terms, run_words)
-                if min(question, answer) >= least_overlap and score > best.get(item.id, {"score": 0})["score"]:
-                    best[item.id] = {
+                if min(question, answer) >= least_overlap and score > best[owner].get(item.id, {"score": 0})["score"]:
+                    best[owner][item.id] = {
                         "item_id": item.id,
                         "score": float(score),
                         "question_overlap": question,
                         "answer_overlap": answer,
-                        "word": int(places[start]),
+                        "word": int(places[passage.start] - lengths[:owner].sum()),
                     }
-        return list(best.values())
+        return [list(items.values()) for items in best]
 
     @F.pandas_udf(LEAKS)
     def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        table = WordTable(describe)
+        tables[:] = [WordTable(describe)]
         for texts in batches:
             results = []
             for start, stop in text_pieces(texts.str.len().fillna(0).to_numpy(int)):
-                split = [(text or "").split() for text in texts.iloc[start:stop]]
-                numbers = table.values([word for words in split for word in words])
-                ends = np.cumsum([len(words) for words in split])
-                results += [search(words, numbers[end - len(words) : end]) for words, end in zip(split, ends.tolist())]
+                results += search([(text or "").split() for text in texts.iloc[start:stop]])
             yield pd.Series(results, dtype=object)
 
     return found(text)
