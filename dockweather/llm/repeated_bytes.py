@@ -18,6 +18,7 @@ from dockweather.llm.storage import stored
 from dockweather.llm.textops import mixed, signed, small_batches, text_pieces, window_minima
 
 WINDOW_STARTS = 1_000_000  # bytes handled at once
+NO_ID = -(1 << 63)
 PLACE_BITS = 20  # enough for a place among them
 BASE = 0x9E3779B97F4A7C15 | 1
 # Distinct surroundings of one core that a suffix array may hold.
@@ -32,8 +33,8 @@ def remove_repeats(documents: DataFrame, length: int = 400, id_column: str = "do
 
     Texts are read as UTF-8, a missing one as empty. A string counts as repeated
     if it starts anywhere else in the table, in the same text too; all of its
-    occurrences go. Matches don't cross texts. Rows that share an id must not
-    occur; ids are never missing.
+    occurrences go. Matches don't cross texts. Ids must be unique; one may be
+    missing.
 
     Half as long strings, the cores, are chosen where their hash is the smallest
     among all that lie in one ``length``-byte string. Equal strings thus hold
@@ -49,7 +50,9 @@ def remove_repeats(documents: DataFrame, length: int = 400, id_column: str = "do
     removed ``spans`` (start, end).
     """
     core = length // 2
-    rows = documents.select(F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
+    # Ids that can't be missing let both joins with the texts share one shuffle.
+    given = F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID))
+    rows = documents.select(given.alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
     anchors = stored(rows.mapInArrow(lambda batches: _anchors(batches, length, core), ANCHORS), "repeat-anchors")
     surroundings = anchors.groupBy("core", "context").agg(
         F.count("*").alias("n"), F.min("id").alias("id"), F.min_by("place", "id").alias("place")
@@ -78,7 +81,8 @@ def remove_repeats(documents: DataFrame, length: int = 400, id_column: str = "do
         .groupBy("id")
         .agg(F.collect_set("span").alias("spans"))
     )
-    return rows.join(spans, "id", "left").mapInArrow(_removed, RESULT).withColumnRenamed("id", id_column)
+    result = rows.join(spans, "id", "left").mapInArrow(_removed, RESULT)
+    return result.withColumn("id", F.nullif("id", F.lit(NO_ID))).withColumnRenamed("id", id_column)
 
 
 @cache
