@@ -1,6 +1,11 @@
 """The command line lists jobs and saves a job's result."""
 
+import pytest
+
 from dockweather.__main__ import available, main
+from dockweather.params import DemandParams, RegionParams
+from dockweather.plans.demand import weather_demand
+from dockweather.sources.tables import read_trips, read_weather_obs, read_weather_stations
 
 
 def test_lists_every_job(capsys):
@@ -15,3 +20,19 @@ def test_runs_a_job_to_parquet(spark, sf0001, scratch):
     back = spark.read.parquet(f"{scratch}/out")
     assert back.columns == ["date", "ride_station_id", "n_lines", "n_rides"]
     assert back.count() > 0
+
+
+def test_study_uses_its_settings(spark, sf0001, scratch):
+    out = f"{scratch}/study"
+    assert main(["study", sf0001, out, "--years", "2014", "--cap", "3", "--radius", "0.4"]) == 0
+    assert [row[0] for row in spark.read.parquet(f"{out}/weather/daily").select("year").distinct().collect()] == [2014]
+    tables = (read(spark, sf0001) for read in (read_trips, read_weather_stations, read_weather_obs))
+    expected = weather_demand(*tables, DemandParams(region=RegionParams(years=(2014,)), radius=0.4, cap=3))
+    saved = spark.read.parquet(f"{out}/engineered/station_day")
+    assert {row[0] for row in saved.filter("prcp IS NOT NULL").selectExpr("year(date)").collect()} == {2014}
+    assert saved.exceptAll(expected).isEmpty() and expected.exceptAll(saved).isEmpty()
+
+
+def test_other_jobs_refuse_settings():
+    with pytest.raises(SystemExit):
+        main(["station_day_demand", "in", "out", "--cap", "1"])
