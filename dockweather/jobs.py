@@ -188,7 +188,9 @@ def ride_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def radius_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every (dock, regional station) pair within 0.2 planar degrees."""
-    return demand_frames(*_inputs(spark, folder), DEFAULT).pairs
+    docks = rides.distinct_ride_stations(tables.read_trips(spark, folder))
+    regional = weather.filter_region(tables.read_weather_stations(spark, folder), DEFAULT.region)
+    return spatial.radius_join(docks, regional, DEFAULT.radius)
 
 
 def cap_neighbours(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,7 +273,7 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Quality metrics of raw daily weather, trips and averaged dock-day weather."""
     trips, stations, obs = _inputs(spark, folder)
-    f = demand_frames(trips, stations, obs, DEFAULT)
+    f = demand_frames(trips, stations, obs, DEFAULT, with_profile=True)
     return quality.full_report(trips, f.daily, f.docks, f.bridge, f.counts.select("date").distinct(), f.ride_profile)
 
 

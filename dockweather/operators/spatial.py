@@ -3,10 +3,10 @@
 Three exact operators, all built from grid equi-joins (no nested loops):
 
 - ``radius_join``: every (dock, station) pair within the radius. Both sides
-  get integer cells slightly wider than the radius, the dock side is
-  replicated to its 3 x 3 block of cells, and the squared distance filters
-  the candidates; the candidate count is a small constant multiple of the
-  true pairs. ``cap_neighbours`` then keeps the nearest k per dock.
+  get integer cells a quarter as wide as the radius, each dock is matched
+  with the block of cells around its own, and the squared distance filters
+  the candidates. Small cells spread a dense cluster over many join keys.
+  ``cap_neighbours`` then keeps the nearest k per dock.
 - ``nearest_within_radius``: the k nearest stations within the radius
   without listing all pairs, through a pyramid of grids (O(k) candidates per
   dock however dense the stations are). This builds the demand job's bridge.
@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from dockweather.session import checkpoint_dir
 
 # Widening factor of a grid cell over the radius, so floating-point rounding
-# cannot put two points within the radius two cells apart.
+# cannot put two points within the radius a cell too far apart.
 CELL_MARGIN = 1.0 + 1e-9
+CELLS_PER_RADIUS = 4
 
 
 def squared_radius(radius: float) -> float:
@@ -52,7 +53,7 @@ def radius_join(
     carried from the station side) for dist2 <= radius^2, boundary included.
     Docks or stations with a NULL or NaN coordinate never match.
     """
-    size = float(radius) * CELL_MARGIN
+    size = float(radius) * CELL_MARGIN / CELLS_PER_RADIUS
     limit = squared_radius(radius)
     d = docks.where(
         F.col("start_latitude").isNotNull()
@@ -67,7 +68,7 @@ def radius_join(
         & ~F.isnan("longitude")
     )
     dlat_cell, dlon_cell = _cells(F.col("start_latitude"), F.col("start_longitude"), size)
-    offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
+    offsets = F.sequence(F.lit(-CELLS_PER_RADIUS), F.lit(CELLS_PER_RADIUS))
     d = (
         d.withColumn("_i", F.explode(offsets))
         .withColumn("_j", F.explode(offsets))

@@ -36,24 +36,32 @@ class DemandOutputs:
 class DemandFrames:
     """Intermediate tables of one demand run.
 
-    The trip summary (dock-day counts, dock positions and the trip-rule
-    counts of the ride profile) is checkpointed on construction: the trips
-    are read once for all three. ``daily`` and ``bridge`` are
+    The trip summary (dock-day counts, dock positions and, with
+    ``with_profile``, the trip-rule counts of the ride profile) is
+    checkpointed on construction: the trips are read once for all of them. ``daily`` and ``bridge`` are
     checkpointed on first use, so every later consumer reads the stored
     table instead of scanning observations or re-running the neighbour
     search; ``daily_plan`` and ``bridge_plan`` are the same tables as
     unmaterialised plans, for callers that write them anyway. ``pairs``
-    (all pairs within the radius) is only computed when asked for.
+    (all pairs within the radius) is only computed when asked for. Without
+    ``with_profile`` no quality rule is evaluated and ``ride_profile`` is None.
     """
 
-    def __init__(self, trips: DataFrame, stations: DataFrame, obs: DataFrame, params: DemandParams = DemandParams()):
+    def __init__(
+        self,
+        trips: DataFrame,
+        stations: DataFrame,
+        obs: DataFrame,
+        params: DemandParams = DemandParams(),
+        with_profile: bool = False,
+    ):
         checkpoint_dir(trips.sparkSession)
         self.regional_stations = filter_region(stations, params.region)
         self.daily_plan = regional_weather(stations, obs, params.region)
-        rules = ride_rules()
+        rules = ride_rules() if with_profile else {}
         summary = trip_summary(trips, params.count_col, rules).checkpoint(eager=True)
         self.counts, positions = split_trip_summary(summary)
-        self.ride_profile = ride_quality_from_counts(summary_rule_counts(summary, len(rules)))
+        self.ride_profile = ride_quality_from_counts(summary_rule_counts(summary, len(rules))) if with_profile else None
         self.docks = positions.select(
             "ride_station_id", F.col("k.a").alias("start_latitude"), F.col("k.o").alias("start_longitude")
         )
@@ -71,7 +79,13 @@ class DemandFrames:
         return self.bridge_plan.checkpoint(eager=True)
 
 
-def demand_frames(trips: DataFrame, stations: DataFrame, obs: DataFrame, params: DemandParams = DemandParams()) -> DemandFrames:
+def demand_frames(
+    trips: DataFrame,
+    stations: DataFrame,
+    obs: DataFrame,
+    params: DemandParams = DemandParams(),
+    with_profile: bool = False,
+) -> DemandFrames:
     """Build the regional weather, dock positions and dock-station bridge.
 
     The bridge comes from ``nearest_within_radius``, which never lists every
@@ -81,7 +95,7 @@ def demand_frames(trips: DataFrame, stations: DataFrame, obs: DataFrame, params:
     ``spark.checkpoint.dir``) so every later use reads it instead of the
     trips. This runs one Spark job when called; see ``DemandFrames``.
     """
-    return DemandFrames(trips, stations, obs, params)
+    return DemandFrames(trips, stations, obs, params, with_profile)
 
 
 def weather_demand(trips: DataFrame, stations: DataFrame, obs: DataFrame, params: DemandParams = DemandParams()) -> DataFrame:
@@ -131,7 +145,7 @@ def run_weather_demand(
     otherwise it is computed from the raw observations and written to
     ``<out>/daily_weather``.
     """
-    f = demand_frames(trips, stations, obs, params)
+    f = demand_frames(trips, stations, obs, params, with_profile=True)
     steps = [lambda: f.bridge_plan.write.mode("overwrite").parquet(f"{out}/bridge")]
     if daily is None:
         steps.append(lambda: f.daily_plan.write.mode("overwrite").parquet(f"{out}/daily_weather"))

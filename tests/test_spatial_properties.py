@@ -3,7 +3,9 @@
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from dockweather.operators.spatial import cap_neighbours, radius_join, squared_radius
+from pyspark.sql import functions as F
+
+from dockweather.operators.spatial import CELL_MARGIN, CELLS_PER_RADIUS, cap_neighbours, radius_join, squared_radius
 
 # Coordinates on a 1/64-degree lattice: exact in binary, so many pairs sit
 # exactly on the radius and the boundary rule is exercised.
@@ -58,6 +60,15 @@ def test_radius_join_plan_has_no_nested_loop(spark):
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
+def test_a_dense_cluster_spreads_over_many_join_keys(spark):
+    d = spark.createDataFrame([(1, 0.1, 0.1)], "ride_station_id long, start_latitude double, start_longitude double")
+    s = spark.range(10_000).selectExpr("string(id) AS station_id", "id % 100 / 500 AS latitude", "int(id / 100) / 500 AS longitude")
+    size = 0.2 * CELL_MARGIN / CELLS_PER_RADIUS
+    largest = s.groupBy(F.floor(F.col("latitude") / size), F.floor(F.col("longitude") / size)).count().agg(F.max("count")).first()[0]
+    assert largest < 1_000
+    assert radius_join(d, s, 0.2).count() == 10_000
+
+
 # Clustered points: many stations packed near a few centres, some duplicated.
 cluster = st.tuples(st.sampled_from([(0.0, 0.0), (0.1, -0.05), (3.0, 3.0)]), st.integers(-40, 40), st.integers(-40, 40)).map(
     lambda t: (t[0][0] + t[1] / 512.0, t[0][1] + t[2] / 512.0)
