@@ -20,12 +20,12 @@ RECOMMENDED_CONF = {
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder the cluster names in ``spark.checkpoint.dir``, else the one given to ``setCheckpointDir``.
 
-    Raises when the session names none: the jobs never fall back to a
+    Raises when there is neither: the jobs never fall back to a
     machine-local folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
     if spark.sparkContext.getCheckpointDir() is None:

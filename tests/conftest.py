@@ -38,7 +38,7 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="dockweather-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="dockweather-ckpt-"))
     yield session
     session.stop()
 
