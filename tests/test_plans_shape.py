@@ -101,8 +101,8 @@ def test_neighbour_searches_use_equi_joins_only(spark, sf001):
         assert "NestedLoop" not in plan and "CartesianProduct" not in plan
 
 
-def test_enrichment_broadcasts_the_bounded_lookup(spark, sf001):
+def test_enrichment_broadcasts_a_small_lookup(spark, sf001):
     df = jobs.enrich_trips(spark, sf001)
     df.collect()
-    plan = _plan(df)
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    final, _, _ = _plan(df).partition("== Initial Plan ==")  # the join chosen from measured sizes
+    assert "BroadcastHashJoin" in final and "SortMergeJoin" not in final
