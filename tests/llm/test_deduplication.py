@@ -12,7 +12,7 @@ from dockweather.llm import repeated_bytes
 from dockweather.llm.components import components
 from dockweather.llm.exact_dedup import exact_duplicates
 from dockweather.llm.jaccard_join import similar_groups
-from dockweather.llm.passages import chains, shared_passages
+from dockweather.llm.passages import chains, common_words, shared_passages
 from dockweather.llm.repeated_bytes import merged, remove_repeats
 
 SCHEMA = "doc_id long, text string, component string, n int"
@@ -131,6 +131,42 @@ def test_shared_passages(spark):
     assert fuzzy["start_word"] == 50 and 0.9 < fuzzy["similarity"] < 1
 
 
+def test_shared_passages_with_words_put_in_and_left_out(spark):
+    random.seed(5)
+    def fresh(n):
+        return [f"w{random.randrange(10**9)}" for _ in range(n)]
+
+    passage = fresh(300)
+    longer = [word for at, word in enumerate(passage) for word in ([word] + fresh(1) if at % 25 == 12 else [word])]
+    shorter = [word for at, word in enumerate(passage) if at % 25 != 12]
+    texts = [" ".join(fresh(50) + p + fresh(50)) for p in (passage, longer, shorter)]
+    rows = sorted(shared_passages(table(spark, texts)).collect(), key=lambda row: row["doc_id"])
+    assert [tuple(row)[:6] for row in rows] == [(1, 50, 362, 0, 50, 350), (2, 50, 338, 0, 50, 350)]
+    assert [row["similarity"] for row in rows] == [300 / 312, 288 / 300]
+
+
+def test_passages_apart_are_found_on_their_own(spark):
+    random.seed(6)
+    def fresh(n):
+        return [f"w{random.randrange(10**9)}" for _ in range(n)]
+
+    front, back = fresh(200), fresh(200)
+    texts = [" ".join(front + fresh(150) + back) for _ in range(2)]
+    rows = shared_passages(table(spark, texts)).collect()
+    assert {tuple(row) for row in rows} == {(1, 0, 200, 0, 0, 200, 1.0), (1, 350, 550, 0, 350, 550, 1.0)}
+
+
+def test_common_words_match_the_full_table():
+    random.seed(7)
+    for _ in range(200):
+        one, two = ([random.randrange(6) for _ in range(random.randrange(30))] for _ in range(2))
+        table = [[0] * (len(two) + 1) for _ in range(len(one) + 1)]
+        for i, a in enumerate(one):
+            for j, b in enumerate(two):
+                table[i + 1][j + 1] = table[i][j] + 1 if a == b else max(table[i][j + 1], table[i + 1][j])
+        assert common_words(np.array(one, np.uint32), np.array(two, np.uint32)) == table[-1][-1]
+
+
 def test_chains_rise_in_both_texts():
     assert chains([0, 10, 20, 30], [100, 110, 5, 130], 5) == [[0, 1, 3]]
     assert sorted(chains([0, 5, 900, 905], [0, 5, 900, 905], 5)) == [[0, 1], [2, 3]]
