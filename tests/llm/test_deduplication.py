@@ -156,6 +156,22 @@ def test_passages_apart_are_found_on_their_own(spark):
     assert {tuple(row) for row in rows} == {(1, 0, 200, 0, 0, 200, 1.0), (1, 350, 550, 0, 350, 550, 1.0)}
 
 
+def test_shared_passages_with_many_edits(spark):
+    random.seed(8)
+    def fresh(n):
+        return [f"w{random.randrange(10**9)}" for _ in range(n)]
+
+    texts = []
+    for _ in range(40):
+        passage = fresh(60)
+        near = list(passage)
+        for at in random.sample(range(2, 58), 9):
+            near[at] = fresh(1)[0]
+        texts += [" ".join(fresh(30) + p + fresh(30)) for p in (passage, near)]
+    found = {(row["doc_id"], row["other_id"]) for row in shared_passages(table(spark, texts)).collect()}
+    assert found <= {(i + 1, i) for i in range(0, 80, 2)} and len(found) >= 38
+
+
 def test_common_words_match_the_full_table():
     random.seed(7)
     for _ in range(200):
