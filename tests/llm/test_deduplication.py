@@ -172,6 +172,21 @@ def test_shared_passages_with_many_edits(spark):
     assert found <= {(i + 1, i) for i in range(0, 80, 2)} and len(found) >= 38
 
 
+def test_shared_passages_made_of_parts_of_earlier_texts(spark):
+    random.seed(9)
+    def fresh(n):
+        return [f"w{random.randrange(10**9)}" for _ in range(n)]
+
+    texts, want = [], set()
+    for sizes in [(38, 38)] * 10 + [(30, 30)] * 10 + [(14, 13, 13)] * 10:
+        parts = [fresh(size) for size in sizes]
+        whole = [word for part in parts for word in part]
+        texts += [" ".join(fresh(30) + p + fresh(30)) for p in (*parts, whole, whole)]
+        want.add((len(texts) - 1, len(texts) - 2, 30, 30 + len(whole)))
+    rows = shared_passages(table(spark, texts)).collect()
+    assert {(row["doc_id"], row["other_id"], row["start_word"], row["end_word"]) for row in rows} == want
+
+
 def test_common_words_match_the_full_table():
     random.seed(7)
     for _ in range(200):
