@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockweather.llm.samples import fitted, labelled_sample
+from dockweather.llm.samples import UNKNOWN, fitted, labelled_sample
 from dockweather.llm.textops import WordTable, text_pieces
 
 BUCKETS = 1 << 16
@@ -93,7 +93,10 @@ def quality_score(text: Column, model: dict[str, np.ndarray]) -> Column:
     """The probability, 0 to 1, that the whole text is of good quality.
 
     Missing and empty texts get the score of a text without words.
+    Under an empty model every text scores 0.5.
     """
+    if not model:
+        return F.lit(UNKNOWN)
     shares, bias = model["features"], float(model["bias"][0])
 
     def describe(words: list[bytes]) -> np.ndarray:

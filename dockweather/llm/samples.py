@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+UNKNOWN = 0.5  # the score of every text where nothing could be learned
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, usable: Column, rows_per_class: int) -> DataFrame:
     """Texts (``text``, ``label``) of up to ``rows_per_class`` documents of either label.
@@ -25,10 +26,15 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, usable:
 
 
 def fitted(sample: DataFrame, fit: Callable[[list[str], np.ndarray], dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
-    """Run ``fit(texts, labels)`` in one task over the bounded sample; returns its arrays of float32."""
+    """Run ``fit(texts, labels)`` in one task over the bounded sample; returns its arrays of float32.
+
+    A sample without both labels teaches nothing and gives an empty model.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = sorted((row for batch in batches for row in batch.to_pylist()), key=lambda row: (row["doc_id"], row["text"]))
+        if len({row["label"] for row in rows}) < 2:
+            return
         model = fit([row["text"] for row in rows], np.array([row["label"] for row in rows], int))
         yield pa.RecordBatch.from_pylist([{"name": k, "data": np.asarray(v, np.float32).tobytes()} for k, v in model.items()])
 

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockweather.llm.samples import fitted, labelled_sample
+from dockweather.llm.samples import UNKNOWN, fitted, labelled_sample
 from dockweather.llm.textops import WordTable, text_pieces
 
 # The kernel compares strings by their subsequences of three characters. One
@@ -28,7 +28,7 @@ STRIDE = 6
 WEIGHTS = np.array([DECAY**span for span in range(SPAN + 1)] + [0.0, 0.0], np.float32)  # by span, 3 bits
 OFFSETS = [(j, k) for k in range(2, SPAN + 1) for j in range(1, k)]
 NOTHING = -2.0  # score of a text without strings
-SPELLED = re.compile(r"(?<!\S)(?:\w[\s.\-_*]+){2,}\w(?!\S)")
+SPELLED = re.compile(r"(?<!\S)(?:[^\W_][\s.\-_*]+){2,}[^\W_](?!\S)")  # no character fits two places, so a search takes linear time
 MARKS = re.compile(r"[\W_]+")
 
 
@@ -211,8 +211,10 @@ def toxicity_score(text: Column, model: dict[str, np.ndarray]) -> Column:
     """The probability, 0 to 1, that the text holds an insult: that of its most toxic word.
 
     Reads the whole text. Missing and empty texts get the score of a text
-    without words, which is low.
+    without words, which is low. Under an empty model every text scores 0.5.
     """
+    if not model:
+        return F.lit(UNKNOWN)
     weights = model["weights"]
     intercept, slope, shift = (float(x) for x in model["scale"])
 

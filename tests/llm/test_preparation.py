@@ -112,6 +112,23 @@ def test_held_out_accuracy(labelled, fit, score, label):
     assert sum((row["score"] > 0.5) == row[label] for row in held) >= 0.97 * len(held)
 
 
+@pytest.mark.parametrize(
+    ("fit", "score"), [(quality.quality_model, quality.quality_score), (toxicity.toxicity_model, toxicity.toxicity_score)]
+)
+@pytest.mark.parametrize("known", ["false", "quality = 1 AND toxic = 0"])
+def test_scores_without_labels_of_both_kinds(labelled, fit, score, known):
+    documents, labels = labelled
+    model = fit(documents, labels.filter(known), F.lit(True))
+    assert {row[0] for row in documents.select(score(F.col("text"), model)).collect()} == {0.5}
+    assert documents.limit(0).select(score(F.col("text"), fit(documents, labels, F.lit(True)))).count() == 0
+
+
+def test_long_runs_of_marks_are_no_spelled_words():
+    blank = "Name: " + "_" * 100_000 + "."
+    assert toxicity.strings_of(blank) == toxicity.strings_of(blank + " " + blank)
+    assert "krotz" in toxicity.strings_of("see__ k_r_o_t_z")
+
+
 def test_toxicity_sees_through_disguise(labelled, spark):
     model = toxicity.toxicity_model(*labelled, F.lit(True))
     texts = ["lose k.r.o.t.z.w.i.c.k now", "k r o t z w i c k", "a krotxzwick", "tale stone liner"]
