@@ -8,10 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockweather.llm import decontamination, exact_dedup, packing, passages, quality, repeated_bytes, sharding, toxicity, warc
+from dockweather.llm.clustering import cluster_vectors
 from dockweather.llm.jaccard_join import similar_groups
+from dockweather.llm.mixing import mix_sources
+from dockweather.llm.token_alignment import align_tokens
 from dockweather.session import work_dir
 
 TOKENIZER = "word_bpe_49k.json"
+ALIGNED_TOKENIZERS = "byte_bpe_50k.json", "piece_bpe_32k.model"
 END_TOKEN = 2
 SHARDS = 8
 
@@ -110,3 +114,22 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """List the benchmark items that each document holds."""
     return decontamination.contaminated(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Choose documents so that their sources reach their target sizes in words."""
+    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
+    mixed = mix_sources(read(spark, folder, "documents"), words, F.array("source"))
+    return mixed.select(
+        "doc_id", "size", F.get("source_sizes", F.lit(0)).alias("source_size"), F.get("targets", F.lit(0)).alias("target"), "taken"
+    )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Align the tokens of two tokenizers on all documents, and count their pairs."""
+    return align_tokens(read(spark, folder, "documents"), *(os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ALIGNED_TOKENIZERS))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster all embeddings around 40 centroids."""
+    return cluster_vectors(read(spark, folder, "embeddings"))
