@@ -7,7 +7,7 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +19,16 @@ from pyspark.sql import functions as F
 from dockweather.llm.storage import stored
 from dockweather.llm.textops import small_batches
 
-BLOCK_BYTES = 24 << 20  # text whose pairs are sorted together
-WORDS_HELD = 600_000
+BLOCK_BYTES = 8 << 20  # text whose pairs are sorted together
+WORDS_HELD = 400_000
 SPACE = "\u2581"  # the piece vocabulary's sign for a space
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 # Neither tokenizer joins a space to a visible character before it. White space
 # before the space, or none after it, could change how the text is split.
-BETWEEN_WORDS = re.compile(r"(?<=[!-~¡-ᙿ⺀-⿿、-퟿]) (?!\Z)")
+VISIBLE = r"[!-~¡-ᙿ⺀-⿿、-퟿]"
+BETWEEN_WORDS = re.compile(rf"(?<={VISIBLE}) (?!\Z)")
+ENDS_VISIBLY = re.compile(rf"{VISIBLE}\Z")
+LOW = 0xFFFFFFFF
 
 DOCUMENTS = "id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 ENCODED = f"block long, number int, {DOCUMENTS}, radix int, pairs binary, records binary"
@@ -115,14 +118,19 @@ class AlignedWords:
         samples = [chr(n) for n in (*range(0x800), *range(0x800, 0xD800, 0x40), *range(0xE000, 0x110000, 0x1000))]
         letters = {letter: byte for c in samples for letter, byte in zip(to_letters.pre_tokenize_str(c)[0][0], c.encode())}
         vocabulary = self._a.get_vocab()
-        self._a_bytes = [b""] * (max(vocabulary.values()) + 1)
+        self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
         for token, number in vocabulary.items():
-            self._a_bytes[number] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
-        self._b_bytes = []
+            self.a_bytes[number] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
+        self.b_bytes = []
         for number in range(self._b.get_piece_size()):
             piece = self._b.id_to_piece(number)
             byte = BYTE_PIECE.fullmatch(piece)
-            self._b_bytes.append(bytes([int(byte[1], 16)]) if byte else piece.replace(SPACE, " ").encode())
+            self.b_bytes.append(bytes([int(byte[1], 16)]) if byte else piece.replace(SPACE, " ").encode())
+        self._sizes = [np.fromiter(map(len, known), np.int64, len(known)) for known in (self.a_bytes, self.b_bytes)]
+        # Each id as text with what follows it: more of its side, or the next one.
+        signs = [f"{i}{mark}" for known, marks in ((self.a_bytes, ",|"), (self.b_bytes, ",;")) for i in range(len(known)) for mark in marks]
+        self._signs = np.array(signs, object)
+        self._sign_sizes = np.fromiter(map(len, signs), np.int64, len(signs))
         self.clear()
 
     def clear(self) -> None:
@@ -134,88 +142,101 @@ class AlignedWords:
 
     def add(self, words: set[str]) -> None:
         """Align the words not seen yet."""
-        new = [word for word in words if word not in self.numbers]
-        counts, pairs, starts = [], [], []
-        coded = self._a.encode_batch_fast([" " + word for word in new], add_special_tokens=False)
-        for word, a, b in zip(new, coded, self._b.encode(new, num_threads=1)):
-            self.numbers[word] = len(self.groups)
-            groups, linked = self._aligned((" " + word).encode(), a.ids, b)
-            self.groups.append(groups)
-            counts.append((len(a.ids), len(b), groups.count(";") + 1, len(linked)) if groups else (0, 0, 0, 0))
-            pairs += linked
-            starts.append(len(pairs))
-        if new:
-            self.counts = np.concatenate([self.counts, np.array(counts, np.int64)])
-            self.starts = np.concatenate([self.starts, len(self.pairs) + np.array(starts, np.int64)])
-            self.pairs = np.concatenate([self.pairs, np.array(pairs, np.int64)])
-
-    def _aligned(self, text: bytes, a: list[int], b: list[int]) -> tuple[str | None, list[int]]:
-        ones, twos = [self._a_bytes[i] for i in a], [self._b_bytes[i] for i in b]
-        if b"".join(ones) != text or b"".join(twos) != text:
-            return None, []
-        if len(a) == len(b) == 1:
-            return f"{a[0]}|{b[0]}", [a[0] << 32 | b[0]]
-        groups, links = [], []
-        i = j = first = other = end_a = end_b = 0
-        while i < len(a):
-            links.append(a[i] << 32 | b[j])
-            left_a, left_b = end_a + len(ones[i]), end_b + len(twos[j])
-            if left_a <= left_b:
-                i, end_a = i + 1, left_a
-            if left_b <= left_a:
-                j, end_b = j + 1, left_b
-            if left_a == left_b:
-                groups.append(f"{','.join(map(str, a[first:i]))}|{','.join(map(str, b[other:j]))}")
-                first, other = i, j
-        return ";".join(groups), links
+        plain, other = [], []
+        for word in words - self.numbers.keys():
+            if SPACE in word:
+                self._remember([word], [None], np.zeros((1, 4), np.int64), np.zeros(0, np.int64))
+            else:
+                (plain if ENDS_VISIBLY.search(word) else other).append(word)
+        for start in range(0, len(plain), 50_000):
+            self._align(plain[start : start + 50_000], 200)
+        self._align(other, 1)
+
+    def _remember(self, words: list[str], groups: list, counts: np.ndarray, pairs: np.ndarray) -> None:
+        self.numbers.update(zip(words, range(len(self.groups), len(self.groups) + len(words))))
+        self.groups += groups
+        self.counts = np.concatenate([self.counts, counts])
+        self.starts = np.concatenate([self.starts, len(self.pairs) + np.cumsum(counts[:, 3])])
+        self.pairs = np.concatenate([self.pairs, pairs])
+
+    def _align(self, words: list[str], together: int) -> None:
+        """Encode words, so many of them as one text, and split the tokens by their bytes."""
+        if not words:
+            return
+        texts = [" ".join(words[at : at + together]) for at in range(0, len(words), together)]
+        a = [i for coded in self._a.encode_batch_fast([" " + text for text in texts], add_special_tokens=False) for i in coded.ids]
+        b = [i for coded in self._b.encode(texts, num_threads=1) for i in coded]
+        whole = " ".join(["", *words]).encode()
+        if any(b"".join(map(known.__getitem__, ids)) != whole for known, ids in ((self.a_bytes, a), (self.b_bytes, b))):
+            if len(words) == 1:
+                self._remember(words, [None], np.zeros((1, 4), np.int64), np.zeros(0, np.int64))
+            else:
+                self._align(words[: len(words) // 2], together)
+                self._align(words[len(words) // 2 :], together)
+            return
+        a, b = np.array(a, np.int64), np.array(b, np.int64)
+        ends = np.cumsum([len(word.encode()) + 1 for word in words])
+        a_ends, b_ends = (np.cumsum(sizes[ids]) for sizes, ids in zip(self._sizes, (a, b)))
+        cuts = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
+        again = np.diff(cuts, prepend=0) == 0
+        cuts, common = cuts[~again], cuts[again]
+        pairs = a[np.searchsorted(a_ends, cuts)] << 32 | b[np.searchsorted(b_ends, cuts)]
+        upto = np.stack([np.searchsorted(places, ends, side="right") for places in (a_ends, b_ends, common, cuts)], axis=1)
+
+        a_groups, b_groups = np.searchsorted(common, a_ends), np.searchsorted(common, b_ends)
+        signs = np.concatenate([2 * a + (a_ends == common[a_groups]), 2 * (len(self.a_bytes) + b) + (b_ends == common[b_groups])])
+        signs = signs[np.argsort(np.concatenate([2 * a_groups, 2 * b_groups + 1]), kind="stable")]
+        written = "".join(self._signs[signs].tolist())
+        stops = np.cumsum(self._sign_sizes[signs])[upto[:, 0] + upto[:, 1] - 1].tolist()
+        groups = [written[start : stop - 1] for start, stop in zip([0, *stops], stops)]
+        self._remember(words, groups, np.diff(upto, axis=0, prepend=0), pairs)
 
 
 def aligned_block(texts: list[list[str]], words: AlignedWords) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The groups' digest and counts of each split text, and its distinct words as rows (text, word, times)."""
+    """The groups' digest and counts of each split text, and all words as text's place * 2^32 + word's number."""
     words.add(set().union(*texts))
-    lengths = np.array([len(text) for text in texts], np.int64)
-    numbers = np.fromiter((words.numbers[word] for text in texts for word in text), np.int64, lengths.sum())
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    numbers = np.fromiter(map(words.numbers.__getitem__, chain.from_iterable(texts)), np.int64, lengths.sum())
+    stops, groups = np.cumsum(lengths), [words.groups[number] for number in numbers.tolist()]
+    digests = []
+    for start, stop in zip([0, *stops.tolist()], stops.tolist()):
+        held = groups[start:stop]
+        digests.append("" if not held or None in held else hashlib.sha256(";".join(held).encode()).hexdigest())
+    sums = np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(words.counts[numbers], axis=0)])
+    whole = np.fromiter(map(bool, digests), bool, len(digests))
+    counts = (sums[stops] - sums[stops - lengths]) * whole[:, None]
     owners = np.repeat(np.arange(len(texts)), lengths)
-    counts = np.zeros((len(texts), 4), np.int64)
-    np.add.at(counts, owners, words.counts[numbers])
-    digests, ends = [], np.cumsum(lengths).tolist()
-    places = numbers.tolist()
-    for start, end in zip([0, *ends], ends):
-        groups = [words.groups[place] for place in places[start:end]]
-        digests.append("" if not groups or None in groups else hashlib.sha256(";".join(groups).encode()).hexdigest())
-    whole = np.array([digest != "" for digest in digests], bool)
-    counts[~whole] = 0
-    held, times = np.unique((owners << 32 | numbers)[whole[owners]], return_counts=True)
-    return digests, counts, np.stack([held >> 32, held & 0xFFFFFFFF, times], axis=1)
+    return digests, counts, (owners << 32 | numbers)[whole[owners]]
 
 
 def sorted_runs(held: np.ndarray, words: AlignedWords, partitions: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The runs of a block: radix, its pairs (A, B, documents) in order, and their records (documents, links)."""
-    known, places = np.unique(held[:, 1], return_inverse=True)
+    owners, numbers = held >> 32, held & LOW
+    known = np.flatnonzero(np.bincount(numbers, minlength=len(words.groups)))
     sizes = words.starts[known + 1] - words.starts[known]
-    offsets = np.cumsum(sizes) - sizes
-    links = words.pairs[np.repeat(words.starts[known] - offsets, sizes) + np.arange(sizes.sum())]
+    offsets = np.zeros(len(words.groups), np.int64)
+    offsets[known] = np.cumsum(sizes) - sizes
+    links = words.pairs[np.repeat(words.starts[known] - offsets[known], sizes) + np.arange(sizes.sum())]
     pairs, ranks = np.unique(links, return_inverse=True)
-    order = np.lexsort((pairs, (pairs >> 32) % partitions))
+    radixes = (pairs >> 32) % partitions
+    order = np.argsort(radixes, kind="stable")
     place = np.empty(len(order), np.int64)
     place[order] = np.arange(len(order))
-    pairs, ranks = pairs[order], place[ranks]
-    # From words to pairs: each text's word stands for all of its links.
-    sizes, firsts = sizes[places], offsets[places]
-    starts = np.cumsum(sizes) - sizes
-    rows = np.repeat(np.arange(len(held)), sizes)
-    found = ranks[np.arange(len(rows)) + (firsts - starts)[rows]] << 32 | held[rows, 0]
-    order = np.argsort(found, kind="stable")
-    found, times = found[order], held[rows, 2][order]
+    pairs, radixes, ranks = pairs[order], radixes[order], place[ranks]
+    # Each word stands for all of its links.
+    sizes = words.starts[numbers + 1] - words.starts[numbers]
+    shifts = offsets[numbers] - (np.cumsum(sizes) - sizes)
+    found = ranks[np.arange(sizes.sum()) + np.repeat(shifts, sizes)] << 32 | np.repeat(owners, sizes)
+    found.sort()
     first = np.flatnonzero(np.diff(found, prepend=-1))
-    links, found = np.add.reduceat(times, first) if len(first) else times, found[first]
+    times, found = np.diff(first, append=len(found)), found[first]
     documents = np.bincount(found >> 32, minlength=len(pairs))
-    ends = np.cumsum(documents)
-    cuts = np.flatnonzero(np.diff((pairs >> 32) % partitions, prepend=-1)).tolist() + [len(pairs)]
-    for start, end in zip(cuts, cuts[1:]):
-        records = slice(ends[start] - documents[start], ends[end - 1])
-        run = np.stack([pairs[start:end] >> 32, pairs[start:end] & 0xFFFFFFFF, documents[start:end]])
-        yield int(run[0, 0]) % partitions, run, np.stack([found[records] & 0xFFFFFFFF, links[records]])
+    stops = np.cumsum(documents)
+    cuts = [*np.flatnonzero(np.diff(radixes, prepend=-1)).tolist(), len(pairs)]
+    for start, stop in zip(cuts, cuts[1:]):
+        records = slice(stops[start] - documents[start], stops[stop - 1])
+        run = np.stack([pairs[start:stop] >> 32, pairs[start:stop] & LOW, documents[start:stop]])
+        yield int(radixes[start]), run, np.stack([found[records] & LOW, times[records]])
 
 
 def _packed(*parts: np.ndarray) -> bytes:
@@ -243,8 +264,7 @@ def _encoded(batches: Iterator[pa.RecordBatch], tokenizers: tuple[str, str], par
     for batch in small_batches(batches, "text"):
         ids, texts = (column.to_pylist() for column in batch.columns)
         digests, counts, found = aligned_block([BETWEEN_WORDS.split(text) if text else [] for text in texts], words)
-        found[:, 0] += count
-        held.append(found)
+        held.append(found + (count << 32))
         numbers = pa.array(np.arange(count, count + len(ids)), pa.int32())
         nothing = [pa.nulls(len(ids), field.type) for field in list(ENCODED_SCHEMA)[-3:]]
         blocks = pa.array(np.full(len(ids), block))

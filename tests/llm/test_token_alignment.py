@@ -30,7 +30,7 @@ def direct(texts, paths):
     for text in texts:
         whole = (" " + text).encode() if text else b""
         sides = []
-        for ids, known in ((a.encode(" " + (text or ""), add_special_tokens=False).ids, table._a_bytes), (b.encode(text or ""), table._b_bytes)):
+        for ids, known in ((a.encode(" " + (text or ""), add_special_tokens=False).ids, table.a_bytes), (b.encode(text or ""), table.b_bytes)):
             spans, at = [], 0
             for i in ids:
                 spans.append((i, at, at + len(known[i])))
