@@ -27,6 +27,9 @@ TRIPS = T.StructType(
     ]
 )
 
+# What a publisher's trip file says of a trip; the loader's own columns are not in it.
+DELIVERED_TRIP = T.StructType([field for field in TRIPS.fields if field.name not in ("trip_id", "source_file", "loaded_at")])
+
 WEATHER_STATIONS = T.StructType(
     [
         T.StructField("station_id", T.StringType()),

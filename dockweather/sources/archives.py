@@ -2,7 +2,8 @@
 
 ``binaryFile`` lists the archives and hands each one to a task as bytes; a
 ``mapInPandas`` function walks the archive's CSV members and yields their
-rows in bounded chunks, binding columns by each member's header. Members
+rows in bounded chunks, binding columns by each member's header, in which
+spaces may stand for underscores. Members
 that are not CSV are ignored. An archive cannot be split, so each is decoded
 by one task; the rows are then cast by Spark and can be repartitioned and
 saved as Parquet.
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockweather import schemas
+from dockweather.sources.csv_files import column_name
 
 CHUNK_ROWS = 50_000
 
@@ -40,6 +42,7 @@ def _member_rows(columns: list[str]):
                                 chunksize=CHUNK_ROWS,
                             )
                             for chunk in reader:
+                                chunk.columns = map(column_name, chunk.columns)
                                 missing = [c for c in columns if c not in chunk.columns]
                                 if missing:
                                     raise ValueError(f"{path}!{info.filename}: header lacks {', '.join(missing)}")

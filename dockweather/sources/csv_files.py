@@ -122,14 +122,3 @@ MAX_RECORDS_PER_FILE = 5_000_000
 def write_typed_table(df: DataFrame, path: str) -> None:
     """Save ingested rows as a Parquet table."""
     df.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(path)
-
-
-def read_station_list(spark: SparkSession, path: str) -> DataFrame:
-    """A saved regional station list (CSV with a header) with typed coordinates."""
-    raw = spark.read.options(**CSV_TEXT_OPTIONS).option("header", True).option("inferSchema", False).csv(path)
-    return raw.select(
-        *[
-            F.col(f.name).try_cast(f.dataType).alias(f.name) if f.name in raw.columns else F.lit(None).cast(f.dataType).alias(f.name)
-            for f in schemas.WEATHER_STATIONS.fields
-        ]
-    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from dockweather import jobs
 from dockweather.operators import quality
 from dockweather.sources import tables
-from dockweather.sources.csv_files import read_station_list
+from dockweather.sources.records import read_station_list
 from tests.helpers import assert_same_rows
 
 
@@ -63,7 +63,7 @@ def test_scans_read_only_needed_columns(spark, sf001):
 def test_station_list_csv(spark, scratch):
     with open(f"{scratch}/stations_roi.csv", "w") as fh:
         fh.write("station_id,latitude,longitude,elevation,name\nW1,40.5,-74.25,-999.9,PLACE ONE\nW2,bad,-74,,PLACE TWO\n")
-    rows = sorted(map(tuple, read_station_list(spark, f"{scratch}/stations_roi.csv").collect()))
+    rows = sorted(map(tuple, read_station_list(spark, f"{scratch}/stations_roi.csv", "station_id").collect()))
     assert rows[0][:4] == ("W1", 40.5, -74.25, -999.9)
     assert rows[1][1] is None and rows[1][5] == "PLACE TWO"
 

@@ -67,8 +67,9 @@ def test_weather_daily_files_skip_station_list(spark, scratch):
 
 def test_zip_archives_ignore_other_members(spark, scratch):
     for k, cols in enumerate([HEADER, HEADER[::-1]]):
+        header = ",".join(cols)
         with zipfile.ZipFile(os.path.join(scratch, f"drop_{k}.zip"), "w") as zf:
-            zf.writestr(f"trips_{k}.csv", _lines(spark, cols))
+            zf.writestr(f"trips_{k}.csv", _lines(spark, cols).replace(header, header.replace("_", " ") if k else header))
             zf.writestr("readme.md", "not a csv member\n")
     got = archives.scan_zipped_trips(spark, scratch)
     want = H.trips(spark).unionAll(H.trips(spark))
