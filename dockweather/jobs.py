@@ -11,19 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockweather.operators import enrich, model, quality, rides, spatial, studies, weather
+from dockweather.operators import effects, enrich, model, quality, rides, spatial, studies, weather
 from dockweather.params import DemandParams, RegionParams
 from dockweather.plans import analysis, exports, reuse
 from dockweather.plans import regional as regional_plans
 from dockweather.plans.demand import demand_frames, run_weather_demand, weather_demand, weather_demand_from
 from dockweather.plans.end_to_end import end_to_end
+from dockweather.plans.quarantine import quarantine_trips as save_quarantined
 from dockweather.plans.regional import regional_weather, save_regional_weather
 from dockweather.session import saved_dir, work_dir
 from dockweather.sinks.quality_json import write_quality_json as write_quality_json_sink
-from dockweather.sources import tables
+from dockweather.sources import records, tables
 
 DEFAULT = DemandParams()
 SAMPLE_SEED = 7
+BACKTEST_CUTOFF = "2014-02-01"
 
 
 def _inputs(spark: SparkSession, folder: str):
@@ -335,6 +337,34 @@ def weather_effects_by_usertype(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.weather_effects_by_usertype(trips, _demand(spark, folder).checkpoint(), ["Subscriber", "Customer"])
 
 
+def temperature_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Rate ratios of the weekday and rain flags and of 5-degree temperature bands, fitted together."""
+    return effects.temperature_effects(_demand(spark, folder))
+
+
+def weather_effect_confidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Standard errors and 95% limits of the weekday and rain effects, clustered by date."""
+    return effects.effect_confidence(_demand(spark, folder))
+
+
+def demand_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The last month's dock-days, predicted from earlier ones without and with temperature."""
+    return effects.demand_backtest(_demand(spark, folder), BACKTEST_CUTOFF)
+
+
+def dock_day_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Dock-days with their weather, idle ones between a dock's first and last ride included."""
+    f = demand_frames(*_inputs(spark, folder), DEFAULT)
+    return enrich.dock_day_panel(f.counts, f.bridge_plan, f.daily_plan)
+
+
+def weather_station_crosscheck(spark: SparkSession, folder: str) -> DataFrame:
+    """Each regional weather station's readings against the mean of its neighbours."""
+    _, stations, obs = _inputs(spark, folder)
+    regional = weather.filter_region(stations, DEFAULT.region)
+    return studies.weather_station_crosscheck(regional, regional_weather(stations, obs, DEFAULT.region).checkpoint())
+
+
 def hourly_demand_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Trip lines by start hour, weekday or weekend, and user type."""
     return studies.hourly_demand_profile(tables.read_trips(spark, folder))
@@ -434,3 +464,14 @@ def end_to_end_run(spark: SparkSession, folder: str) -> DataFrame:
     """The whole study from raw tables to coefficients in one restartable run."""
     trips, stations, obs = _inputs(spark, folder)
     return end_to_end(spark, trips, stations, obs, saved_dir(spark, "end_to_end", folder), DEFAULT, 0.05, SAMPLE_SEED)
+
+
+def quarantine_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Save clean trips and those that fail a quality check apart; return the failed checks."""
+    return save_quarantined(tables.read_trips(spark, folder), work_dir(spark, "quarantine"))
+
+
+def ingest_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the trips of all delivered files as a typed table, faulty records and files apart; return the trips."""
+    files = spark.read.parquet(f"{folder}/delivered_files.parquet")
+    return records.save_delivered_trips(files, work_dir(spark, "delivered_trips"))

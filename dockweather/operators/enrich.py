@@ -94,6 +94,28 @@ def station_day_from_counts(counts: DataFrame, bridge: DataFrame, daily: DataFra
     )
 
 
+def dock_day_panel(counts: DataFrame, bridge: DataFrame, daily: DataFrame) -> DataFrame:
+    """Every dock on every ride date from its first to its last, idle ones with 0 lines and rides.
+
+    ``counts`` is that of ``station_day_counts``; rows without a dock or date are
+    left out. A ride date is one on which any trip started, at whichever dock.
+    Each dock's idle days come from expanding its row over the calendar, and all
+    days get the neighbours' mean weather like active ones.
+    """
+    active = counts.where(F.col("date").isNotNull() & F.col("ride_station_id").isNotNull())
+    calendar = counts.where(F.col("date").isNotNull()).select(F.collect_set("date")).scalar()
+    spans = active.groupBy("ride_station_id").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
+    days = F.explode(F.filter("_calendar", lambda day: day.between(F.col("_first"), F.col("_last"))))
+    panel = spans.withColumn("_calendar", calendar).select(days.alias("date"), "ride_station_id")
+    return (
+        panel.join(active, ["date", "ride_station_id"], "left")
+        .join(bridge.select("ride_station_id", "weather_station_id"), "ride_station_id", "left")
+        .join(_daily_keyed(daily), ["weather_station_id", "date"], "left")
+        .groupBy("date", "ride_station_id")
+        .agg(*[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("n_lines", "n_rides")], *[mean_of_tenths(m).alias(m) for m in _MEASURES])
+    )
+
+
 def enrich_trips(trips: DataFrame, lookup: DataFrame) -> DataFrame:
     """Every trip line with parsed times, ride date and its dock-day weather.
 

@@ -152,7 +152,13 @@ def _clean_stations(stations: DataFrame) -> DataFrame:
 
 
 def nearest_within_radius(
-    docks: DataFrame, stations: DataFrame, radius: float = 0.2, k: int = 20, levels: int = 16
+    docks: DataFrame,
+    stations: DataFrame,
+    radius: float = 0.2,
+    k: int = 20,
+    levels: int = 16,
+    places: int | None = None,
+    others_only: bool = False,
 ) -> DataFrame:
     """The ``k`` nearest stations within ``radius`` of each dock, ranked 1..k.
 
@@ -170,9 +176,15 @@ def nearest_within_radius(
     every station within the bound, and keeps the k nearest within the
     radius. Every step is an equi-join on (level, cell) or a grouped
     aggregate; the ranking uses a ``row_number() <= k`` group limit.
+
+    With ``places`` squared distances are rounded to so many decimal places
+    before they are compared, so equal ones tie however they were computed.
+    With ``others_only`` a station is no neighbour of a dock with its own id,
+    which joins a table of stations with itself.
     """
-    size0 = float(radius) * CELL_MARGIN
     limit = squared_radius(radius)
+    rounding = 10.0**-places if places is not None else 0.0
+    size0 = max(float(radius), (limit + rounding) ** 0.5) * CELL_MARGIN
     d = _clean_docks(docks)
     s = _clean_stations(stations)
 
@@ -201,15 +213,19 @@ def nearest_within_radius(
 
     per_level = around(d.withColumn("level", F.explode(level_list)), "level")
     block = per_level.join(counts, ["level", "cx", "cy"]).groupBy("ride_station_id", "level").agg(F.sum("n").alias("n"))
-    chosen = block.groupBy("ride_station_id").agg(F.max(F.when(F.col("n") >= k, F.col("level"))).alias("bound_level"))
+    chosen = block.groupBy("ride_station_id").agg(F.max(F.when(F.col("n") >= k + int(others_only), F.col("level"))).alias("bound_level"))
 
     dist2 = (F.col("start_latitude") - F.col("latitude")) * (F.col("start_latitude") - F.col("latitude")) + (
         F.col("start_longitude") - F.col("longitude")
     ) * (F.col("start_longitude") - F.col("longitude"))
+    if places is not None:
+        dist2 = F.round(dist2, places)
+    neighbour = F.col("weather_station_id") != F.col("ride_station_id") if others_only else F.lit(True)
     seeded = d.join(chosen.where(F.col("bound_level").isNotNull()), "ride_station_id").withColumnRenamed("bound_level", "level")
     near = (
         around(seeded, "level")
         .join(cells, ["level", "cx", "cy"])
+        .where(neighbour)
         .select("ride_station_id", dist2.alias("dist2"), "weather_station_id")
     )
     kth = Window.partitionBy("ride_station_id").orderBy("dist2", "weather_station_id")
@@ -223,16 +239,17 @@ def nearest_within_radius(
         "reach2", F.least(F.coalesce(F.col("bound2"), F.lit(limit)), F.lit(limit))
     )
     # Finest level whose cell side still covers the search distance.
-    wanted = F.floor(F.log2(F.lit(size0) / (F.sqrt("reach2") * F.lit(CELL_MARGIN))))
+    distance = F.sqrt(F.col("reach2") + F.lit(rounding))
+    wanted = F.floor(F.log2(F.lit(size0) / (distance * F.lit(CELL_MARGIN))))
     reach = reach.withColumn(
         "level",
-        F.when(F.col("reach2") <= 0, F.lit(levels)).otherwise(F.least(F.greatest(wanted, F.lit(0)), F.lit(levels))).cast("int"),
+        F.when(distance <= 0, F.lit(levels)).otherwise(F.least(F.greatest(wanted, F.lit(0)), F.lit(levels))).cast("int"),
     )
     found = (
         around(reach, "level")
         .join(cells, ["level", "cx", "cy"])
         .select("ride_station_id", "weather_station_id", dist2.alias("dist2"), "reach2")
-        .where(F.col("dist2") <= F.col("reach2"))
+        .where(neighbour & (F.col("dist2") <= F.col("reach2")))
     )
     w = Window.partitionBy("ride_station_id").orderBy(F.col("dist2").asc(), F.col("weather_station_id").asc())
     return (

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockweather.functions import ride_date
+from dockweather.operators.enrich import neighbour_weather
+from dockweather.operators.spatial import nearest_within_radius
 
 
 def daily_demand_series(station_day: DataFrame) -> DataFrame:
@@ -153,3 +155,35 @@ def hourly_demand_profile(trips: DataFrame) -> DataFrame:
     return lines.join(days, "is_weekday").select(
         "usertype", "is_weekday", "start_hour", "n_lines", (F.col("n_lines") / F.col("days")).alias("mean_per_day")
     )
+
+
+def weather_station_crosscheck(stations: DataFrame, daily: DataFrame, radius: float = 0.2, k: int = 20) -> DataFrame:
+    """Each weather station's readings against the mean of its ``k`` nearest other stations within ``radius``.
+
+    Returns (station_id, measure, n_readings, n_compared, mean_abs_error), one row
+    for each measure that the station reports. A reading is compared if any
+    neighbour has one that day; the error is in mm or degrees and NULL if none
+    is compared. A station without a position has no neighbours. ``stations``
+    and ``daily`` have one row per station, and per station and date.
+    """
+    measures = ["prcp", "tmin", "tmax"]
+    places = stations.select(
+        F.col("station_id").alias("ride_station_id"), F.col("latitude").alias("start_latitude"), F.col("longitude").alias("start_longitude")
+    )
+    bridge = nearest_within_radius(places, stations, radius, k, places=10, others_only=True)
+    keys = daily.select(F.col("obs_date").alias("date"), F.col("station_id").alias("ride_station_id"))
+    estimates = neighbour_weather(keys, bridge, daily).select(
+        F.col("date").alias("obs_date"), F.col("ride_station_id").alias("station_id"), *(F.col(m).alias(f"near_{m}") for m in measures)
+    )
+    pairs = F.array(*(F.struct(F.lit(m).alias("measure"), F.col(m).alias("own"), F.col(f"near_{m}").alias("near")) for m in measures))
+    return (
+        daily.join(estimates, ["station_id", "obs_date"])
+        .select("station_id", F.inline(pairs))
+        .where(F.col("own").isNotNull())
+        .groupBy("station_id", "measure")
+        .agg(
+            F.count(F.lit(1)).alias("n_readings"),
+            F.count("near").alias("n_compared"),
+            F.round(F.avg(F.abs(F.col("own") - F.col("near"))), 9).alias("mean_abs_error"),
+        )
+    )
