@@ -187,6 +187,27 @@ def test_shared_passages_made_of_parts_of_earlier_texts(spark):
     assert {(row["doc_id"], row["other_id"], row["start_word"], row["end_word"]) for row in rows} == want
 
 
+@pytest.mark.parametrize("edits", [3, 6])
+def test_edited_passages_made_of_parts_of_earlier_texts(spark, edits):
+    random.seed(edits)
+    def fresh(n):
+        return [f"w{random.randrange(10**9)}" for _ in range(n)]
+
+    texts, want = [], set()
+    for _ in range(100):
+        parts = [fresh(38), fresh(38)]
+        one = parts[0] + parts[1]
+        two = list(one)
+        for at in random.sample(range(76), edits):
+            two[at] = fresh(1)[0]
+        texts += [" ".join(fresh(30) + p + fresh(30)) for p in (*parts, one, two)]
+        want.add((len(texts) - 1, len(texts) - 2))
+    rows = [tuple(row) for row in shared_passages(table(spark, texts)).collect()]
+    print("found", edits, len({row[:1] + row[3:4] for row in rows} & want))
+    assert len(rows) == len(set(rows))
+    assert len({(row[0], row[3]) for row in rows} & want) >= 90
+
+
 def test_common_words_match_the_full_table():
     random.seed(7)
     for _ in range(200):
