@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockweather.llm.storage import checkpointed
 from dockweather.llm.textops import WordTable, text_pieces
 
 K1, B = 1.2, 0.75  # the usual BM25 constants
@@ -44,23 +45,38 @@ class Item:
     answer: list[str]
 
 
+@dataclass
+class Totals:
+    """What BM25 weighs terms by, over all items of a benchmark."""
+
+    items: int
+    mean_terms: float
+    most_terms: int
+    held: dict[str, int]  # items that hold a term
+
+
+def totals_of(items: list[Item]) -> Totals:
+    texts = [item.question + item.answer for item in items if item.question or item.answer]
+    sizes = [len(text) for text in texts]
+    return Totals(len(texts), sum(sizes) / max(1, len(texts)), max(sizes, default=0), Counter(term for text in texts for term in set(text)))
+
+
 class BenchmarkIndex:
-    """An inverted index of benchmark items.
+    """An inverted index of benchmark items, or of some of them with the ``totals`` of all.
 
     A posting holds a term's BM25 weight in an item as a share of the score that
     the item gets for its own text, so one threshold suits short and long items.
     """
 
-    def __init__(self, items: list[Item]):
+    def __init__(self, items: list[Item], totals: Totals | None = None):
+        totals = totals or totals_of(items)
         self.items = sorted((item for item in items if item.question or item.answer), key=lambda item: item.id)
         texts = [Counter(item.question + item.answer) for item in self.items]
-        held = Counter(term for text in texts for term in text)
-        mean = sum(text.total() for text in texts) / max(1, len(texts))
         postings = defaultdict(list)
         for place, text in enumerate(texts):
-            norm = K1 * (1 - B + B * text.total() / mean)
+            norm = K1 * (1 - B + B * text.total() / totals.mean_terms)
             weights = {
-                term: log(1 + (len(texts) - held[term] + 0.5) / (held[term] + 0.5)) * count * (K1 + 1) / (count + norm)
+                term: log(1 + (totals.items - totals.held[term] + 0.5) / (totals.held[term] + 0.5)) * count * (K1 + 1) / (count + norm)
                 for term, count in text.items()
             }
             whole = sum(weights.values())
@@ -76,7 +92,7 @@ class BenchmarkIndex:
                 blocks[place // BLOCK_ITEMS] = max(weight, blocks.get(place // BLOCK_ITEMS, 0.0))
             self.block_maxima.append(blocks)
         self._blocks = [(np.array(list(blocks)), np.array(list(blocks.values()))) for blocks in self.block_maxima]
-        self.longest = max((text.total() for text in texts), default=0)
+        self.longest = totals.most_terms
 
     def search(self, terms: list[int], threshold: float) -> list[tuple[int, float]]:
         """Places of all items that score at least ``threshold`` for the distinct ``terms``, with their scores.
@@ -137,21 +153,36 @@ def overlap(wanted: list[str], terms: list[str], size: int) -> float:
     return len(runs & held) / len(runs)
 
 
-def benchmark_indexes(benchmark: DataFrame, id_column: str = "item_id", text_column: str = "text") -> Iterator[BenchmarkIndex]:
-    """Indexes over all items, each with a bounded amount of text.
+def _parts(texts: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([[terms_of(part) for part in question_and_answer(text)] for text in texts], columns=["question", "answer"])
+
+
+def benchmark_indexes(
+    benchmark: DataFrame, id_column: str = "item_id", text_column: str = "text", index_bytes: int = INDEX_BYTES
+) -> Iterator[BenchmarkIndex]:
+    """Indexes over all items, each with about ``index_bytes`` of text at most.
 
-    Missing texts and ids are left out, and of rows that repeat an id and text one counts.
+    All indexes share the benchmark's own term counts and lengths, so a score
+    doesn't depend on how the items are divided. Missing texts and ids are left
+    out, and of rows that repeat an id and text one counts.
     """
     rows = benchmark.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).dropna().distinct()
-    items, size = [], 0
-    for row in rows.orderBy("id", "text").toLocalIterator():
-        items.append(Item(row["id"], *map(terms_of, question_and_answer(row["text"]))))
-        size += len(row["text"])
-        if size > INDEX_BYTES:
-            yield BenchmarkIndex(items)
-            items, size = [], 0
-    if items:
-        yield BenchmarkIndex(items)
+    parts = F.pandas_udf(_parts, "struct<question: array<string>, answer: array<string>>")("text")
+    items = checkpointed(rows.select("id", F.octet_length("text").alias("size"), parts.alias("parts")).select("id", "size", "parts.*"))
+    items = items.withColumn("terms", F.concat("question", "answer")).filter(F.size("terms") > 0)
+    n, size, mean, most = items.agg(F.count("*"), F.sum("size"), F.avg(F.size("terms")), F.max(F.size("terms"))).first()
+    if not n:
+        return
+    shares = -(-size // index_bytes)
+    share = F.pmod(F.xxhash64("id"), F.lit(shares))
+    terms = items.select(share.alias("share"), F.explode(F.array_distinct("terms")).alias("term"))
+    held = terms.groupBy("term").agg(F.count("*").alias("n"))
+    held = checkpointed(terms.distinct().join(held, "term"))
+    for number in range(shares):
+        chosen = [Item(row["id"], row["question"], row["answer"]) for row in items.filter(share == number).select("id", "question", "answer").collect()]
+        if chosen:
+            counts = dict(held.filter(F.col("share") == number).select("term", "n").collect())
+            yield BenchmarkIndex(sorted(chosen, key=lambda item: (item.id, item.question, item.answer)), Totals(n, mean, most, counts))
 
 
 def leaks(text: Column, index: BenchmarkIndex, threshold: float = 0.6, least_overlap: float = 0.8, run_words: int = 5) -> Column:
@@ -225,10 +256,12 @@ def leaks(text: Column, index: BenchmarkIndex, threshold: float = 0.6, least_ove
     return found(text)
 
 
-def contaminated(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def contaminated(
+    documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", index_bytes: int = INDEX_BYTES
+) -> DataFrame:
     """One row per document and benchmark item that it holds, with the scores of the best passage."""
     found = None
-    for index in benchmark_indexes(benchmark):
+    for index in benchmark_indexes(benchmark, index_bytes=index_bytes):
         rows = documents.select(F.col(id_column), F.explode(leaks(F.col(text_column), index)).alias("leak")).select(id_column, "leak.*")
         found = rows if found is None else found.union(rows)
     if found is None:

@@ -162,5 +162,9 @@ def test_contaminated_documents(spark):
     benchmark = spark.createDataFrame(rows, "item_id long, text string")
     got = decontamination.contaminated(documents, benchmark).collect()
     assert {(row["doc_id"], row["item_id"]) for row in got} == {(7, 3), (8, 7)}
+    partly = spark.createDataFrame([(n, " ".join(items[n].split()[: 31 - n]), 0.0, 1) for n in range(20)], SCHEMA)
+    for frame in (documents, partly):
+        whole, split = (decontamination.contaminated(frame, benchmark, index_bytes=size).collect() for size in (1 << 24, 300))
+        assert sorted(str([round(x, 9) for x in row]) for row in whole) == sorted(str([round(x, 9) for x in row]) for row in split)
     assert decontamination.contaminated(documents, benchmark.limit(0)).count() == 0
     assert decontamination.contaminated(documents.limit(0), benchmark).count() == 0
