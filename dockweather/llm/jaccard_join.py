@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import groupby
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +16,8 @@ from dockweather.llm.components import components
 from dockweather.llm.storage import checkpointed, stored
 from dockweather.llm.textops import mixed, shingle_hashes, signed, small_batches, word_hashes, words_of
 
-# A pair with a similarity of 0.8 meets in at least one of BANDS keys of ROWS
-# minimum hashes with a probability of 0.999997, of 0.85 with 0.9999999.
-ROWS = 4
-BANDS = 24
+MISSED = 5e-6  # largest probability that a pair at the threshold meets in no key
+LEAST_KEYS, MOST_KEYS = 24, 60
 # n-grams that one task holds at a time.
 BLOCK_GRAMS = 4_000_000
 
@@ -48,7 +47,7 @@ def similar_groups(
     reachable by links) and n_links (rows linked to it).
     """
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    summary = stored(rows.mapInArrow(lambda batches: _summaries(batches, words), SUMMARY), "ngram-sets")
+    summary = stored(rows.mapInArrow(lambda batches: _summaries(batches, words, *key_shape(percent)), SUMMARY), "ngram-sets")
     equal = checkpointed(summary.groupBy("set").agg(F.min("id").alias("first"), F.count("*").alias("copies"), F.max("n").alias("n")))
     firsts = equal.filter("n > 0 AND first IS NOT NULL")
 
@@ -77,6 +76,19 @@ def similar_groups(
     )
 
 
+def key_shape(percent: int) -> tuple[int, int]:
+    """How many keys each set has, and of how many minimum hashes.
+
+    Two sets share a minimum hash with the probability of their similarity. Keys
+    of more hashes bring fewer dissimilar sets together, but lower thresholds
+    would need very many of them.
+    """
+    for rows in (4, 3, 2, 1):
+        keys = ceil(log(MISSED) / log(1 - min(percent / 100, 0.99) ** rows))
+        if keys <= MOST_KEYS or rows == 1:
+            return max(keys, LEAST_KEYS), rows
+
+
 SUMMARY = "id long, n long, set binary, bands array<long>"
 SUMMARY_SCHEMA = pa.schema([("id", pa.int64()), ("n", pa.int64()), ("set", pa.binary()), ("bands", pa.list_(pa.int64()))])
 
@@ -86,20 +98,20 @@ def gram_set(text: str | None, words: int) -> np.ndarray:
     return np.unique(shingle_hashes(word_hashes(words_of(text)), words))
 
 
-def _summaries(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    seeds = mixed(np.arange(1, ROWS * BANDS + 1, dtype=np.uint64)) | np.uint64(1)
+def _summaries(batches: Iterator[pa.RecordBatch], words: int, bands: int, rows: int) -> Iterator[pa.RecordBatch]:
+    seeds = mixed(np.arange(1, rows * bands + 1, dtype=np.uint64)) | np.uint64(1)
     for batch in small_batches(batches, "text"):
         ids, texts = (column.to_pylist() for column in batch.columns)
         sets = [gram_set(text, words) for text in texts]
         full = [grams for grams in sets if len(grams)]
-        keys = np.zeros((0, BANDS), np.int64)
+        keys = np.zeros((0, bands), np.int64)
         if full:
             grams, starts = np.concatenate(full), np.cumsum([0, *map(len, full[:-1])])
             with np.errstate(over="ignore"):
                 lows = np.stack([np.minimum.reduceat(grams * seed, starts) for seed in seeds], axis=1)
-                lows = lows.reshape(len(full), BANDS, ROWS)
-                folded = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), lows.shape[:2])
-                for row in range(ROWS):
+                lows = lows.reshape(len(full), bands, rows)
+                folded = np.broadcast_to(np.arange(bands, dtype=np.uint64), lows.shape[:2])
+                for row in range(rows):
                     folded = mixed(folded * np.uint64(0x9E3779B97F4A7C15) + lows[:, :, row])
             keys = signed(folded)
         place = iter(keys.tolist())

@@ -54,9 +54,9 @@ def test_exact_duplicates(spark, texts, colliding):
     assert {tuple(row) for row in got.collect()} == want
 
 
-@pytest.mark.parametrize("block_grams", [4_000_000, 150])
-def test_similar_groups(spark, texts, block_grams):
-    got = similar_groups(table(spark, texts), words=2, percent=80, block_grams=block_grams)
+@pytest.mark.parametrize(("percent", "block_grams"), [(80, 4_000_000), (80, 150), (50, 4_000_000)])
+def test_similar_groups(spark, texts, percent, block_grams):
+    got = similar_groups(table(spark, texts), words=2, percent=percent, block_grams=block_grams)
     sets = []
     for text in texts:
         words = (text or "").encode().lower().split()
@@ -68,7 +68,7 @@ def test_similar_groups(spark, texts, block_grams):
 
     for a, one in enumerate(sets):
         for b, two in enumerate(sets[:a]):
-            if one and 100 * len(one & two) >= 80 * len(one | two):
+            if one and 100 * len(one & two) >= percent * len(one | two):
                 links.update((a, b))
                 low, high = sorted((root(a), root(b)))
                 parents[high] = low
