@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockweather.operators import effects, enrich, model, quality, rides, spatial, studies, weather
+from dockweather.operators import balance, effects, enrich, model, quality, rain, rides, spatial, studies, weather
 from dockweather.params import DemandParams, RegionParams
 from dockweather.plans import analysis, exports, reuse
 from dockweather.plans import regional as regional_plans
@@ -358,6 +358,26 @@ def dock_day_panel(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.dock_day_panel(f.counts, f.bridge_plan, f.daily_plan)
 
 
+def unexplained_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's rides against what weekday, rain, temperature and docks lead one to expect."""
+    return effects.unexplained_days(_demand(spark, folder))
+
+
+def matched_rain_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Each dock's rainy days against its own dry days of the same weekday in nearby weeks."""
+    return rain.matched_rain_effect(dock_day_panel(spark, folder))
+
+
+def routes_in_rain(spark: SparkSession, folder: str) -> DataFrame:
+    """Rides per day and median duration of every route on dry and on rainy days."""
+    return rain.routes_in_rain(tables.read_trips(spark, folder), dock_day_panel(spark, folder).checkpoint())
+
+
+def dock_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Bicycles and free places each dock needs per day to serve its rides without restocking."""
+    return balance.dock_balance(tables.read_trips(spark, folder))
+
+
 def weather_station_crosscheck(spark: SparkSession, folder: str) -> DataFrame:
     """Each regional weather station's readings against the mean of its neighbours."""
     _, stations, obs = _inputs(spark, folder)

@@ -249,3 +249,21 @@ def demand_backtest(station_day: DataFrame, cutoff: str, band_width: int = 5) ->
     warm = fit_indicators(before)
     predicted = plain.expected(after).drop("along").withColumnRenamed("mu", "predicted")
     return warm.expected(predicted).select("date", "ride_station_id", "n_rides", "predicted", F.col("mu").alias("predicted_with_temperature"))
+
+
+def unexplained_days(station_day: DataFrame, band_width: int = 5) -> DataFrame:
+    """Each day's rides against those that weekday, rain, temperature and docks lead one to expect.
+
+    Returns (date, n_station_days, n_rides, expected_rides, ratio). Days far from 1
+    are those that the model's flags don't know, such as holidays and storms.
+    Without a single ride there is nothing to fit, and both are NULL.
+    """
+    rows = weather_features(station_day, band_width).checkpoint()
+    if rows.agg(F.sum("n_rides")).first()[0]:
+        expected = fit_indicators(rows).expected(rows)
+    else:
+        expected = rows.withColumn("mu", F.lit(None).cast("double"))
+    days = expected.groupBy("date").agg(
+        F.count(F.lit(1)).alias("n_station_days"), F.sum("n_rides").alias("n_rides"), F.sum("mu").alias("expected_rides")
+    )
+    return days.withColumn("ratio", F.try_divide("n_rides", "expected_rides"))
