@@ -54,6 +54,11 @@ def epoch_seconds(c: str | Column) -> Column:
     return F.when(day.isNotNull(), F.unix_date(day).cast("bigint") * 86400 + clock)
 
 
+def year_first(c: str | Column) -> Column:
+    """Text that starts ``MM/dd/yyyy`` with its date as ``yyyy-MM-dd``; other text as it is."""
+    return F.regexp_replace(_col(c), r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ", "$3-$1-$2 ")
+
+
 def unparseable_timestamp(c: str | Column) -> Column:
     """True when the text is present but is not a valid trip time."""
     c = _col(c)

@@ -26,6 +26,7 @@ from dockweather.sources import records, tables
 DEFAULT = DemandParams()
 SAMPLE_SEED = 7
 BACKTEST_CUTOFF = "2014-02-01"
+INNER_CITY_2013 = DemandParams(region=RegionParams(half_width=0.15, years=(2013,)), radius=0.1, cap=5)
 
 
 def _inputs(spark: SparkSession, folder: str):
@@ -449,6 +450,12 @@ def materialize_or_reuse(spark: SparkSession, folder: str) -> DataFrame:
     return station_day
 
 
+def demand_with_settings(spark: SparkSession, folder: str) -> DataFrame:
+    """The dock-day demand job for other settings than the study's: weather of 2013 from the 5 nearest inner-city stations."""
+    out = saved_dir(spark, "demand_with_settings", folder)
+    return reuse.materialize_or_reuse(spark, *_inputs(spark, folder), out, INNER_CITY_2013)[0]
+
+
 def write_quality_json(spark: SparkSession, folder: str) -> DataFrame:
     """The quality report written as one nested JSON object; returned as text."""
     report = quality_report(spark, folder)

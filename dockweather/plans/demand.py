@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockweather.functions.times import year_first
 from dockweather.operators.enrich import enrich_trips, station_day_from_counts
 from dockweather.operators.quality import full_report
 from dockweather.operators.quality import ride_quality_from_counts, ride_rules
@@ -19,6 +20,8 @@ from dockweather.params import DemandParams
 from dockweather.plans.concurrent import run_together
 from dockweather.plans.regional import regional_weather
 from dockweather.sinks.quality_json import write_quality_json
+from dockweather.sources.archives import archive_members
+from dockweather.sources.records import save_delivered_trips
 
 STATION_DAY_COLUMNS = ["date", "ride_station_id", "n_rides", "prcp", "tmin", "tmax"]
 
@@ -119,6 +122,19 @@ def weather_demand_from(f: DemandFrames) -> DataFrame:
     return station_day_from_counts(f.counts, f.bridge_plan, f.daily_plan).select(*STATION_DAY_COLUMNS)
 
 
+def demand_from_archives(
+    spark: SparkSession, folder: str, stations: DataFrame, obs: DataFrame, out: str, params: DemandParams = DemandParams()
+) -> DataFrame:
+    """``weather_demand`` from the publisher's ZIP archives of trip files in ``folder``.
+
+    The typed trips, cut records and rejected files are saved under ``out`` (see
+    ``save_delivered_trips``). Start times may also be written
+    ``MM/dd/yyyy HH:mm:ss``.
+    """
+    trips = save_delivered_trips(archive_members(spark, folder), out)
+    return weather_demand(trips.withColumn("starttime", year_first("starttime")), stations, obs, params)
+
+
 def run_weather_demand(
     spark: SparkSession,
     trips: DataFrame,

@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import io
 import zipfile
+from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,3 +64,25 @@ def scan_zipped_trips(spark: SparkSession, folder: str, glob: str = "*.zip") ->
     archives = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path", "content")
     rows = archives.mapInPandas(_member_rows(columns), text_schema)
     return rows.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schemas.TRIPS.fields])
+
+
+def archive_members(spark: SparkSession, folder: str, suffix: str = ".csv", glob: str = "*.zip") -> DataFrame:
+    """The text files in every archive in ``folder`` whose names end in ``suffix``, one row each.
+
+    Returns (file_id, file_name, content): ``file_id`` is the archive's path and the
+    member's, joined by '!', ``file_name`` the member's alone. Bytes that aren't
+    UTF-8 become replacement characters.
+    """
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                path, content = (column[row] for column in batch.columns)
+                with zipfile.ZipFile(pa.BufferReader(content.as_buffer())) as archive:
+                    for name in archive.namelist():
+                        if name.endswith(suffix):
+                            text = archive.read(name).decode("utf-8", "replace")
+                            yield pa.RecordBatch.from_pylist([{"file_id": f"{path}!{name}", "file_name": name, "content": text}])
+
+    archives = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path", "content")
+    return archives.mapInArrow(unpack, "file_id string, file_name string, content string")

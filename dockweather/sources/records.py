@@ -16,9 +16,9 @@ from dockweather import schemas
 from dockweather.sources.csv_files import column_name
 
 RECORDS_AT_ONCE = 20_000
-PARSED = "file long, record_no long, fields array<string>, outcome string, problem string"
+PARSED = "file string, record_no long, fields array<string>, outcome string, problem string"
 PARSED_SCHEMA = pa.schema(
-    [("file", pa.int64()), ("record_no", pa.int64()), ("fields", pa.list_(pa.string())), ("outcome", pa.string()), ("problem", pa.string())]
+    [("file", pa.string()), ("record_no", pa.int64()), ("fields", pa.list_(pa.string())), ("outcome", pa.string()), ("problem", pa.string())]
 )
 
 
@@ -65,10 +65,10 @@ def csv_records(files: DataFrame, id_column: str, content_column: str, columns:
                 while some := list(islice(rows, RECORDS_AT_ONCE)):
                     yield pa.RecordBatch.from_pylist(some, PARSED_SCHEMA)
 
-    return files.select(F.col(id_column).cast("long").alias("file"), F.col(content_column).alias("content")).mapInArrow(parse, PARSED)
+    return files.select(F.col(id_column).cast("string").alias("file"), F.col(content_column).alias("content")).mapInArrow(parse, PARSED)
 
 
-def _file_rows(file: int, content: str, columns: list[str], required: list[str]) -> Iterator[dict]:
+def _file_rows(file: str, content: str, columns: list[str], required: list[str]) -> Iterator[dict]:
     records = split_records(content.removeprefix("﻿"))
     header = [column_name(field) for field in next(records, [])]
     missing = [name for name in required if name not in header]
@@ -95,12 +95,13 @@ def save_delivered_trips(files: DataFrame, out: str) -> DataFrame:
     Only files whose name ends in '.csv' are read, each once. Under ``out``,
     ``outcome=read`` holds the trips, ``outcome=wrong_length`` records that were
     cut short, with their fields, and ``outcome=rejected`` the files that lack a
-    column, with its name. Times stay text. Returns the trips.
+    column, with its name. Times stay text. ``file_id`` keeps its type. Returns the trips.
     """
+    id_type = files.schema["file_id"].dataType
     parsed = csv_records(files.where(F.col("file_name").endswith(".csv")), "file_id", "content", schemas.DELIVERED_TRIP.names)
     read = F.col("outcome") == "read"
     saved = parsed.select(
-        F.col("file").alias("file_id"),
+        F.col("file").cast(id_type).alias("file_id"),
         "record_no",
         *(F.when(read, column).alias(field.name) for field, column in zip(schemas.DELIVERED_TRIP, typed_fields(schemas.DELIVERED_TRIP))),
         F.when(~read, F.col("fields")).alias("fields"),
@@ -108,13 +109,13 @@ def save_delivered_trips(files: DataFrame, out: str) -> DataFrame:
         "outcome",
     )
     saved.write.partitionBy("outcome").parquet(out)
-    return delivered_rows(saved.sparkSession, out, "read").drop("fields", "problem")
+    return delivered_rows(saved.sparkSession, out, "read", id_type).drop("fields", "problem")
 
 
-def delivered_rows(spark: SparkSession, out: str, outcome: str) -> DataFrame:
+def delivered_rows(spark: SparkSession, out: str, outcome: str, id_type: T.DataType = T.LongType()) -> DataFrame:
     """The saved rows with one outcome: 'read', 'wrong_length' or 'rejected'."""
     fields = T.StructField("fields", T.ArrayType(T.StringType()))
-    keys = [T.StructField(name, T.LongType()) for name in ("file_id", "record_no")]
+    keys = [T.StructField("file_id", id_type), T.StructField("record_no", T.LongType())]
     notes = [T.StructField(name, T.StringType()) for name in ("problem", "outcome")]
     schema = T.StructType([*keys, *schemas.DELIVERED_TRIP, fields, *notes])
     return spark.read.schema(schema).parquet(out).where(F.col("outcome") == outcome).drop("outcome")
@@ -126,7 +127,7 @@ def read_station_list(spark: SparkSession, path: str, id_name: str = "id") -> Da
     A coordinate that is no number is NULL, as is empty text; other text stays
     as it is. Other columns may be absent; without ids the file raises an error.
     """
-    files = spark.read.format("binaryFile").load(path).select(F.lit(0).alias("file"), F.decode("content", "UTF-8").alias("content"))
+    files = spark.read.format("binaryFile").load(path).select(F.lit(path).alias("file"), F.decode("content", "UTF-8").alias("content"))
     columns = [id_name, *schemas.WEATHER_STATIONS.names[1:]]
     parsed = csv_records(files, "file", "content", columns, [id_name])
     whole = F.when(F.col("outcome") == "rejected", F.raise_error(F.concat(F.lit(f"{path} "), "problem"))).otherwise(F.col("outcome") == "read")

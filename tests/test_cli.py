@@ -33,6 +33,27 @@ def test_study_uses_its_settings(spark, sf0001, scratch):
     assert saved.exceptAll(expected).isEmpty() and expected.exceptAll(saved).isEmpty()
 
 
-def test_other_jobs_refuse_settings():
+def test_demand_is_reused_only_for_the_same_settings(spark, sf0001, scratch):
+    out = f"{scratch}/demand"
+
+    def run(*settings):
+        assert main(["demand", sf0001, out, *settings]) == 0
+        saved = spark.read.parquet(f"{out}/station_day")
+        return saved.inputFiles(), {(row["date"], row["ride_station_id"]): row for row in saved.collect()}
+
+    inner = ["--years", "2013", "--half-width", "0.15", "--radius", "0.1", "--cap", "5"]
+    first, rows = run(*inner)
+    everything = {(row["date"], row["ride_station_id"]): row for row in weather_demand(*(read(spark, sf0001) for read in (read_trips, read_weather_stations, read_weather_obs))).collect()}
+    assert {key: row["n_rides"] for key, row in rows.items()} == {key: row["n_rides"] for key, row in everything.items()}
+    assert {key[0].year for key, row in rows.items() if row["prcp"] is not None} == {2013}
+    assert run(*inner)[0] == first
+    assert run(*inner, "--fresh")[0] != first
+    assert run()[1] == everything
+    sampled = run("--ride-fraction", "0.3")[1]
+    assert 0 < sum(row["n_rides"] for row in sampled.values()) < 0.5 * sum(row["n_rides"] for row in everything.values())
+
+
+@pytest.mark.parametrize("job, setting", [("station_day_demand", "--cap"), ("study", "--ride-seed"), ("demand", "--sample-seed")])
+def test_jobs_refuse_foreign_settings(job, setting):
     with pytest.raises(SystemExit):
-        main(["station_day_demand", "in", "out", "--cap", "1"])
+        main([job, "in", "out", setting, "1"])

@@ -1,15 +1,20 @@
 """Records of whole CSV texts, with line breaks and quotes made up for the tests."""
 
 import csv
+import datetime as dt
 import io
 import os
+import zipfile
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import types as T
 
 from dockweather import schemas
+from dockweather.plans.demand import demand_from_archives
 from dockweather.sources.records import delivered_rows, read_station_list, save_delivered_trips, split_records
+from tests import hand_tables
 
 NAMES = schemas.DELIVERED_TRIP.names
 TEXT = st.text(alphabet='a ,"\n\r\\é', max_size=6)
@@ -62,6 +67,23 @@ def test_delivered_trips(spark, scratch):
     assert save_delivered_trips(frame.limit(0), f"{scratch}/nothing").collect() == []
 
 
+def test_demand_from_archives(spark, scratch):
+    spaced = [name.replace("_", " ") for name in NAMES]
+    known = {"start_station_id": 1, "start_station_latitude": 40.0, "start_station_longitude": -74.0, "gender": 1}
+    one = [spaced, trip(starttime="2024-01-05 08:00:00", **known), trip(starttime="01/05/2024 09:00:00", **known), trip(starttime="13/05/2024 09:00:00", **known)]
+    lacking = [[name for name in spaced if name != "start station id"]]
+    for archive, members in {"a": {"1/x.csv": one, "2/x.csv": lacking}, "b": {"3/x.csv": one, "notes.txt": one}}.items():
+        with zipfile.ZipFile(f"{scratch}/{archive}.zip", "w") as out:
+            for name, records in members.items():
+                out.writestr(name, written(records))
+    demand = demand_from_archives(spark, scratch, hand_tables.stations(spark), hand_tables.obs(spark), f"{scratch}/trips", hand_tables.PARAMS)
+    got = {row["date"]: tuple(row)[1:] for row in demand.collect()}
+    # W1 (10 mm) lies on the radius, W2 (4 mm, its larger reading) and W3 (0 mm) are nearer.
+    assert got == {dt.date(2024, 1, 5): (1, 4, 2.0, -1.0, 5.0), None: (1, 2, None, None, None)}
+    rejected = delivered_rows(spark, f"{scratch}/trips", "rejected", T.StringType()).collect()
+    assert [(row["file_id"].rpartition("/a.zip!")[2], row["problem"]) for row in rejected] == [("2/x.csv", "lacks start_station_id")]
+
+
 def test_station_list(spark, scratch):
     columns = ["name", "id", *[n for n in schemas.WEATHER_STATIONS.names if n not in ("station_id", "name")]]
     rows = [columns, [' A "b",\nc ', "W1", "40.5", "x", "", "NY", "", "", "00725"], ["", "W2", "1", "2", "3", "", "", "", ""]]
