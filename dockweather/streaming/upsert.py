@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockweather.operators.enrich import neighbour_weather
-from dockweather.operators.rides import dock_positions, station_day_counts
+from dockweather.operators.rides import split_trip_summary, trip_summary
 from dockweather.operators.spatial import nearest_within_radius
 from dockweather.params import DemandParams
 from dockweather.plans.concurrent import run_together
@@ -59,19 +59,22 @@ def merge_station_day(
 ) -> None:
     """Merge one landed batch of trip lines into the versioned state.
 
-    ``landed_file`` names the file that each line landed in.
+    ``landed_file`` names the file that each line landed in. The lines are read
+    twice, for the files' digests and for the dock-days and positions of those
+    that are new; only these summaries are kept between the steps.
     """
-    batch = batch.persist()
     base = tables.base_version(batch_id)
     old = {name: tables.read(name, base, schema) for name, schema in _SCHEMAS.items()}
     line = F.xxhash64(*[c for c in batch.columns if c != "landed_file"]).cast("decimal(38,0)")
     landed = batch.groupBy("landed_file").agg(F.count("*").alias("n_rows"), F.sum(line).cast("decimal(38,0)").alias("digest"))
     fresh = landed.groupBy("n_rows", "digest").agg(F.min("landed_file").alias("landed_file"))
-    fresh = fresh.join(old["ledger"], ["n_rows", "digest"], "left_anti")
+    fresh = fresh.join(old["ledger"], ["n_rows", "digest"], "left_anti").persist()
     rows = batch.join(fresh, "landed_file", "left_semi").drop("landed_file")
     ledger = old["ledger"].unionByName(fresh.drop("landed_file"))
 
-    delta = station_day_counts(rows, params.count_col).select(*_KEY, "n_rides")
+    summary = trip_summary(rows, params.count_col).persist()
+    new_counts, new_positions = split_trip_summary(summary)
+    delta = new_counts.select(*_KEY, "n_rides")
     counts, positions, _ = run_together(
         lambda: tables.write(
             "counts",
@@ -80,7 +83,7 @@ def merge_station_day(
         ),
         lambda: tables.write(
             "positions",
-            old["positions"].unionByName(dock_positions(rows)).groupBy("ride_station_id").agg(F.min("k").alias("k")),
+            old["positions"].unionByName(new_positions).groupBy("ride_station_id").agg(F.min("k").alias("k")),
             batch_id,
         ),
         lambda: tables.write("ledger", ledger, batch_id),
@@ -116,7 +119,8 @@ def merge_station_day(
     kept = old["station_day"].join(touched, _same_key(old["station_day"], touched, _KEY), "left_anti")
     tables.write("station_day", kept.unionByName(redone.select(*old["station_day"].columns)), batch_id)
     tables.commit(batch_id, base)
-    batch.unpersist()
+    summary.unpersist()
+    fresh.unpersist()
 
 
 def station_day_upsert(
