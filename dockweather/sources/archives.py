@@ -1,22 +1,22 @@
 """Trip rows from ZIP archives of CSV files, decoded on the executors.
 
-``binaryFile`` lists the archives and hands each one to a task as bytes; a
-``mapInPandas`` function walks the archive's CSV members and yields their
-rows in bounded chunks, binding columns by each member's header, in which
-spaces may stand for underscores. Members
-that are not CSV are ignored. An archive cannot be split, so each is decoded
-by one task; the rows are then cast by Spark and can be repartitioned and
-saved as Parquet.
+``binaryFile`` lists the archives and tasks list their members. The CSV members
+are dealt out over the tasks, each of which opens its member in place and yields
+its rows in bounded chunks, so that no archive or member is ever held whole.
+Columns are bound by each member's header, in which spaces may stand for
+underscores. Members that are not CSV are ignored. The rows are then cast by
+Spark and can be repartitioned and saved as Parquet.
 """
 
 from __future__ import annotations
 
-import io
 import zipfile
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,30 +27,43 @@ from dockweather.sources.csv_files import column_name
 CHUNK_ROWS = 50_000
 
 
+@contextmanager
+def _opened(located: str) -> Iterator[zipfile.ZipFile]:
+    """The archive at a URI, read in place."""
+    files, path = fs.FileSystem.from_uri(located)
+    with files.open_input_file(path) as held, zipfile.ZipFile(held) as archive:
+        yield archive
+
+
+def _csv_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            with _opened(row["located"]) as archive:
+                members = [row | {"member": i.filename} for i in archive.infolist() if not i.is_dir() and i.filename.lower().endswith(".csv")]
+            if members:
+                yield pa.RecordBatch.from_pylist(members)
+
+
 def _member_rows(columns: list[str]):
     def decode(batches):
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                    for info in archive.infolist():
-                        if info.is_dir() or not info.filename.lower().endswith(".csv"):
-                            continue
-                        with archive.open(info) as handle:
-                            reader = pd.read_csv(
-                                handle,
-                                dtype=str,
-                                keep_default_na=False,
-                                na_values=[""],
-                                chunksize=CHUNK_ROWS,
-                            )
-                            for chunk in reader:
-                                chunk.columns = map(column_name, chunk.columns)
-                                missing = [c for c in columns if c not in chunk.columns]
-                                if missing:
-                                    raise ValueError(f"{path}!{info.filename}: header lacks {', '.join(missing)}")
-                                out = chunk[columns].astype(object).where(chunk[columns].notna(), None)
-                                out.insert(0, "_member", f"{path}!{info.filename}")
-                                yield out
+            for path, located, member in zip(batch["path"], batch["located"], batch["member"]):
+                with _opened(located) as archive, archive.open(member) as handle:
+                    reader = pd.read_csv(
+                        handle,
+                        dtype=str,
+                        keep_default_na=False,
+                        na_values=[""],
+                        chunksize=CHUNK_ROWS,
+                    )
+                    for chunk in reader:
+                        chunk.columns = map(column_name, chunk.columns)
+                        missing = [c for c in columns if c not in chunk.columns]
+                        if missing:
+                            raise ValueError(f"{path}!{member}: header lacks {', '.join(missing)}")
+                        out = chunk[columns].astype(object).where(chunk[columns].notna(), None)
+                        out.insert(0, "_member", f"{path}!{member}")
+                        yield out
 
     return decode
 
@@ -61,8 +74,12 @@ def scan_zipped_trips(spark: SparkSession, folder: str, glob: str = "*.zip") ->
     text_schema = T.StructType(
         [T.StructField("_member", T.StringType())] + [T.StructField(c, T.StringType()) for c in columns]
     )
-    archives = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path", "content")
-    rows = archives.mapInPandas(_member_rows(columns), text_schema)
+    archives = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
+    listed = archives.select("path", F.col("_metadata.file_path").alias("located"))
+    members = listed.mapInArrow(_csv_members, "path string, located string, member string")
+    # A fixed number, as adaptive execution would put these few short rows into one task.
+    spread = members.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "path", "member")
+    rows = spread.mapInPandas(_member_rows(columns), text_schema)
     return rows.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schemas.TRIPS.fields])
 
 

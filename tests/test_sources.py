@@ -104,3 +104,14 @@ def test_delivered_csv_with_quotes_spaces_and_other_names(spark, scratch):
         fh.write(",".join(header) + "\n" + ",".join([*row.values(), "3.5"]) + "\n")
     (got,) = csv_files.ingest_trip_files(spark, scratch).collect()
     assert (got.trip_id, got.start_station_id, got.start_station_name, got.gender) == (7, 5, 'W 5 "A", St', 1)
+
+
+def test_zip_archives_are_read_in_place_member_by_member(spark, scratch):
+    """No task takes an archive's content, and each member has its own row to be dealt out by."""
+    with zipfile.ZipFile(os.path.join(scratch, "two months.zip"), "w") as zf:
+        for month in (7, 8):
+            zf.writestr(f"trips_{month}.csv", _lines(spark, HEADER))
+    got = archives.scan_zipped_trips(spark, scratch)
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "content" not in plan.split("Relation")[0] and "member" in plan
+    assert got.count() == 2 * H.trips(spark).count()
