@@ -54,11 +54,12 @@ def project_columns(trips: DataFrame) -> DataFrame:
 def dedupe_trips(trips: DataFrame) -> DataFrame:
     """One row per trip line delivered more than once.
 
-    Lines that share a ``trip_id`` are exact copies, so whole rows are
-    compared. That is a hash aggregate without values, partial on the map
-    side: a re-sent block collapses before the shuffle.
+    Lines that share a ``trip_id`` are exact copies, and whole rows are
+    compared. The lines are dealt out by ``trip_id`` first, so a task holds the
+    rows of one shuffle partition, and never those of a whole file split, which
+    may unpack to gigabytes.
     """
-    return trips.distinct()
+    return trips.repartition("trip_id").distinct()
 
 
 def sample_trips(trips: DataFrame, fraction: float, seed: int) -> DataFrame:

@@ -106,3 +106,9 @@ def test_enrichment_broadcasts_a_small_lookup(spark, sf001):
     df.collect()
     final, _, _ = _plan(df).partition("== Initial Plan ==")  # the join chosen from measured sizes
     assert "BroadcastHashJoin" in final and "SortMergeJoin" not in final
+
+
+def test_repeated_lines_are_dealt_out_before_they_are_held(spark, sf001):
+    """No aggregate below the shuffle gathers the whole rows of a file split."""
+    plan = _plan(jobs.dedupe_trips(spark, sf001))
+    assert "Exchange" in plan and "Aggregate" not in plan[plan.rindex("Exchange") :]
