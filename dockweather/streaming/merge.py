@@ -25,16 +25,16 @@ def merge_trip_batch(spark: SparkSession, batch: DataFrame, target: str) -> None
     join against the target reads only its ``trip_id`` column, and only ids
     within the batch's own id range (a filter pushed to the Parquet scan, so
     row groups outside it are skipped); it makes the append idempotent:
-    replaying a batch or a file inserts nothing.
+    replaying a batch or a file inserts nothing. The batch is read twice, for
+    its id range and for its lines, so that no landed month is held in memory.
     """
-    new = conform(batch, schemas.TRIPS).dropDuplicates(["trip_id"]).persist()
-    lo, hi = new.agg(F.min("trip_id"), F.max("trip_id")).first()
+    landed = conform(batch, schemas.TRIPS)
+    lo, hi = landed.agg(F.min("trip_id"), F.max("trip_id")).first()
     if lo is None:
-        new.unpersist()
         return
     existing = _existing_ids(spark, target).where(F.col("trip_id").between(lo, hi))
-    new.join(existing, "trip_id", "left_anti").select(*schemas.TRIP_COLUMNS).write.mode("append").parquet(target)
-    new.unpersist()
+    new = landed.join(existing, "trip_id", "left_anti").dropDuplicates(["trip_id"])
+    new.select(*schemas.TRIP_COLUMNS).write.mode("append").parquet(target)
 
 
 def trips_incremental_merge(

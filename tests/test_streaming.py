@@ -146,3 +146,19 @@ def test_upsert_takes_a_month_in_two_files_and_a_renamed_replay_once(spark, stag
         merge_station_day(spark, rows.withColumn("landed_file", F.lit(name)), batch, state, regional, daily, DemandParams())
     got = state.read("station_day", state.current_version(), "date date")
     assert_same_rows(got.collect(), weather_demand(month, stations, obs).collect())
+
+
+def test_merge_holds_no_batch_in_memory(spark, scratch, monkeypatch):
+    from dockweather import schemas
+    from dockweather.streaming.merge import merge_trip_batch
+
+    def batch(ids):
+        empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.TRIPS.fields if f.name != "trip_id"]
+        return spark.createDataFrame([(i,) for i in ids], "trip_id long").select("trip_id", *empty)
+
+    first, second = batch([1, 2, 2, 5]), batch([2, 3, 3, 5, 9])
+    monkeypatch.setattr(type(first), "persist", lambda *_: pytest.fail("the batch is cached"))
+    target = os.path.join(scratch, "target")
+    for landed in (first, second, second):
+        merge_trip_batch(spark, landed, target)
+    assert sorted(row["trip_id"] for row in spark.read.parquet(target).collect()) == [1, 2, 3, 5, 9]
