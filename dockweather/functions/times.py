@@ -30,13 +30,17 @@ def _col(c: str | Column) -> Column:
 def parse_date_text(c: str | Column) -> Column:
     """Date named by ``yyyy-MM-dd`` text, NULL for any other or impossible text."""
     c = _col(c)
-    return F.when(c.rlike(DATE_TEXT), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(DATE_TEXT), c.try_cast("date"))
 
 
 def ride_date(c: str | Column) -> Column:
-    """Calendar day of a valid trip time text, else NULL."""
+    """Calendar day of a valid trip time text, else NULL.
+
+    The pattern fixes the layout, so a cast reads the day, which takes a
+    fraction of the time that parsing by a date format does.
+    """
     c = _col(c)
-    return F.when(c.rlike(TIMESTAMP_TEXT), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
+    return F.when(c.rlike(TIMESTAMP_TEXT), F.substring(c, 1, 10).try_cast("date"))
 
 
 def epoch_seconds(c: str | Column) -> Column:
@@ -45,13 +49,12 @@ def epoch_seconds(c: str | Column) -> Column:
     The text is read as a wall-clock time without zone, as if it were UTC.
     """
     c = _col(c)
-    day = ride_date(c)
     clock = (
-        F.substring(c, 12, 2).cast("bigint") * 3600
-        + F.substring(c, 15, 2).cast("bigint") * 60
-        + F.substring(c, 18, 2).cast("bigint")
+        F.substring(c, 12, 2).try_cast("bigint") * 3600
+        + F.substring(c, 15, 2).try_cast("bigint") * 60
+        + F.substring(c, 18, 2).try_cast("bigint")
     )
-    return F.when(day.isNotNull(), F.unix_date(day).cast("bigint") * 86400 + clock)
+    return F.unix_date(ride_date(c)).cast("bigint") * 86400 + clock
 
 
 def year_first(c: str | Column) -> Column:

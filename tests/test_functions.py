@@ -41,6 +41,20 @@ def test_trip_time_parsing(spark):
     assert [(r.e, r.d) for r in got] == [(e, d) for _, e, d in TIMES]
 
 
+def test_every_day_text_parses_as_the_calendar_says(spark):
+    def day(year, month, number):
+        try:
+            return dt.date(year, month, number)
+        except ValueError:
+            return None
+
+    parts = [(y, m, d) for y in (1, 1500, 1582, 1900, 1969, 2000, 2014, 2016, 9999) for m in range(14) for d in range(33)]
+    want = {f"{y:04d}-{m:02d}-{d:02d} 23:59:58": day(y, m, d) for y, m, d in parts}
+    got = spark.createDataFrame([(text,) for text in want], "s string").select("s", ride_date("s").alias("d"), epoch_seconds("s").alias("e")).collect()
+    assert {r.s: r.d for r in got} == want
+    assert all(r.e == (None if r.d is None else (r.d - dt.date(1970, 1, 1)).days * 86400 + 86398) for r in got)
+
+
 def test_epoch_ignores_session_time_zone(spark):
     df = spark.createDataFrame([("2014-03-09 02:30:00",)], "s string")
     old = spark.conf.get("spark.sql.session.timeZone")

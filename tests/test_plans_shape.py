@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from dockweather import jobs
 from dockweather.operators import quality
+from dockweather.operators.rides import with_ride_times
 from dockweather.sources import tables
 from dockweather.sources.records import read_station_list
 from tests.helpers import assert_same_rows
@@ -55,6 +56,11 @@ def test_no_python_in_batch_plans(spark, sf001):
         assert "EvalPython" not in plan and "PythonUDF" not in plan and "MapInPandas" not in plan
 
 
+def test_trip_times_are_read_without_a_date_format(spark, sf001):
+    plan = _plan(with_ride_times(tables.read_trips(spark, sf001)))
+    assert "starttime_ts" in plan and "gettimestamp" not in plan.lower()
+
+
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = _plan(jobs.station_day_demand(spark, sf001))
     assert "ReadSchema: struct<starttime:string,start_station_id:bigint,gender:int>" in plan
